@@ -8,10 +8,10 @@ WITH sessions AS (
                              THEN 0 ELSE 1 END AS is_new
               FROM (SELECT DISTINCT group_id, member_id, ts FROM heartbeats)))
   GROUP BY group_id, member_id, sid),
-g AS (SELECT group_id, min(session_start) AS lo, max(session_end) AS hi FROM sessions GROUP BY group_id),
-m AS (SELECT group_id, unnest(generate_series(date_trunc('minute', lo), date_trunc('minute', hi),
-                                              INTERVAL 1 MINUTE)) AS minute FROM g)
-SELECT m.group_id, m.minute,
+g AS (SELECT group_id, epoch_ms(min(session_start)) // 60000 AS lo,
+             epoch_ms(max(session_end)) // 60000 AS hi FROM sessions GROUP BY group_id),
+m AS (SELECT group_id, unnest(range(lo, hi + 1)) * 60000 AS m FROM g)
+SELECT m.group_id, make_timestamp(m.m * 1000) AS minute,
        (SELECT count(DISTINCT member_id) FROM sessions s WHERE s.group_id = m.group_id
-          AND s.session_start <= m.minute AND m.minute < s.session_end) AS live
+          AND epoch_ms(s.session_start) <= m.m AND m.m < epoch_ms(s.session_end)) AS live
 FROM m

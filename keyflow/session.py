@@ -8,6 +8,7 @@ is unset.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,12 +43,20 @@ def build_session(master: str | None = None, app_name: str = "keyflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and published tables (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and published tables (``spark.checkpoint.dir``).
+
+    In local mode (a single machine) an unset folder is replaced by a new temporary one;
+    on a cluster the setting is required, since executors must share the folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example with SparkContext.setCheckpointDir) before running stateful jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example with SparkContext.setCheckpointDir) before running stateful jobs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyflow-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
