@@ -128,6 +128,42 @@ def join_enrich(a: DataFrame, b: DataFrame, table: DataFrame, window_ms: int,
                          .alias("value"))
 
 
+def processing_time_lookup(stream: DataFrame, table: DataFrame,
+                           chunk_ms: int = 3_600_000) -> DataFrame:
+    """For each stream row, the value the keyed table held when the row was processed.
+
+    The table holds, per key, the record with the highest log position among those
+    received so far (a later-arriving record with an older time still replaces it).
+    With record time as the processing clock, that is the highest (offset, partition)
+    among the key's records with ts <= the row's ts. Adds ``table_value``.
+    """
+    cols = stream.columns
+    s = stream.select("key", "ts", F.lit(1).alias("side"), F.struct(*cols).alias("row"),
+                      F.lit(None).cast("struct<offset:bigint,partition:int,value:string>")
+                      .alias("version"))
+    t = table.where(F.col("key").isNotNull()).select(
+        "key", "ts", F.lit(0).alias("side"),
+        F.lit(None).cast(s.schema["row"].dataType).alias("row"),
+        F.struct("offset", "partition", F.col("value").cast("string").alias("value"))
+        .alias("version"))
+    scanned = ordered_scan(s.unionByName(t), by=["key"], order=["ts", "side"],
+                           chunk=F.floor(millis("ts") / F.lit(chunk_ms)).cast("long"),
+                           prefix_max={"held": "version"})
+    return scanned.where(F.col("side") == 1).select(
+        *[F.col(f"row.{c}").alias(c) for c in cols], F.col("held.value").alias("table_value"))
+
+
+def join_enrich_processing_time(a: DataFrame, b: DataFrame, table: DataFrame, window_ms: int,
+                                null_text: str = NULL_TEXT) -> DataFrame:
+    """Interval-join A and B, then enrich each pair from the table as the running job
+    sees it when the pair is processed (highest position received by the pair's time)."""
+    pairs = interval_join(a, b, window_ms)
+    looked = processing_time_lookup(pairs, table.dropDuplicates(["partition", "offset"]))
+    return looked.select("key", *PAIR_KEY, "ts", "table_value",
+                         concat_null_text("value", "table_value", null_text=null_text)
+                         .alias("value"))
+
+
 def pair_counts(a: DataFrame, b: DataFrame, window_ms: int,
                 chunk_ms: int = 3_600_000) -> DataFrame:
     """Per key: distinct A and B records and the number of interval-join pairs,

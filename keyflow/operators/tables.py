@@ -163,6 +163,28 @@ def snapshot_diff(records: DataFrame, first: Column, second: Column) -> DataFram
             .where(F.col("change").isNotNull()))
 
 
+def cached_emissions(records: DataFrame, interval_ms: int, marker: str,
+                     mapper=after_first_underscore) -> DataFrame:
+    """What a cached table pipeline emits: the table's record cache keeps the last update
+    per key and forwards it at each commit, every ``interval_ms``; downstream the filter
+    and value mapper see (previous flushed value, new value) pairs.
+
+    Per key and commit interval the last record by position is flushed; a flushed value
+    matching ``marker`` is emitted (mapped), one that stops matching becomes a delete.
+    Columns: key, flushed_at (end of the interval), partition, offset, ts, value.
+    """
+    flushed = conflate(records, interval_ms)
+    ok = contains_literal("value", marker)
+    scanned = ordered_scan(flushed.withColumn("ok", ok), by=["key"],
+                           order=["window_start", "offset", "partition"],
+                           chunk=time_chunks("window_start", 3_600_000),
+                           lag=("prev", ["ok"]))
+    prev_ok = F.coalesce(F.col("prev.ok"), F.lit(False))
+    return (scanned.where(F.col("ok") | prev_ok)
+            .select("key", F.col("window_end").alias("flushed_at"), "partition", "offset",
+                    "ts", F.when(F.col("ok"), mapper(F.col("value"))).alias("value")))
+
+
 def merge_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of records into a stored snapshot that keeps deleted keys' positions.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from keyflow.plans import joins, locks, logs, membership, tables, wire
+from keyflow.plans import joins, locks, logs, membership, streams, tables, wire
 
 BATCH_JOBS = {
     "latest_value_table": tables.latest_value_table,
@@ -60,4 +60,29 @@ BATCH_JOBS = {
     "lock_holder_intervals": locks.lock_holder_intervals,
 }
 
-JOBS = dict(BATCH_JOBS)
+BATCH_JOBS.update({
+    "cached_update_emission": tables.cached_update_emission,
+    "processing_time_enrichment": joins.processing_time_enrichment,
+})
+
+STREAM_JOBS = {
+    "materialize_table_stream": streams.materialize_table_stream,
+    "resume_consume": streams.resume_consume,
+    "stream_print": streams.stream_print,
+    "consume_and_checkpoint_stream": streams.consume_and_checkpoint_stream,
+    "mirror_topic": streams.mirror_topic,
+    "peek_tap": streams.peek_tap,
+    "read_log_earliest": streams.read_log_earliest,
+    "rate_limited_consume": streams.rate_limited_consume,
+    "topic_throughput": streams.topic_throughput,
+    "interval_join_late": streams.interval_join_late,
+    "join_enrich_stream": streams.join_enrich_stream,
+    "table_change_feed_stream": streams.table_change_feed_stream,
+    "wire_change_feed_stream": streams.wire_change_feed_stream,
+    "decode_wire_records_stream": streams.decode_wire_records_stream,
+    "member_sessions_stream": streams.member_sessions_stream,
+    "member_changes_stream": streams.member_changes_stream,
+    "membership_watch_stream": streams.membership_watch_stream,
+}
+
+JOBS = {**BATCH_JOBS, **STREAM_JOBS}

@@ -44,3 +44,13 @@ def join_pair_counts(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,
     """Per key, the number of pairs the interval join would produce."""
     return j.pair_counts(topic(spark, data_dir, a_topic), topic(spark, data_dir, b_topic),
                          window_ms)
+
+
+def processing_time_enrichment(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,
+                               b_topic: str = PAYMENTS, table_topic: str = TIERS,
+                               window_ms: int = 1) -> DataFrame:
+    """Joined pairs enriched with the table value the running job holds when it
+    processes each pair (the highest log position received by then)."""
+    return j.join_enrich_processing_time(topic(spark, data_dir, a_topic),
+                                         topic(spark, data_dir, b_topic),
+                                         topic(spark, data_dir, table_topic), window_ms)

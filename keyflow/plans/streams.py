@@ -124,3 +124,72 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ks.new_run_dir(spark, "topic_throughput")
     log_jobs.throughput(spark, _src(data_dir), f"{run}/counts", f"{run}/checkpoint")
     return folders.read_current(spark, f"{run}/counts")
+
+
+CLICKS, PAYMENTS, TIERS = "checkout-clicks", "payments", "customer-tier"
+PAIR_COLUMNS = ["key", "a_partition", "a_offset", "b_partition", "b_offset", "ts", "value"]
+
+
+def interval_join_late(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,
+                       b_topic: str = PAYMENTS, window_ms: int = 1,
+                       grace_ms: int | None = None) -> DataFrame:
+    """The windowed join as a continuous job accepting records up to ``grace_ms`` late
+    (default 24 hours minus the window) with bounded state."""
+    from keyflow.streaming import joins as sj
+    run = ks.new_run_dir(spark, "interval_join_late")
+    sj.interval_join_stream(spark, _src(data_dir), a_topic, b_topic, window_ms, f"{run}/out",
+                            f"{run}/checkpoint", grace_ms)
+    return spark.read.parquet(f"{run}/out").select(*PAIR_COLUMNS)
+
+
+def join_enrich_stream(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,
+                       b_topic: str = PAYMENTS, table_topic: str = TIERS, window_ms: int = 1,
+                       grace_ms: int | None = None) -> DataFrame:
+    """Windowed join plus as-of enrichment as linked continuous queries."""
+    from keyflow.streaming import joins as sj
+    run = ks.new_run_dir(spark, "join_enrich_stream")
+    sj.join_enrich_stream(spark, _src(data_dir), a_topic, b_topic, table_topic, window_ms,
+                          f"{run}/out", f"{run}/work", grace_ms)
+    return spark.read.parquet(f"{run}/out").select(*PAIR_COLUMNS)
+
+
+def rate_limited_consume(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
+                         cap: int = 10_000) -> DataFrame:
+    """A topic consumed in micro-batches of at most ``cap`` records each."""
+    run = ks.new_run_dir(spark, "rate_limited_consume")
+    log_jobs.rate_limited(spark, _src(data_dir), topic_name, cap, f"{run}/out",
+                          f"{run}/progress", f"{run}/checkpoint")
+    return log_jobs.read_delivered(spark, f"{run}/out")
+
+
+def decode_wire_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records decoded as a stream (malformed keys quarantined)."""
+    run = ks.new_run_dir(spark, "decode_wire_records")
+    table_state.decode_stream(spark, _src(data_dir, "wire_records"), f"{run}/out",
+                              f"{run}/quarantine", f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/out", "topic string, partition int, offset long, "
+                        "key int, value string, ts timestamp, ts_type int, batch_id long") \
+        .drop("batch_id")
+
+
+def _membership(spark, data_dir, kind, timeout_ms):
+    from keyflow.streaming import membership as sm
+    run = ks.new_run_dir(spark, f"membership_{kind}")
+    sm.run_membership(spark, _src(data_dir, "heartbeats"), kind, f"{run}/out", f"{run}/work",
+                      timeout_ms)
+    return spark.read.parquet(f"{run}/out")
+
+
+def member_sessions_stream(spark: SparkSession, data_dir: str, timeout_ms: int = 15_000) -> DataFrame:
+    """Sessions emitted by a stream as they close."""
+    return _membership(spark, data_dir, "sessions", timeout_ms)
+
+
+def member_changes_stream(spark: SparkSession, data_dir: str, timeout_ms: int = 15_000) -> DataFrame:
+    """Joined/left notifications from a stream with a timer per member."""
+    return _membership(spark, data_dir, "changes", timeout_ms)
+
+
+def membership_watch_stream(spark: SparkSession, data_dir: str, timeout_ms: int = 15_000) -> DataFrame:
+    """Membership changes with live member lists, from a stream with state per group."""
+    return _membership(spark, data_dir, "watch", timeout_ms)

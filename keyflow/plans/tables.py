@@ -121,3 +121,11 @@ def table_change_feed(spark: SparkSession, data_dir: str, topic_name: str = "acc
                       marker: str = DEFAULT_MARKER) -> DataFrame:
     """Filter by a marker, cut after the first underscore, emit the table's changes."""
     return t.table_change_feed(topic(spark, data_dir, topic_name), marker)
+
+
+def cached_update_emission(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
+                           commit_interval_ms: int = 30_000,
+                           marker: str = DEFAULT_MARKER) -> DataFrame:
+    """The table pipeline's output when its record cache flushes every commit interval:
+    per key only the last update of each interval reaches the filter and mapper."""
+    return t.cached_emissions(topic(spark, data_dir, topic_name), commit_interval_ms, marker)

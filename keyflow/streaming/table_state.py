@@ -135,3 +135,22 @@ def wire_feed(spark: SparkSession, source: str, marker: str, out_folder: str,
     bad = w.quarantined(read_stream(spark, source, WIRE_RECORDS, max_files_per_trigger))
     run_available(bad.writeStream.format("parquet").option("path", quarantine_folder),
                   f"{checkpoint}-quarantine")
+
+
+def decode_stream(spark: SparkSession, source: str, out_folder: str, quarantine_folder: str,
+                  checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Decode raw records as a stream: distinct positions, malformed keys quarantined with
+    their raw bytes and a reason, the rest typed and written exactly once."""
+    from keyflow.streaming.runner import dedupe_positions
+    raw = dedupe_positions(read_stream(spark, source, WIRE_RECORDS, max_files_per_trigger),
+                           ["topic", "partition", "offset"], event_time="timestamp")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch_once(w.decode(batch), out_folder, batch_id)
+            write_batch_once(w.quarantined(batch), quarantine_folder, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(raw.writeStream.foreachBatch(each_batch), checkpoint)

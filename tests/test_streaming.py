@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result whatever the batch boundaries and restarts."""
 
 import os
+import tempfile
 from collections import Counter
 
 import pytest
@@ -25,7 +26,7 @@ def log_parts(data_root, tmp_path_factory):
 
 def _run_in_steps(folder, names, run, steps=(2, 4, 6)):
     """Deliver the files in steps; ``run(source)`` is called after each (a restart)."""
-    src = f"{folder}/stream"
+    src = tempfile.mkdtemp(prefix="keyflow-stream-")
     done = 0
     for upto in steps:
         deliver(folder, names[done:upto], src)
@@ -120,7 +121,7 @@ def test_resume_reads_from_saved_positions(spark, data_root, log_parts, scratch)
     folder, names = log_parts
     commits = os.path.join(data_root, "odd", "group_offsets.parquet")
     group = spark.read.parquet(commits).where("topic = 'acct-state'").agg(F.min("group_id")).first()[0]
-    src = f"{folder}/stream"
+    src = tempfile.mkdtemp(prefix="keyflow-stream-")
     deliver(folder, names, src)
     log_jobs.resume(spark, src, commits, group, "acct-state", f"{scratch}/records",
                     f"{scratch}/commits", f"{scratch}/ck", max_files_per_trigger=2)
