@@ -48,9 +48,20 @@ def _side(records: DataFrame, prefix: str, grace_ms: int) -> DataFrame:
 
 def interval_pairs_stream(a: DataFrame, b: DataFrame, window_ms: int,
                           grace_ms: int) -> DataFrame:
-    """Streaming interval join of two record streams (rows as in ``interval_join``)."""
+    """Streaming interval join of two record streams (rows as in ``interval_join``).
+
+    As in the batch join, the equi-join key includes a time bucket ``2 * window + 1`` ms
+    wide (each right record goes to the one or two buckets its window touches), so join
+    state is probed per (key, bucket) instead of scanning every stored record of a hot
+    key; the time-range condition still drives state eviction by watermark.
+    """
+    width = 2 * window_ms + 1
     left, right = _side(a, "a", grace_ms), _side(b, "b", grace_ms)
-    cond = ((F.col("a_key") == F.col("b_key"))
+    left = left.withColumn("a_bucket", F.floor(F.unix_millis("a_ts") / width).cast("long"))
+    lo = F.floor((F.unix_millis("b_ts") - window_ms) / width).cast("long")
+    hi = F.floor((F.unix_millis("b_ts") + window_ms) / width).cast("long")
+    right = right.withColumn("b_bucket", F.explode(F.sequence(lo, hi)))
+    cond = ((F.col("a_key") == F.col("b_key")) & (F.col("a_bucket") == F.col("b_bucket"))
             & (F.col("b_ts") >= F.col("a_ts") - _interval(window_ms))
             & (F.col("b_ts") <= F.col("a_ts") + _interval(window_ms)))
     return left.join(right, cond, "inner").select(
