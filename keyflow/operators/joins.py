@@ -67,7 +67,7 @@ def interval_join(a: DataFrame, b: DataFrame, window_ms: int,
                         F.concat("a_value", "b_value").alias("value"))
 
 
-def asof_lookup(stream: DataFrame, table: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+def asof_lookup(stream: DataFrame, table: DataFrame) -> DataFrame:
     """For each stream row, the table record of its key current at the row's ``ts``.
 
     The chosen record is the one with the greatest (ts, offset, partition) among the
@@ -88,7 +88,6 @@ def asof_lookup(stream: DataFrame, table: DataFrame, chunk_ms: int = 3_600_000)
         F.struct(F.col("value").cast("string").alias("value")).alias("version"))
     scanned = ordered_scan(s.unionByName(t), by=["key"],
                            order=["ts", "side", "t_offset", "t_partition"],
-                           chunk=F.floor(millis("ts") / F.lit(chunk_ms)).cast("long"),
                            prefix_last={"current": "version"}, inclusive_last=True)
     return scanned.where(F.col("side") == 1).select(
         *[F.col(f"row.{c}").alias(c) for c in cols],
@@ -128,8 +127,7 @@ def join_enrich(a: DataFrame, b: DataFrame, table: DataFrame, window_ms: int,
                          .alias("value"))
 
 
-def processing_time_lookup(stream: DataFrame, table: DataFrame,
-                           chunk_ms: int = 3_600_000) -> DataFrame:
+def processing_time_lookup(stream: DataFrame, table: DataFrame) -> DataFrame:
     """For each stream row, the value the keyed table held when the row was processed.
 
     The table holds, per key, the record with the highest log position among those
@@ -147,7 +145,6 @@ def processing_time_lookup(stream: DataFrame, table: DataFrame,
         F.struct("offset", "partition", F.col("value").cast("string").alias("value"))
         .alias("version"))
     scanned = ordered_scan(s.unionByName(t), by=["key"], order=["ts", "side"],
-                           chunk=F.floor(millis("ts") / F.lit(chunk_ms)).cast("long"),
                            prefix_max={"held": "version"})
     return scanned.where(F.col("side") == 1).select(
         *[F.col(f"row.{c}").alias(c) for c in cols], F.col("held.value").alias("table_value"))
@@ -164,8 +161,7 @@ def join_enrich_processing_time(a: DataFrame, b: DataFrame, table: DataFrame, wi
                          .alias("value"))
 
 
-def pair_counts(a: DataFrame, b: DataFrame, window_ms: int,
-                chunk_ms: int = 3_600_000) -> DataFrame:
+def pair_counts(a: DataFrame, b: DataFrame, window_ms: int) -> DataFrame:
     """Per key: distinct A and B records and the number of interval-join pairs,
     counted without producing the pairs.
 
@@ -184,7 +180,6 @@ def pair_counts(a: DataFrame, b: DataFrame, window_ms: int,
     bs = sb.select("key", F.col("ms").alias("t"), F.lit(0).alias("side"),
                    F.lit(0).alias("sign"), F.lit(1).alias("is_b"))
     scanned = ordered_scan(probes.unionByName(bs), by=["key"], order=["t", "side"],
-                           chunk=F.floor(F.col("t") / F.lit(chunk_ms)).cast("long"),
                            prefix_sum={"b_before": "is_b"})
     pairs = (scanned.where(F.col("is_b") == 0)
              .groupBy("key").agg(F.sum(F.col("sign") * F.col("b_before")).alias("pairs")))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import DAY_MS, MINUTE_MS, floor_ms, from_millis, millis
-from keyflow.operators.scan import ordered_scan, time_chunks
+from keyflow.operators.scan import ordered_scan
 
 MEMBER = ["group_id", "member_id"]
 DEFAULT_TIMEOUT_MS = 15_000
@@ -112,7 +112,7 @@ def near_expiry(heartbeats: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS,
     exactly share*timeout is never counted by rounding."""
     lowest = math.floor(Fraction(str(share)) * timeout_ms) + 1
     scanned = ordered_scan(heartbeats.select(*MEMBER, "ts"), by=MEMBER, order=["ts"],
-                           chunk=time_chunks("ts", 3_600_000), lag=("prev", ["ts"]),
+                           lag=("prev", ["ts"]),
                            dedupe=["ts"])
     gap = millis("ts") - millis("prev.ts")
     return (scanned.where(F.col("prev").isNotNull())

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 _CH = "_scan_chunk"
 
@@ -28,7 +29,38 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column, *,
+def auto_chunks(df: DataFrame, by: Sequence[str], order_value: Column,
+                target_rows: int = 1_000_000, max_hot: int = 100_000) -> DataFrame:
+    """Add ``_scan_chunk`` sized from the data: a sequence with more than ``threshold``
+    rows is cut into ranges of its first order value holding about ``target_rows`` rows
+    each; smaller sequences stay whole (chunk 0).
+
+    ``threshold`` is the larger of ``target_rows`` and total rows / ``max_hot``, so at
+    most ``max_hot`` sequences are cut: their widths form a table of at most ``max_hot``
+    small rows, which is broadcast. Every (sequence, chunk) then holds roughly at most
+    ``max(target_rows, total / max_hot)`` rows whatever the skew.
+    """
+    by = list(by)
+    v = df.withColumn("_scan_v", order_value.cast("double"))
+    if not by:  # one global sequence: key it by a constant
+        v = v.withColumn("_scan_all", F.lit(0))
+        by = ["_scan_all"]
+    stats = v.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_scan_v").alias("_lo"),
+                               F.max("_scan_v").alias("_hi"))
+    total = stats.agg(F.sum("_n")).scalar()
+    threshold = F.greatest(F.lit(float(target_rows)), total / F.lit(float(max_hot)))
+    hot = (stats.where(F.col("_n") > threshold)
+           .select(*by, "_lo", (F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1)
+                                           * F.lit(float(target_rows)) / F.col("_n")))
+                   .alias("_w")))
+    joined = v.join(F.broadcast(hot), by, "left")
+    chunk = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(
+        F.floor((F.col("_scan_v") - F.col("_lo")) / F.col("_w"))).cast("long")
+    return joined.withColumn(_CH, chunk).drop("_scan_v", "_lo", "_w", "_scan_all")
+
+
+def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str],
+                 chunk: Column | None = None, *,
                  lag: tuple[str, Sequence[str]] | None = None,
                  lead: tuple[str, Sequence[str]] | None = None,
                  prefix_max: dict[str, str] | None = None,
@@ -37,12 +69,15 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk:
                  inclusive_sum: bool = False,
                  prefix_last: dict[str, str] | None = None,
                  inclusive_last: bool = False,
-                 dedupe: Sequence[str] | None = None) -> DataFrame:
+                 dedupe: Sequence[str] | None = None,
+                 target_rows: int = 1_000_000, max_hot: int = 100_000) -> DataFrame:
     """Add scan columns to ``df``.
 
     by            columns naming a sequence (may be empty for one global sequence)
     order         columns giving a total order within a sequence
-    chunk         column expression, non-decreasing along ``order`` within a sequence
+    chunk         column expression, non-decreasing along ``order`` within a sequence;
+                  None sizes chunks from the data (``auto_chunks`` on the first order
+                  column, which must be numeric or a timestamp)
     lag           (out, cols): struct of ``cols`` of the previous row, null for the first
     lead          (out, cols): struct of ``cols`` of the next row, null for the last
     prefix_max    out -> col: max of ``col`` over the rows before this one
@@ -60,7 +95,14 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk:
     prefix_sum = prefix_sum or {}
     keys = by + [_CH]
 
-    d = df.withColumn(_CH, chunk).repartition(*_cols(keys))
+    if chunk is None:
+        first = F.col(order[0])
+        if isinstance(df.schema[order[0]].dataType, (TimestampType, TimestampNTZType)):
+            first = F.unix_micros(first)
+        d = auto_chunks(df, by, first, target_rows, max_hot)
+    else:
+        d = df.withColumn(_CH, chunk)
+    d = d.repartition(*_cols(keys))
     if dedupe:
         d = d.dropDuplicates(keys + [c for c in dedupe if c not in keys])
 

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import after_first_underscore, contains_literal
 from keyflow.functions.time import floor_ms, from_millis, millis, utc_day
-from keyflow.operators.scan import offset_chunks, ordered_scan, time_chunks
+from keyflow.operators.scan import ordered_scan
 
 RECORD = ["value", "ts", "partition", "offset"]
-OFFSET_CHUNK = 1 << 16
 
 
 def keyed(records: DataFrame) -> DataFrame:
@@ -52,7 +51,6 @@ def table_as_of(records: DataFrame, at: Column) -> DataFrame:
 def _key_scan(records: DataFrame, **kw) -> DataFrame:
     """Per-key scan in position order with redelivered copies dropped."""
     return ordered_scan(keyed(records), by=["key"], order=["offset", "partition"],
-                        chunk=offset_chunks("offset", OFFSET_CHUNK),
                         dedupe=["partition", "offset"], **kw)
 
 
@@ -114,10 +112,10 @@ def compact(records: DataFrame, delete_retention_ms: Column | int | None,
     return last.where(keep).select("partition", "offset", "key", "value", "ts")
 
 
-def versions(records: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+def versions(records: DataFrame) -> DataFrame:
     """Validity intervals per key version, ordered by (ts, offset, partition)."""
     scanned = ordered_scan(keyed(records), by=["key"], order=["ts", "offset", "partition"],
-                           chunk=time_chunks("ts", chunk_ms), lead=("next", ["ts"]),
+                           lead=("next", ["ts"]),
                            dedupe=["partition", "offset"])
     return scanned.select("key", "partition", "offset", "value",
                           F.col("ts").alias("valid_from"), F.col("next.ts").alias("valid_to"))
@@ -177,7 +175,6 @@ def cached_emissions(records: DataFrame, interval_ms: int, marker: str,
     ok = contains_literal("value", marker)
     scanned = ordered_scan(flushed.withColumn("ok", ok), by=["key"],
                            order=["window_start", "offset", "partition"],
-                           chunk=time_chunks("window_start", 3_600_000),
                            lag=("prev", ["ok"]))
     prev_ok = F.coalesce(F.col("prev.ok"), F.lit(False))
     return (scanned.where(F.col("ok") | prev_ok)

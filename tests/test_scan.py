@@ -62,3 +62,31 @@ def test_scan_without_sequence_key(spark):
     got = ordered_scan(df, by=[], order=["o"], chunk=F.floor(F.col("o") / 9).cast("long"),
                        prefix_count="cnt").collect()
     assert sorted((r.o, r.cnt) for r in got) == [(i, i) for i in range(100)]
+
+
+@pytest.mark.parametrize("seed,target", [(5, 3), (6, 20), (7, 1_000_000)])
+def test_data_sized_chunks_match_brute_force(spark, seed, target):
+    """Chunks sized from the data (the hot key cut into ~target rows each) give the
+    same answers as one scan per key."""
+    rows = _rows(seed)
+    df = spark.createDataFrame(rows, "k int, o long, v int")
+    got = ordered_scan(df, by=["k"], order=["o"], lag=("prev", ["v"]), lead=("next", ["o"]),
+                       prefix_max={"mx": "v"}, prefix_sum={"sm": "v"}, prefix_count="cnt",
+                       prefix_last={"ln": "v"}, dedupe=["o"], target_rows=target,
+                       max_hot=50).collect()
+    expected = _expected(rows)
+    assert len(got) == len(expected)
+    for r in got:
+        prev = "none" if r.prev is None else r.prev.v
+        actual = (prev, r.mx, r.sm, r.ln, r.cnt, None if r.next is None else r.next.o)
+        assert actual == expected[(r.k, r.o)]
+
+
+def test_data_sized_chunks_split_hot_keys(spark):
+    from keyflow.operators.scan import auto_chunks
+    df = spark.createDataFrame([(0 if i % 3 else i, i) for i in range(3000)], "k int, o long")
+    chunks = auto_chunks(df, ["k"], F.col("o"), target_rows=100, max_hot=10)
+    sizes = chunks.groupBy("k", "_scan_chunk").count().collect()
+    hot = [r["count"] for r in sizes if r.k == 0]
+    assert len(hot) >= 15 and max(hot) <= 150
+    assert all(r["_scan_chunk"] == 0 for r in sizes if r.k != 0)
