@@ -120,7 +120,11 @@ def enrich_latest(stream: DataFrame, table: DataFrame, null_text: str = NULL_TEX
 def join_enrich(a: DataFrame, b: DataFrame, table: DataFrame, window_ms: int,
                 null_text: str = NULL_TEXT) -> DataFrame:
     """Interval-join A and B, then enrich each pair from the table as of the pair's time."""
-    pairs = interval_join(a, b, window_ms)
+    return enrich_pairs(interval_join(a, b, window_ms), table, null_text)
+
+
+def enrich_pairs(pairs: DataFrame, table: DataFrame, null_text: str = NULL_TEXT) -> DataFrame:
+    """Enrich interval-join rows from the table as of each pair's time."""
     looked = asof_lookup(pairs, table.dropDuplicates(["partition", "offset"]))
     return looked.select("key", *PAIR_KEY, "ts",
                          concat_null_text("value", "table_value", null_text=null_text)
@@ -154,7 +158,12 @@ def join_enrich_processing_time(a: DataFrame, b: DataFrame, table: DataFrame, wi
                                 null_text: str = NULL_TEXT) -> DataFrame:
     """Interval-join A and B, then enrich each pair from the table as the running job
     sees it when the pair is processed (highest position received by the pair's time)."""
-    pairs = interval_join(a, b, window_ms)
+    return enrich_pairs_processing_time(interval_join(a, b, window_ms), table, null_text)
+
+
+def enrich_pairs_processing_time(pairs: DataFrame, table: DataFrame,
+                                 null_text: str = NULL_TEXT) -> DataFrame:
+    """Enrich interval-join rows with the table value held when each pair is processed."""
     looked = processing_time_lookup(pairs, table.dropDuplicates(["partition", "offset"]))
     return looked.select("key", *PAIR_KEY, "ts", "table_value",
                          concat_null_text("value", "table_value", null_text=null_text)

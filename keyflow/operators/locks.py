@@ -120,9 +120,15 @@ def session_of_request(requests: DataFrame, sessions_df: DataFrame) -> DataFrame
     return matched.unionByName(no_member)
 
 
-def grants_with_sessions(requests: DataFrame, sessions_df: DataFrame) -> DataFrame:
-    """Lock grants where a request also ends when its owner's session expires."""
+def grants_with_sessions(requests: DataFrame, sessions_df: DataFrame,
+                         materialize=None) -> DataFrame:
+    """Lock grants where a request also ends when its owner's session expires.
+
+    ``materialize`` (for example ``keyflow.session.materialize``) may store the requests
+    matched to sessions before the grant scan reads them."""
     r = session_of_request(distinct_requests(requests), sessions_df)
+    if materialize is not None:
+        r = materialize(r)
     removed_end = _end_ms()
     sess_end = F.coalesce(millis("session_end"), F.lit(INFINITE_MS))
     r = r.withColumn("removed_end", removed_end).withColumn("sess_end", sess_end)

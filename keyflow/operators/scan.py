@@ -31,14 +31,15 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 def auto_chunks(df: DataFrame, by: Sequence[str], order_value: Column,
                 target_rows: int = 1_000_000, max_hot: int = 100_000) -> DataFrame:
-    """Add ``_scan_chunk`` sized from the data: a sequence with more than ``threshold``
-    rows is cut into ranges of its first order value holding about ``target_rows`` rows
-    each; smaller sequences stay whole (chunk 0).
-
-    ``threshold`` is the larger of ``target_rows`` and total rows / ``max_hot``, so at
-    most ``max_hot`` sequences are cut: their widths form a table of at most ``max_hot``
-    small rows, which is broadcast. Every (sequence, chunk) then holds roughly at most
-    ``max(target_rows, total / max_hot)`` rows whatever the skew.
+    """Add ``_scan_chunk`` sized from the data: the largest sequences (at most
+    ``max_hot`` of them, each over ``target_rows`` rows) are cut into ranges of their
+    first order value holding about ``target_rows`` rows each; all other sequences stay
+    whole (chunk 0).
+
+    The widths of the cut sequences form a table of at most ``max_hot`` small rows, which
+    is broadcast. A sequence left whole holds at most ``target_rows`` rows, or is smaller
+    than every one of ``max_hot`` larger sequences and so holds at most
+    total / ``max_hot`` rows.
     """
     by = list(by)
     v = df.withColumn("_scan_v", order_value.cast("double"))
@@ -47,9 +48,8 @@ def auto_chunks(df: DataFrame, by: Sequence[str], order_value: Column,
         by = ["_scan_all"]
     stats = v.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_scan_v").alias("_lo"),
                                F.max("_scan_v").alias("_hi"))
-    total = stats.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(float(target_rows)), total / F.lit(float(max_hot)))
-    hot = (stats.where(F.col("_n") > threshold)
+    hot = (stats.where(F.col("_n") > F.lit(target_rows))
+           .orderBy(F.col("_n").desc()).limit(max_hot)
            .select(*by, "_lo", (F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1)
                                            * F.lit(float(target_rows)) / F.col("_n")))
                    .alias("_w")))

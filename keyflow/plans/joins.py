@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import joins as j
 from keyflow.plans.common import topic
+from keyflow.session import materialize
 
 CLICKS, PAYMENTS, TIERS = "checkout-clicks", "payments", "customer-tier"
 
@@ -35,8 +36,9 @@ def join_enrich_feed(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,
                      b_topic: str = PAYMENTS, table_topic: str = TIERS,
                      window_ms: int = 1) -> DataFrame:
     """Interval join of A and B, enriched from the table as of each pair's time."""
-    return j.join_enrich(topic(spark, data_dir, a_topic), topic(spark, data_dir, b_topic),
-                         topic(spark, data_dir, table_topic), window_ms)
+    pairs = materialize(j.interval_join(topic(spark, data_dir, a_topic),
+                                        topic(spark, data_dir, b_topic), window_ms))
+    return j.enrich_pairs(pairs, topic(spark, data_dir, table_topic))
 
 
 def join_pair_counts(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,
@@ -51,6 +53,6 @@ def processing_time_enrichment(spark: SparkSession, data_dir: str, a_topic: str
                                window_ms: int = 1) -> DataFrame:
     """Joined pairs enriched with the table value the running job holds when it
     processes each pair (the highest log position received by then)."""
-    return j.join_enrich_processing_time(topic(spark, data_dir, a_topic),
-                                         topic(spark, data_dir, b_topic),
-                                         topic(spark, data_dir, table_topic), window_ms)
+    pairs = materialize(j.interval_join(topic(spark, data_dir, a_topic),
+                                        topic(spark, data_dir, b_topic), window_ms))
+    return j.enrich_pairs_processing_time(pairs, topic(spark, data_dir, table_topic))

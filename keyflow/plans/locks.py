@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import millis
+from keyflow.session import materialize
 from keyflow.operators import locks as lk
 from keyflow.operators import membership as m
 from keyflow.plans.common import instant_or, table
@@ -36,15 +37,15 @@ def lock_ownership_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lock_session_expiry(spark: SparkSession, data_dir: str, timeout_ms: int = D) -> DataFrame:
     """Lock grants when requests also end with their owner's session."""
-    sessions = m.sessions(table(spark, data_dir, "heartbeats"), timeout_ms)
-    return lk.grants_with_sessions(_req(spark, data_dir), sessions)
+    sessions = materialize(m.sessions(table(spark, data_dir, "heartbeats"), timeout_ms))
+    return lk.grants_with_sessions(_req(spark, data_dir), sessions, materialize)
 
 
 def orphan_lock_requests(spark: SparkSession, data_dir: str, timeout_ms: int = D) -> DataFrame:
     """Never-deleted requests whose owner's session is over."""
     hb = table(spark, data_dir, "heartbeats")
     horizon = hb.agg(F.max("ts")).scalar()
-    return lk.orphans(_req(spark, data_dir), m.sessions(hb, timeout_ms), horizon)
+    return lk.orphans(_req(spark, data_dir), materialize(m.sessions(hb, timeout_ms)), horizon)
 
 
 def lock_contention_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +60,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+
+    Used for small intermediates (sessions, joined pairs) that several later passes read:
+    they are computed once, and the plan after them no longer depends on the lineage
+    before them, so losing an executor does not recompute it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/keyflow/{job}-{uuid.uuid4().hex[:12]}"
