@@ -34,12 +34,10 @@ def distinct_beats(heartbeats: DataFrame) -> DataFrame:
 
 
 def sessions(heartbeats: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS) -> DataFrame:
-    """Live sessions: group_id, member_id, session_start, session_end, beats."""
+    """Live sessions: group_id, member_id, session_start, session_end, beats (batch;
+    the streaming form is ``keyflow.streaming.membership.sessions_stream``)."""
     gap = f"{timeout_ms * 1000 + 1} microseconds"
     beats = distinct_beats(heartbeats)
-    if heartbeats.isStreaming:
-        beats = heartbeats.select(*MEMBER, "ts").withWatermark("ts", f"{timeout_ms} milliseconds") \
-            .dropDuplicatesWithinWatermark([*MEMBER, "ts"])
     agg = (beats.groupBy(*MEMBER, F.session_window("ts", gap).alias("w"))
            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_beat"),
                 F.count(F.lit(1)).alias("beats")))
