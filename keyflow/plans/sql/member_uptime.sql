@@ -11,6 +11,6 @@ WITH sessions AS (
 ms AS (SELECT group_id, member_id, epoch_ms(session_start) AS s, epoch_ms(session_end) AS e FROM sessions),
 d AS (SELECT *, unnest(range(s // 86400000, (e - 1) // 86400000 + 1)) AS d FROM ms)
 SELECT group_id, member_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
-       sum(least(e, (d + 1) * 86400000) - greatest(s, d * 86400000)) AS live_ms,
-       sum(CASE WHEN s // 86400000 = d THEN 1 ELSE 0 END) AS sessions
+       CAST(sum(least(e, (d + 1) * 86400000) - greatest(s, d * 86400000)) AS BIGINT) AS live_ms,
+       CAST(sum(CASE WHEN s // 86400000 = d THEN 1 ELSE 0 END) AS BIGINT) AS sessions
 FROM d GROUP BY group_id, member_id, d
