@@ -72,13 +72,15 @@ def interval_pairs_stream(a: DataFrame, b: DataFrame, window_ms: int,
 def interval_join_stream(spark: SparkSession, source: str, a_topic: str, b_topic: str,
                          window_ms: int, out_folder: str, checkpoint: str,
                          grace_ms: int | None = None,
-                         max_files_per_trigger: int | None = None) -> None:
+                         max_files_per_trigger: int | None = None,
+                         trigger: str | None = None):
     """Run the windowed join continuously into ``out_folder`` (exactly once)."""
     grace = DEFAULT_GRACE_MS - window_ms if grace_ms is None else grace_ms
     a = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), a_topic)
     b = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), b_topic)
     pairs = interval_pairs_stream(a, b, window_ms, grace)
-    run_available(pairs.writeStream.format("parquet").option("path", out_folder), checkpoint)
+    return run_available(pairs.writeStream.format("parquet").option("path", out_folder),
+                         checkpoint, trigger=trigger)
 
 
 # Union layout of enrichment input: side 0 = table version, 1 = pair, 2 = end marker.
@@ -171,17 +173,20 @@ def end_of_input_marker(spark: SparkSession, folder: str) -> None:
 def join_enrich_stream(spark: SparkSession, source: str, a_topic: str, b_topic: str,
                        table_topic: str, window_ms: int, out_folder: str, work: str,
                        grace_ms: int | None = None, end_of_input: bool = True,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       trigger: str | None = None):
     """Windowed join plus as-of enrichment as two linked continuous queries.
 
     The join writes pairs to ``work``/pairs; the enrichment reads them and the table topic
     as streams and writes enriched rows to ``out_folder``. Its watermark delay covers the
     join's grace plus the window. With ``end_of_input`` a marker releases all pending
-    pairs after the replayed input is consumed.
+    pairs after the replayed input is consumed. With ``trigger`` both queries run
+    continuously and are returned (no end marker is written).
     """
     grace = DEFAULT_GRACE_MS - window_ms if grace_ms is None else grace_ms
-    interval_join_stream(spark, source, a_topic, b_topic, window_ms, f"{work}/pairs",
-                         f"{work}/ck-join", grace, max_files_per_trigger)
+    join_query = interval_join_stream(spark, source, a_topic, b_topic, window_ms,
+                                      f"{work}/pairs", f"{work}/ck-join", grace,
+                                      max_files_per_trigger, trigger)
     pairs = spark.readStream.schema(PAIR_SCHEMA).parquet(f"{work}/pairs")
     table = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), table_topic)
     # the marker folder is always a source, so runs with and without an end marker share
@@ -190,6 +195,8 @@ def join_enrich_stream(spark: SparkSession, source: str, a_topic: str, b_topic:
     markers = spark.readStream.schema(_UNION).parquet(f"{work}/markers")
     enriched = enrich_stream(pairs, table, grace + window_ms, markers)
     writer = enriched.writeStream.format("parquet").option("path", out_folder)
+    if trigger:
+        return join_query, run_available(writer, f"{work}/ck-enrich", trigger=trigger)
     run_available(writer, f"{work}/ck-enrich")
     if end_of_input:
         end_of_input_marker(spark, f"{work}/markers")

@@ -198,9 +198,11 @@ def watch_stream(beats: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS,
 
 def run_membership(spark: SparkSession, source: str, kind: str, out_folder: str, work: str,
                    timeout_ms: int = DEFAULT_TIMEOUT_MS, delay_ms: int = DEFAULT_DELAY_MS,
-                   end_of_input: bool = True, max_files_per_trigger: int | None = None) -> None:
+                   end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                   trigger: str | None = None):
     """Run a membership stream (``sessions``, ``changes`` or ``watch``) into
-    ``out_folder``; with ``end_of_input`` a marker closes all sessions at the end."""
+    ``out_folder``; with ``end_of_input`` a marker closes all sessions at the end. With
+    ``trigger`` the query runs continuously and is returned."""
     build = {"sessions": sessions_stream, "changes": changes_stream, "watch": watch_stream}[kind]
     # the marker folder is always a source, so runs with and without an end marker share
     # one checkpoint
@@ -209,6 +211,8 @@ def run_membership(spark: SparkSession, source: str, kind: str, out_folder: str,
     out = build(heartbeat_stream(spark, source, markers, max_files_per_trigger),
                 timeout_ms, delay_ms)
     writer = out.writeStream.format("parquet").option("path", out_folder)
+    if trigger:  # continuous: sessions close as the watermark advances
+        return run_available(writer, f"{work}/checkpoint", trigger=trigger)
     run_available(writer, f"{work}/checkpoint")
     if end_of_input:
         write_end_marker(spark, markers)

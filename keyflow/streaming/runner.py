@@ -7,15 +7,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str,
-                  query_name: str | None = None) -> StreamingQuery:
+                  query_name: str | None = None, trigger: str | None = None) -> StreamingQuery:
     """Process everything available now (possibly in several micro-batches), then stop.
 
-    Restarting with the same ``checkpoint`` continues after the last committed batch.
+    With ``trigger`` (a processing-time interval such as "30 seconds") the query runs
+    continuously instead and is returned running. Restarting with the same
+    ``checkpoint`` continues after the last committed batch.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
     q = w.start()
+    if trigger:
+        return q
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"streaming query failed: {q.exception()}")

@@ -78,7 +78,7 @@ def publish_snapshot(changes: DataFrame, snapshot_folder: str) -> None:
 
 def materialize(spark: SparkSession, source: str, topic: str, changes_folder: str,
                 snapshot_folder: str, checkpoint: str,
-                max_files_per_trigger: int | None = None) -> None:
+                max_files_per_trigger: int | None = None, trigger: str | None = None):
     """Keep the topic's latest-value table current: write every applied change (old and
     new value) to the change log and publish the table after each batch."""
     s = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), topic)
@@ -91,7 +91,8 @@ def materialize(spark: SparkSession, source: str, topic: str, changes_folder: st
         finally:
             batch.unpersist()
 
-    run_available(table_changes(s).writeStream.foreachBatch(each_batch), checkpoint)
+    return run_available(table_changes(s).writeStream.foreachBatch(each_batch), checkpoint,
+                         trigger=trigger)
 
 
 def filtered_feed(changes: DataFrame, marker: str, mapper=after_first_underscore) -> DataFrame:
@@ -105,7 +106,8 @@ def filtered_feed(changes: DataFrame, marker: str, mapper=after_first_underscore
 
 
 def change_feed(spark: SparkSession, source: str, topic: str, marker: str, out_folder: str,
-                checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                checkpoint: str, max_files_per_trigger: int | None = None,
+                trigger: str | None = None):
     """The table change feed as a continuous job: table state across restarts, changes
     (deletes included) written to the output log once per batch."""
     s = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), topic)
@@ -114,7 +116,7 @@ def change_feed(spark: SparkSession, source: str, topic: str, marker: str, out_f
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, out_folder, batch_id)
 
-    run_available(feed.writeStream.foreachBatch(each_batch), checkpoint)
+    return run_available(feed.writeStream.foreachBatch(each_batch), checkpoint, trigger=trigger)
 
 
 def wire_feed(spark: SparkSession, source: str, marker: str, out_folder: str,
@@ -138,7 +140,8 @@ def wire_feed(spark: SparkSession, source: str, marker: str, out_folder: str,
 
 
 def decode_stream(spark: SparkSession, source: str, out_folder: str, quarantine_folder: str,
-                  checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                  checkpoint: str, max_files_per_trigger: int | None = None,
+                  trigger: str | None = None):
     """Decode raw records as a stream: distinct positions, malformed keys quarantined with
     their raw bytes and a reason, the rest typed and written exactly once."""
     from keyflow.streaming.runner import dedupe_positions
@@ -153,4 +156,4 @@ def decode_stream(spark: SparkSession, source: str, out_folder: str, quarantine_
         finally:
             batch.unpersist()
 
-    run_available(raw.writeStream.foreachBatch(each_batch), checkpoint)
+    return run_available(raw.writeStream.foreachBatch(each_batch), checkpoint, trigger=trigger)

@@ -137,3 +137,20 @@ def test_resume_reads_from_saved_positions(spark, data_root, log_parts, scratch)
     log_jobs.resume(spark, src, commits, group, "acct-state", f"{scratch}/records2",
                     f"{scratch}/commits", f"{scratch}/ck2")
     assert read_batches(spark, f"{scratch}/records2", "partition int, offset long, batch_id long").count() == 0
+
+
+def test_continuous_trigger_runs_until_stopped(spark, data_root, log_parts, scratch):
+    folder, names = log_parts
+    src = tempfile.mkdtemp(prefix="keyflow-stream-")
+    deliver(folder, names[:3], src)
+    q = log_jobs.mirror(spark, src, "payments", f"{scratch}/target", f"{scratch}/ck",
+                        trigger="1 second")
+    try:
+        q.processAllAvailable()
+        deliver(folder, names[3:], src)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = spark.read.parquet(f"{scratch}/target")
+    want = of_topic(_batch_log(spark, data_root), "payments").dropDuplicates(["partition", "offset"])
+    assert got.count() == want.count()
