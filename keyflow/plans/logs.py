@@ -156,3 +156,16 @@ def write_keyed_log(spark: SparkSession, data_dir: str, topic_name: str = "acct-
     return (spark.read.parquet(path)
             .select("src_partition", "src_offset", "key", "value", "ts",
                     F.col("out_partition").cast("int"), "out_offset"))
+
+
+def retain_folder(spark: SparkSession, log_folder: str, config_path: str, now=None) -> str:
+    """Apply retention to a log kept as a versioned folder in place: publish its current
+    version without expired records as the next version and return its path."""
+    from keyflow.sources.schemas import LOG_RECORDS, TOPIC_CONFIG
+    from keyflow.sources.tables import check_schema, read_table
+    log = folders.read_current(spark, log_folder)
+    check_schema(log.schema, LOG_RECORDS, log_folder)
+    at = instant(now) if now is not None else log.agg(F.max("ts")).scalar()
+    kept = lg.apply_retention(log, read_table(spark, config_path, TOPIC_CONFIG), at)
+    return folders.publish(kept.select("topic", "partition", "offset", "key", "value", "ts"),
+                           log_folder)

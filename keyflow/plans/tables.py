@@ -129,3 +129,20 @@ def cached_update_emission(spark: SparkSession, data_dir: str, topic_name: str =
     """The table pipeline's output when its record cache flushes every commit interval:
     per key only the last update of each interval reaches the filter and mapper."""
     return t.cached_emissions(topic(spark, data_dir, topic_name), commit_interval_ms, marker)
+
+
+def compact_folder(spark: SparkSession, log_folder: str, config_path: str,
+                   topic_name: str) -> str:
+    """Compact a topic kept as a versioned folder in place: read its current version,
+    publish the compacted records as the next version, return that version's path."""
+    from keyflow.sources.schemas import LOG_RECORDS, TOPIC_CONFIG
+    from keyflow.sources.tables import check_schema, read_table
+    records = folders.read_current(spark, log_folder)
+    check_schema(records.schema, LOG_RECORDS, log_folder)
+    cfg = read_table(spark, config_path, TOPIC_CONFIG).where(F.col("topic") == topic_name)
+    compacted_rows = t.compact(records.where(F.col("topic") == topic_name),
+                               cfg.select(F.max("delete_retention_ms")).scalar(),
+                               records.where(F.col("topic") == topic_name)
+                               .agg(F.max("ts")).scalar())
+    return folders.publish(compacted_rows.select(F.lit(topic_name).alias("topic"), "partition",
+                                                 "offset", "key", "value", "ts"), log_folder)
