@@ -277,3 +277,33 @@ def keyed_partitioning(records: DataFrame, partitions: int) -> DataFrame:
                           F.col("offset").alias("src_offset"), "key", "value", "ts",
                           "out_partition", "out_offset")
 
+
+
+def partition_skew(records: DataFrame) -> DataFrame:
+    """Per topic: how unevenly its distinct records spread over partitions.
+
+    largest_partition holds the most records (ties to the smaller partition number);
+    largest_share is its share of the topic. hottest_key is the non-null key with the most
+    records in that partition (ties to the smaller key) and hottest_key_share its share of
+    the partition. All counts come from partial aggregations; only one row per partition
+    and per (partition, key) is shuffled.
+    """
+    d = dedupe(records)
+    per_part = d.groupBy(*PART).agg(F.count(F.lit(1)).alias("n"))
+    per_key = (d.where(F.col("key").isNotNull()).groupBy(*PART, "key")
+               .agg(F.count(F.lit(1)).alias("kn")))
+    topic = (per_part.groupBy("topic")
+             .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("partitions"),
+                  F.max(F.struct("n", (-F.col("partition")).alias("neg_p"))).alias("top")))
+    topic = topic.select("topic", "records", "partitions",
+                         (-F.col("top.neg_p")).alias("largest_partition"),
+                         F.col("top.n").alias("largest_n"))
+    hottest = (per_key.join(topic.select("topic", F.col("largest_partition").alias("partition")),
+                            PART)
+               .groupBy("topic")
+               .agg(F.max(F.struct("kn", (-F.col("key")).alias("neg_k"))).alias("hk")))
+    return (topic.join(hottest, "topic", "left")
+            .select("topic", "partitions", "records", "largest_partition",
+                    (F.col("largest_n") / F.col("records")).alias("largest_share"),
+                    (-F.col("hk.neg_k")).cast("int").alias("hottest_key"),
+                    (F.col("hk.kn") / F.col("largest_n")).alias("hottest_key_share")))

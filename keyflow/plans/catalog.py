@@ -63,6 +63,7 @@ BATCH_JOBS = {
 BATCH_JOBS.update({
     "cached_update_emission": tables.cached_update_emission,
     "processing_time_enrichment": joins.processing_time_enrichment,
+    "partition_skew": logs.partition_skew,
 })
 
 STREAM_JOBS = {

@@ -169,3 +169,8 @@ def retain_folder(spark: SparkSession, log_folder: str, config_path: str, now=No
     kept = lg.apply_retention(log, read_table(spark, config_path, TOPIC_CONFIG), at)
     return folders.publish(kept.select("topic", "partition", "offset", "key", "value", "ts"),
                            log_folder)
+
+
+def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, the largest partition's share and the key that dominates it."""
+    return lg.partition_skew(_log(spark, data_dir))
