@@ -3,6 +3,7 @@ drive streaming jobs through several micro-batches and restarts."""
 
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 
@@ -23,8 +24,18 @@ def split(src: str, folder: str, parts: int, order_by: list[str] | None = None)
     return names
 
 
+_last_stamp = [0.0]
+
+
 def deliver(folder: str, names: list[str], target: str) -> None:
-    """Make files visible to the stream reading ``target`` (copy, keep order by name)."""
+    """Make files visible to the stream reading ``target`` in the given order.
+
+    A file stream takes new files in modification-time order, so each delivered file gets
+    a modification time strictly after the previous one."""
     os.makedirs(target, exist_ok=True)
     for n in names:
-        shutil.copy(f"{folder}/_all/{n}", f"{target}/{n}")
+        dst = f"{target}/{n}"
+        shutil.copy(f"{folder}/_all/{n}", dst)
+        stamp = max(time.time(), _last_stamp[0] + 1.0)
+        _last_stamp[0] = stamp
+        os.utime(dst, (stamp, stamp))

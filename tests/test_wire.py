@@ -62,3 +62,58 @@ def test_encode_round_trip(spark, data_root):
                       decode_utf8("value_bytes").alias("value"))
     assert sorted(back.collect()) == sorted(
         recs.select("partition", "offset", "key", "value").distinct().collect())
+
+
+def _python_change_feed(raw_path, marker):
+    """Decode, keep each key's records in (offset, partition) order, filter by the marker
+    and cut after the first underscore, re-encode."""
+    good, _ = _python_decode(raw_path)
+    by_key = {}
+    for (topic, part, off), (key, val) in good.items():
+        if key is not None:
+            by_key.setdefault(key, []).append((off, part, val))
+    out = {}
+    for key, recs in by_key.items():
+        prev_ok = False
+        for off, part, val in sorted(recs):
+            ok = val is not None and marker in val
+            if ok or prev_ok:
+                new = val[val.find("_") + 1:] if ok else None
+                out[(part, off)] = (key.to_bytes(4, "big", signed=True).hex().upper(),
+                                    None if new is None else new.encode().hex().upper())
+            prev_ok = ok
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wire_change_feed_matches_python(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    want = _python_change_feed(os.path.join(d, "wire_records.parquet"), "evt=active")
+    got = {(r.partition, r.offset): (r.k, r.v) for r in
+           w.change_feed(table(spark, d, "wire_records"), "evt=active")
+           .select("partition", "offset", F.hex("key_bytes").alias("k"),
+                   F.hex("value_bytes").alias("v")).collect()}
+    assert got == want
+
+
+def test_wire_change_feed_stream_in_arrival_order(spark, data_root, scratch, tmp_path):
+    """Replayed in offset order (as a log source delivers), the stream emits the same
+    changes as the batch job."""
+    from keyflow.streaming import table_state
+    from keyflow.streaming.sinks import read_batches
+    from tests.stream_input import deliver, split
+    d = os.path.join(data_root, "odd")
+    names = split(os.path.join(d, "wire_records.parquet"), str(tmp_path), 3,
+                  order_by=["offset", "partition"])
+    src = str(tmp_path / "stream")
+    done = 0
+    for upto in (1, 3):
+        deliver(str(tmp_path), names[done:upto], src)
+        done = upto
+        table_state.wire_feed(spark, src, "evt=active", f"{scratch}/out", f"{scratch}/bad",
+                              f"{scratch}/ck", max_files_per_trigger=1)
+    got = read_batches(spark, f"{scratch}/out", "partition int, offset long, key_bytes binary, "
+                       "value_bytes binary, batch_id long").drop("batch_id")
+    want = w.change_feed(table(spark, d, "wire_records"), "evt=active") \
+        .select("partition", "offset", "key_bytes", "value_bytes")
+    assert sorted(got.collect()) == sorted(want.collect())
