@@ -3,9 +3,8 @@
 A registered process (member) beats about every few seconds. A member lives from its
 first beat until one timeout after its last: a beat more than the timeout after the
 previous one starts a new session, a beat exactly the timeout after it continues the
-session. Sessions are built with Spark's ``session_window`` (gap = timeout + 1 µs, so a
-gap equal to the timeout merges), which runs the same way on batch and streaming input.
-A member's beats are bounded by its lifetime, so sessions group per member.
+session. Batch sessions come from ordered scans, so a member with a huge number of beats
+is split over many tasks; the streaming form uses ``session_window``.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import DAY_MS, MINUTE_MS, floor_ms, from_millis, millis
@@ -27,22 +26,39 @@ def _plus_ms(ts: str | Column, ms: int) -> Column:
     return F.timestamp_add("MILLISECOND", F.lit(ms), F.col(ts) if isinstance(ts, str) else ts)
 
 
-def distinct_beats(heartbeats: DataFrame) -> DataFrame:
-    """One row per distinct (group_id, member_id, ts); app_name is ignored."""
-    return (heartbeats.select(*MEMBER, "ts").repartition(*MEMBER)
-            .dropDuplicates([*MEMBER, "ts"]))
-
-
 def sessions(heartbeats: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS) -> DataFrame:
     """Live sessions: group_id, member_id, session_start, session_end, beats (batch;
-    the streaming form is ``keyflow.streaming.membership.sessions_stream``)."""
-    gap = f"{timeout_ms * 1000 + 1} microseconds"
-    beats = distinct_beats(heartbeats)
-    agg = (beats.groupBy(*MEMBER, F.session_window("ts", gap).alias("w"))
-           .agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_beat"),
-                F.count(F.lit(1)).alias("beats")))
-    return agg.select(*MEMBER, "session_start",
-                      _plus_ms("last_beat", timeout_ms).alias("session_end"), "beats")
+    the streaming form is ``keyflow.streaming.membership.sessions_stream``).
+
+    An ordered scan (so that no member's beats need to sit in one task) gives each
+    distinct beat its previous beat, its index and whether it is the member's last;
+    beats more than the timeout after the previous one start a session. Then, over those
+    few edge rows only, the next edge after a start gives the session's last beat and the
+    difference of indexes its number of beats.
+    """
+    beats = heartbeats.select(*MEMBER, "ts")
+    scanned = ordered_scan(beats, by=MEMBER, order=["ts"], lag=("prev", ["ts"]),
+                           lead=("next", ["ts"]), prefix_count="idx", dedupe=["ts"])
+    gap_us = F.unix_micros("ts") - F.unix_micros("prev.ts")
+    is_start = F.col("prev").isNull() | (gap_us > F.lit(timeout_ms * 1000))
+    edges = scanned.where(is_start | F.col("next").isNull()).select(
+        *MEMBER, "ts", "idx", F.col("prev.ts").alias("prev_ts"), is_start.alias("is_start"))
+    # the edge after a start is the next start (the session ends at its previous beat) or
+    # the member's last beat (the session ends there); a start with no later edge is the
+    # member's last beat itself. Edges are one per session plus one per member, so a
+    # plain window per member suffices here.
+    w = Window.partitionBy(*MEMBER).orderBy("ts")
+    paired = edges.withColumn("nxt", F.lead(F.struct("ts", "idx", "prev_ts", "is_start"))
+                              .over(w))
+    nxt_start = F.col("nxt.is_start")
+    last_beat = (F.when(F.col("nxt").isNull(), F.col("ts"))
+                 .when(nxt_start, F.col("nxt.prev_ts")).otherwise(F.col("nxt.ts")))
+    end_idx = (F.when(F.col("nxt").isNull(), F.col("idx") + 1)
+               .when(nxt_start, F.col("nxt.idx")).otherwise(F.col("nxt.idx") + 1))
+    return (paired.where("is_start")
+            .select(*MEMBER, F.col("ts").alias("session_start"),
+                    _plus_ms(last_beat, timeout_ms).alias("session_end"),
+                    (end_idx - F.col("idx")).alias("beats")))
 
 
 def live_at(sessions_df: DataFrame, at: Column) -> DataFrame:
