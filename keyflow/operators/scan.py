@@ -2,8 +2,7 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sorts every key inside one task, so a key
 holding a third of the log would be sorted on one executor. ``ordered_scan`` cuts each
-sequence into contiguous chunks (a caller-supplied column that never decreases along the
-order, such as ``offset div 65536`` or ``ts`` in minutes) and works in two levels:
+sequence into contiguous chunks of its order and works in two levels:
 
 1. within each (key, chunk): window functions over the rows of that chunk only;
 2. per (key, chunk) a one-row summary (last row, first row, max, count, last non-null);
@@ -12,6 +11,11 @@ order, such as ``offset div 65536`` or ``ts`` in minutes) and works in two level
 The summaries are tiny compared with the rows (one per non-empty chunk), and the rows are
 shuffled once, by (key, chunk), so a hot key spreads over as many tasks as it has chunks.
 Copies of a row (identical rows that repeat) can be dropped inside the same shuffle.
+
+By default chunk sizes come from the data (``auto_chunks``): a pre-pass counts each
+sequence, and only the largest ones are cut, into ranges of about ``target_rows`` rows. A
+caller may instead pass any chunk column that never decreases along the order (for
+example ``offset_chunks``).
 """
 
 from __future__ import annotations
