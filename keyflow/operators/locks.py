@@ -80,7 +80,7 @@ def ownership(claims: DataFrame, requests: DataFrame, bucket_ms: int = 600_000)
     r = (distinct_requests(requests)
          .select("resource", "seq", "request_id", millis("requested").alias("s"),
                  _end_ms().alias("e"))
-         .where(F.col("e") > F.col("s")))
+         .where((F.col("e") > F.col("s")) & (F.col("s") <= last_claim)))
     r = r.withColumn("bucket", F.explode(F.sequence(
         F.floor(F.col("s") / bucket_ms),
         F.floor((F.least(F.col("e") - 1, last_claim)) / bucket_ms))))
