@@ -78,7 +78,8 @@ def mirror_topic(spark: SparkSession, data_dir: str, topic_name: str = "acct-sta
     return spark.read.parquet(f"{run}/target")
 
 
-def read_log_earliest(spark: SparkSession, data_dir: str, topic_name: str = "acct-state") -> DataFrame:
+def read_log_earliest(spark: SparkSession, data_dir: str,
+                      topic_name: str = "acct-state") -> DataFrame:
     """One topic read as a stream from its earliest record with the declared schema."""
     run = ks.new_run_dir(spark, "read_log_earliest")
     log_jobs.read_earliest(spark, _src(data_dir), topic_name, f"{run}/out", f"{run}/checkpoint")
@@ -180,16 +181,19 @@ def _membership(spark, data_dir, kind, timeout_ms):
     return spark.read.parquet(f"{run}/out")
 
 
-def member_sessions_stream(spark: SparkSession, data_dir: str, timeout_ms: int = 15_000) -> DataFrame:
+def member_sessions_stream(spark: SparkSession, data_dir: str,
+                           timeout_ms: int = 15_000) -> DataFrame:
     """Sessions emitted by a stream as they close."""
     return _membership(spark, data_dir, "sessions", timeout_ms)
 
 
-def member_changes_stream(spark: SparkSession, data_dir: str, timeout_ms: int = 15_000) -> DataFrame:
+def member_changes_stream(spark: SparkSession, data_dir: str,
+                          timeout_ms: int = 15_000) -> DataFrame:
     """Joined/left notifications from a stream with a timer per member."""
     return _membership(spark, data_dir, "changes", timeout_ms)
 
 
-def membership_watch_stream(spark: SparkSession, data_dir: str, timeout_ms: int = 15_000) -> DataFrame:
+def membership_watch_stream(spark: SparkSession, data_dir: str,
+                            timeout_ms: int = 15_000) -> DataFrame:
     """Membership changes with live member lists, from a stream with state per group."""
     return _membership(spark, data_dir, "watch", timeout_ms)

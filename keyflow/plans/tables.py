@@ -12,7 +12,8 @@ from keyflow.plans.common import instant_or, table, topic
 from keyflow.sources import folders
 
 
-def latest_value_table(spark: SparkSession, data_dir: str, topic_name: str = "acct-state") -> DataFrame:
+def latest_value_table(spark: SparkSession, data_dir: str,
+                       topic_name: str = "acct-state") -> DataFrame:
     """The last value of every key of a changelog topic; deleted keys are absent."""
     return t.latest_records(topic(spark, data_dir, topic_name))
 
