@@ -124,7 +124,7 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, bytes and deletes per topic per minute, maintained by a stream."""
     run = ks.new_run_dir(spark, "topic_throughput")
     log_jobs.throughput(spark, _src(data_dir), f"{run}/counts", f"{run}/checkpoint")
-    return folders.read_current(spark, f"{run}/counts")
+    return log_jobs.read_throughput(spark, f"{run}/counts")
 
 
 CLICKS, PAYMENTS, TIERS = "checkout-clicks", "payments", "customer-tier"

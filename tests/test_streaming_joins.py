@@ -158,11 +158,15 @@ def test_decode_stream_equals_batch(spark, odd, scratch):
     assert bad.count() == w.quarantined(raw).count()
 
 
-def test_throughput_counts_every_record_once(spark, odd, scratch):
-    from keyflow.sources import folders
-    log_jobs.throughput(spark, os.path.join(odd, "log_records.parquet"), f"{scratch}/counts",
-                        f"{scratch}/ck")
-    got = folders.read_current(spark, f"{scratch}/counts")
+def test_throughput_counts_every_record_once(spark, odd, scratch, tmp_path):
+    # delivered in three steps, shuffled file order: late records update earlier minutes
+    folder = str(tmp_path)
+    names = split(os.path.join(odd, "log_records.parquet"), folder, 3)
+    src = f"{scratch}/stream"
+    for upto in (1, 2, 3):
+        deliver(folder, names[upto - 1:upto], src)
+        log_jobs.throughput(spark, src, f"{scratch}/counts", f"{scratch}/ck")
+    got = log_jobs.read_throughput(spark, f"{scratch}/counts")
     d = table(spark, odd, "log_records").dropDuplicates(["topic", "partition", "offset"])
     want = (d.groupBy("topic", F.window("ts", "1 minute").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("records"),
