@@ -43,9 +43,9 @@ def read_topic(spark: SparkSession, servers: str, topics: str) -> DataFrame:
 def to_wire(records: DataFrame, topic: str | None = None) -> DataFrame:
     """Typed records (key int, value string) as the Kafka sink's key/value columns;
     a null value is written as a tombstone."""
-    out = records.select(encode_int_key("key").alias("key"), encode_utf8("value").alias("value"),
-                         *([F.lit(topic).alias("topic")] if topic else []))
-    return out
+    return records.select(encode_int_key("key").alias("key"),
+                          encode_utf8("value").alias("value"),
+                          *([F.lit(topic).alias("topic")] if topic else []))
 
 
 def write_topic_stream(records: DataFrame, servers: str, topic: str, checkpoint: str):

@@ -117,3 +117,12 @@ def test_wire_change_feed_stream_in_arrival_order(spark, data_root, scratch, tmp
     want = w.change_feed(table(spark, d, "wire_records"), "evt=active") \
         .select("partition", "offset", "key_bytes", "value_bytes")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_kafka_sink_columns(spark):
+    from keyflow.sources.kafka import to_wire
+    df = spark.createDataFrame([(1, "a"), (-1, None), (None, "x")], "key int, value string")
+    got = to_wire(df, "t").select(F.hex("key").alias("k"), F.hex("value").alias("v"),
+                                  "topic").collect()
+    assert [(r.k, r.v, r.topic) for r in got] == [("00000001", "61", "t"),
+                                                  ("FFFFFFFF", None, "t"), (None, "78", "t")]
