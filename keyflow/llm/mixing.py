@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.session import materialize
+from keyflow.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -72,10 +72,10 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, sh
     """``doc_id``, ``size``, ``source_size``, ``target`` (of the source) and ``taken`` (words the
     mix takes of the document, repeats counted) of every document. Texts without words, and
     null texts, have size 0 and give nothing."""
-    sized = materialize(docs.select("doc_id", "source", words("text").alias("size")))
+    sized = stored(docs.select("doc_id", "source", words("text").alias("size")))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats)
     total = F.sum("target").over(Window.partitionBy(F.lit(0)))
-    sources = materialize(apportion(sources, [], "source", "target", F.round(total / block_words))
+    sources = stored(apportion(sources, [], "source", "target", F.round(total / block_words))
                           .withColumn("shards", F.ceil((F.col("source_size") + 1) / shard_words)))
     dealt = (sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
              .select("d.*", "s.source_size", "s.target", "s.quota", "s.shards")

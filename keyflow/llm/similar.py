@@ -8,7 +8,8 @@ bounds keep the product small and lose no link:
   ``n - ceil(t * n) + 1`` of each, in any order that is the same for all. Only those columns
   are multiplied; rare shingles come first, so common passages hardly meet.
 * At their first common shingle, the shingles that are left in the smaller rest bound the
-  overlap; pairs below what their sizes need are discarded.
+  overlap; later, so do the common ones among the first with those behind them. Pairs below
+  what their sizes need are discarded.
 
 The overlap of the other pairs is counted on the full sets. A shingle that many documents
 share does not produce all pairs: its documents are first compared with the one that holds
@@ -22,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.llm.storage import stored
 from keyflow.llm.texts import Piece, is_in, mix, pieces
-from keyflow.session import materialize
 
 WORDS = 5
 PERCENT = 75
@@ -152,6 +153,18 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return ((100 + percent) * most.cast("long") >= percent * (size_a + size_b).cast("long"))
 
 
+def _may_reach(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``) whose multiplied columns leave a link possible: all
+    other common shingles lie behind the multiplied ones of at least one of the two."""
+    held = shared.groupBy("own.key", "own.size").agg(F.collect_list("shingle").alias("held"))
+    behind = F.floor((F.col("size") * percent + 99) / 100).cast("long") - 1
+    held = held.select("key", F.struct("held", F.col("size").cast("long").alias("size"), behind.alias("behind")).alias("own"))
+    first, second = (held.select(F.col("key").alias(n), F.col("own").alias(f"own_{n}")) for n in "ab")
+    most = F.size(F.array_intersect("own_a.held", "own_b.held")) + F.greatest("own_a.behind", "own_b.behind")
+    return (pairs.join(first, "a").join(second, "b")
+            .where((100 + percent) * most >= percent * (F.col("own_a.size") + F.col("own_b.size"))).select("a", "b"))
+
+
 def _count_overlaps(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) that link, by the overlap of their full sets."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
@@ -193,7 +206,7 @@ def components(links: DataFrame) -> DataFrame:
     Each round every key hands its larger, then its smaller neighbours to the smallest one it
     knows, until nothing changes; the number of links never grows.
     """
-    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -202,7 +215,7 @@ def components(links: DataFrame) -> DataFrame:
         small = large.where("a > b").distinct()
         least = small.groupBy("a").agg(F.min("b").alias("root"))
         links = small.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
-        links = materialize(links.where("a > b").distinct())
+        links = stored(links.where("a > b").distinct())
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return links.select(F.col("a").alias("key"), F.col("b").alias("root"))
@@ -214,7 +227,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     their common shingles are at least ``percent`` of all shingles of both; the component is the
     smallest ``doc_id`` that links reach. Documents without words link with nothing."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    measured = materialize(docs.select("doc_id", "text").mapInArrow(_measure(words), f"doc_id {kind}, key bigint, size bigint"))
+    measured = stored(docs.select("doc_id", "text").mapInArrow(_measure(words), f"doc_id {kind}, key bigint, size bigint"))
     common = (measured.where(F.col("doc_id").isNull()).groupBy("key").agg(F.sum("size").alias("texts"))
               .orderBy(F.desc("texts"), "key").limit(MOST_COMMON).toPandas().sort_values("key"))
     names = common["key"].to_numpy(np.int64).view(np.uint64)
@@ -226,21 +239,22 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     shared = (columns.withColumns({"copy": F.lag("key").over(order), "pivot": F.first(F.struct("key", "size", "place")).over(order),
                                    "low": F.min("key").over(whole), "high": F.max("key").over(whole)})
               .where((F.col("low") < F.col("high")) & (F.col("copy").isNull() | (F.col("copy") != F.col("key")))))
-    shared = materialize(shared.select("shingle", F.struct("key", "size", "place").alias("own"), "pivot"))
+    shared = stored(shared.select("shingle", F.struct("key", "size", "place").alias("own"), "pivot"))
 
     pairs = shared.where((F.col("own.key") != F.col("pivot.key")) & _may_link("own", "pivot", percent))
-    pairs = materialize(pairs.select(F.col("own.key").alias("a"), F.col("pivot.key").alias("b")).distinct())
-    links = materialize(_count_overlaps(docs, pairs, words, percent))
+    pairs = pairs.select(F.col("own.key").alias("a"), F.col("pivot.key").alias("b")).distinct()
+    pairs = stored(_may_reach(pairs, shared, percent))
+    links = stored(_count_overlaps(docs, pairs, words, percent))
     roots = components(links)
 
     known = (shared.select("shingle", "own", F.col("own.key").alias("key")).join(roots, "key", "left")
              .select("shingle", "own", F.coalesce("root", "key").alias("root")))
     open_ = known.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    known = materialize(known.join(open_.select("shingle"), "shingle"))
+    known = stored(known.join(open_.select("shingle"), "shingle"))
     a, b = (known.select("shingle", F.col("own").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
     rest = (a.join(b, "shingle").where((F.col("a.key") < F.col("b.key")) & (F.col("root_a") != F.col("root_b")) & _may_link("a", "b", percent))
             .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
-    rest = materialize(rest.join(pairs, ["a", "b"], "left_anti")
+    rest = stored(_may_reach(rest, shared, percent).join(pairs, ["a", "b"], "left_anti")
                        .join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         roots = components(links.unionByName(_count_overlaps(docs, rest, words, percent)))
