@@ -60,7 +60,8 @@ def holder_intervals(requests: DataFrame) -> DataFrame:
 
 
 def holder_at(requests: DataFrame, at: Column) -> DataFrame:
-    """The live request with the lowest seq per resource at instant ``at``."""
+    """The live request with the lowest seq per resource at instant ``at``; repeated copies of
+    a request do not change it."""
     live = requests.where((F.col("requested") <= at)
                           & (F.col("removed").isNull() | (F.col("removed") > at)))
     return (live.groupBy("resource")

@@ -71,9 +71,11 @@ def live_at(sessions_df: DataFrame, at: Column) -> DataFrame:
 
 def members_live(heartbeats: DataFrame, at: Column,
                  timeout_ms: int = DEFAULT_TIMEOUT_MS) -> DataFrame:
-    """Live members of every group at ``at``. Beats after ``at`` cannot change whether a
-    session covers ``at`` or where it started, so they are filtered at the scan."""
-    return live_at(sessions(heartbeats.where(F.col("ts") <= at), timeout_ms), at)
+    """Live members of every group at ``at``: those with a beat less than the timeout before
+    it. Only these beats are read."""
+    recent = heartbeats.where((F.col("ts") <= at) & (F.col("ts") > _plus_ms(at, -timeout_ms)))
+    return (recent.groupBy("group_id").agg(F.array_sort(F.collect_set("member_id")).alias("members"))
+            .select("group_id", F.size("members").cast("long").alias("live"), "members"))
 
 
 def changes(sessions_df: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import from_millis, millis, parse_instant
+from keyflow.session import new_run_dir
+from keyflow.sources import folders
 from keyflow.sources.tables import of_topic, read_named
 
 
@@ -17,6 +19,17 @@ def topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return of_topic(table(spark, data_dir, "log_records"), name)
 
 
+def publish_feed(rows: DataFrame, job: str, key: str, *order: str) -> DataFrame:
+    """Write ``rows`` as a keyed log below the checkpoint folder and return what it holds.
+
+    Files hold ranges of (``key``, ``order``), so each key's rows are contiguous and in their
+    order, and a hot key is written by several tasks.
+    """
+    folder = new_run_dir(rows.sparkSession, job)
+    path = folders.publish(rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order), folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def instant(value) -> Column:
     """A fixed instant parameter as a timestamp literal."""
     return from_millis(F.lit(parse_instant(value)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import joins as j
-from keyflow.plans.common import topic
+from keyflow.plans.common import publish_feed, topic
 from keyflow.session import materialize
 
 CLICKS, PAYMENTS, TIERS = "checkout-clicks", "payments", "customer-tier"
@@ -35,10 +35,11 @@ def enrich_latest_snapshot(spark: SparkSession, data_dir: str, stream_topic: str
 def join_enrich_feed(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,
                      b_topic: str = PAYMENTS, table_topic: str = TIERS,
                      window_ms: int = 1) -> DataFrame:
-    """Interval join of A and B, enriched from the table as of each pair's time."""
+    """Interval join of A and B, enriched from the table as of each pair's time and published."""
     pairs = materialize(j.interval_join(topic(spark, data_dir, a_topic),
                                         topic(spark, data_dir, b_topic), window_ms))
-    return j.enrich_pairs(pairs, topic(spark, data_dir, table_topic))
+    enriched = j.enrich_pairs(pairs, topic(spark, data_dir, table_topic))
+    return publish_feed(enriched, "join_enrich_feed", "key", "ts")
 
 
 def join_pair_counts(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,

@@ -27,7 +27,7 @@ def lock_holder(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
     """Holder of every lock at ``at`` (default: the first request at or after the middle
     of the request time range)."""
     req = _req(spark, data_dir)
-    return lk.holder_at(lk.distinct_requests(req), instant_or(req, "requested", at, snap=True))
+    return lk.holder_at(req, instant_or(req, "requested", at, snap=True))
 
 
 def lock_ownership_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def join_enrich_stream(spark: SparkSession, data_dir: str, a_topic: str = CLICKS
     from keyflow.streaming import joins as sj
     run = ks.new_run_dir(spark, "join_enrich_stream")
     sj.join_enrich_stream(spark, _src(data_dir), a_topic, b_topic, table_topic, window_ms,
-                          f"{run}/out", f"{run}/work", grace_ms)
+                          f"{run}/out", f"{run}/work", grace_ms, end_of_input=True)
     return spark.read.parquet(f"{run}/out").select(*PAIR_COLUMNS)
 
 
@@ -177,7 +177,7 @@ def _membership(spark, data_dir, kind, timeout_ms):
     from keyflow.streaming import membership as sm
     run = ks.new_run_dir(spark, f"membership_{kind}")
     sm.run_membership(spark, _src(data_dir, "heartbeats"), kind, f"{run}/out", f"{run}/work",
-                      timeout_ms)
+                      timeout_ms, end_of_input=True)
     return spark.read.parquet(f"{run}/out")
 
 

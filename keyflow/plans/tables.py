@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflow import session as ks
 from keyflow.functions.text import DEFAULT_MARKER
 from keyflow.operators import tables as t
-from keyflow.plans.common import instant_or, table, topic
+from keyflow.plans.common import instant_or, publish_feed, table, topic
 from keyflow.sources import folders
 
 
@@ -120,8 +120,9 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, topic_name: str = "acct-
 
 def table_change_feed(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
                       marker: str = DEFAULT_MARKER) -> DataFrame:
-    """Filter by a marker, cut after the first underscore, emit the table's changes."""
-    return t.table_change_feed(topic(spark, data_dir, topic_name), marker)
+    """Filter by a marker, cut after the first underscore, publish the table's changes."""
+    changes = t.table_change_feed(topic(spark, data_dir, topic_name), marker)
+    return publish_feed(changes, "table_change_feed", "key", "offset", "partition")
 
 
 def cached_update_emission(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
@@ -135,7 +136,8 @@ def cached_update_emission(spark: SparkSession, data_dir: str, topic_name: str =
 def compact_folder(spark: SparkSession, log_folder: str, config_path: str,
                    topic_name: str) -> str:
     """Compact a topic kept as a versioned folder in place: read its current version,
-    publish the compacted records as the next version, return that version's path."""
+    publish its compacted records, with the untouched ones of all other topics, as the next
+    version, return that version's path."""
     from keyflow.sources.schemas import LOG_RECORDS, TOPIC_CONFIG
     from keyflow.sources.tables import check_schema, read_table
     records = folders.read_current(spark, log_folder)
@@ -145,5 +147,7 @@ def compact_folder(spark: SparkSession, log_folder: str, config_path: str,
                                cfg.select(F.max("delete_retention_ms")).scalar(),
                                records.where(F.col("topic") == topic_name)
                                .agg(F.max("ts")).scalar())
-    return folders.publish(compacted_rows.select(F.lit(topic_name).alias("topic"), "partition",
-                                                 "offset", "key", "value", "ts"), log_folder)
+    compacted_rows = compacted_rows.select(F.lit(topic_name).alias("topic"), "partition",
+                                           "offset", "key", "value", "ts")
+    others = records.where(~F.col("topic").eqNullSafe(topic_name))
+    return folders.publish(compacted_rows.unionByName(others), log_folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow import session as ks
 from keyflow.operators import wire as w
-from keyflow.plans.common import table, topic
+from keyflow.plans.common import publish_feed, table, topic
 from keyflow.sources import folders
 
 
@@ -26,6 +26,9 @@ def decode_wire_records(spark: SparkSession, data_dir: str,
 
 
 def wire_change_feed(spark: SparkSession, data_dir: str, marker: str = "evt=active") -> DataFrame:
-    """Table change feed over raw records, re-encoded for the output topic (batch form)."""
-    return w.change_feed(table(spark, data_dir, "wire_records"), marker).select(
-        "partition", "offset", "key_bytes", "value_bytes")
+    """Table change feed over raw records, re-encoded and published; records with malformed
+    keys go to a quarantine table."""
+    raw = table(spark, data_dir, "wire_records")
+    folders.publish(w.quarantined(raw), f"{ks.new_run_dir(spark, 'wire_change_feed')}/quarantine")
+    changes = w.change_feed(raw, marker).select("partition", "offset", "key_bytes", "value_bytes")
+    return publish_feed(changes, "wire_change_feed", "key_bytes", "offset", "partition")

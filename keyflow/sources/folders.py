@@ -21,20 +21,24 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def versions(spark: SparkSession, folder: str) -> list[int]:
-    """Complete versions in ``folder``, ascending."""
+def _started(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """Every version begun in ``folder``, and whether it is complete."""
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
                 status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[1:]))
-    return sorted(out)
+            out[int(name[1:])] = bool(fs.exists(marker))
+    return out
+
+
+def versions(spark: SparkSession, folder: str) -> list[int]:
+    """Complete versions in ``folder``, ascending."""
+    return sorted(v for v, complete in _started(spark, folder).items() if complete)
 
 
 def version_path(folder: str, version: int) -> str:
@@ -42,10 +46,10 @@ def version_path(folder: str, version: int) -> str:
 
 
 def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of ``folder``; returns its path."""
+    """Write ``df`` as the next version of ``folder``; returns its path. The numbers of
+    versions that a crash left incomplete are not used again."""
     spark = df.sparkSession
-    existing = versions(spark, folder)
-    path = version_path(folder, (existing[-1] + 1) if existing else 1)
+    path = version_path(folder, max(_started(spark, folder), default=0) + 1)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -87,7 +87,6 @@ def interval_join_stream(spark: SparkSession, source: str, a_topic: str, b_topic
 _UNION = ("key int, side int, ts timestamp, t_offset long, t_partition int, value string, "
           "a_partition int, a_offset long, b_partition int, b_offset long")
 _STATE = "versions string, pending string"
-END_OF_INPUT_KEY = -(2 ** 31)
 
 
 def _pick(versions: list, ts_ms: int):
@@ -102,7 +101,7 @@ def _pick(versions: list, ts_ms: int):
 def _enrich_key(null_text: str):
     def run(key: tuple, batches: Iterator[pd.DataFrame],
             state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] == END_OF_INPUT_KEY:
+        if pd.isna(key[0]):  # the end marker; pairs and table versions always have a key
             return
         versions, pending = ([], []) if not state.exists else \
             (json.loads(state.get[0]), json.loads(state.get[1]))
@@ -163,24 +162,28 @@ def enrich_stream(pairs: DataFrame, table: DataFrame, grace_ms: int,
 
 def end_of_input_marker(spark: SparkSession, folder: str) -> None:
     """Append a far-future marker row to ``folder`` so every pending pair is released
-    when a finite replay ends (the marker's key is ignored by the enrichment)."""
+    when a finite replay ends (the marker has no key).
+
+    The marker moves the saved watermark past all times, so input that arrives after it
+    counts as late: write it only when no more input will come."""
     row = spark.createDataFrame(
-        [(END_OF_INPUT_KEY, 2, pd.Timestamp("2200-01-01").to_pydatetime(), None, None, None,
+        [(None, 2, pd.Timestamp("2200-01-01").to_pydatetime(), None, None, None,
           None, None, None, None)], _UNION)
     row.coalesce(1).write.mode("append").parquet(folder)
 
 
 def join_enrich_stream(spark: SparkSession, source: str, a_topic: str, b_topic: str,
                        table_topic: str, window_ms: int, out_folder: str, work: str,
-                       grace_ms: int | None = None, end_of_input: bool = True,
+                       grace_ms: int | None = None, end_of_input: bool = False,
                        max_files_per_trigger: int | None = None,
                        trigger: str | None = None):
     """Windowed join plus as-of enrichment as two linked continuous queries.
 
     The join writes pairs to ``work``/pairs; the enrichment reads them and the table topic
     as streams and writes enriched rows to ``out_folder``. Its watermark delay covers the
-    join's grace plus the window. With ``end_of_input`` a marker releases all pending
-    pairs after the replayed input is consumed. With ``trigger`` both queries run
+    join's grace plus the window. Pairs that wait for the watermark stay in the checkpoint and
+    come out in a later run; in the last one, ``end_of_input`` writes a marker that releases
+    all of them, after which no more input may follow. With ``trigger`` both queries run
     continuously and are returned (no end marker is written).
     """
     grace = DEFAULT_GRACE_MS - window_ms if grace_ms is None else grace_ms

@@ -9,8 +9,8 @@ with an event-time timer. Beats wait in state until the watermark passes them, s
 tracker sees each key's beats in time order even when they arrive out of order; a
 session closes when the watermark passes its last beat plus the timeout.
 
-A finite replay ends with a far-future marker beat (group ``END_GROUP``) that moves the
-watermark past every open session so all of them close.
+The last run over finished input can end with a far-future marker beat (without a group)
+that moves the watermark past every open session so all of them close.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from keyflow.sources.schemas import HEARTBEATS
 from keyflow.sources.tables import read_stream
 from keyflow.streaming.runner import run_available
 
-END_GROUP = -1
 END_TIME = dt.datetime(2200, 1, 1)
 DEFAULT_DELAY_MS = 10 * 60 * 1000
 _MS = pd.Timedelta(milliseconds=1)
@@ -53,7 +52,7 @@ def heartbeat_stream(spark: SparkSession, source: str, markers: str | None = Non
 
 def write_end_marker(spark: SparkSession, folder: str) -> None:
     """Append the far-future marker beat that closes every open session."""
-    spark.createDataFrame([(END_GROUP, "", None, END_TIME)], HEARTBEATS) \
+    spark.createDataFrame([(None, None, None, END_TIME)], HEARTBEATS) \
         .coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -71,7 +70,7 @@ def sessions_stream(beats: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS,
     agg = (b.groupBy(*MEMBER, F.session_window("ts", gap).alias("w"))
            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_beat"),
                 F.count(F.lit(1)).alias("beats")))
-    return (agg.where(F.col("group_id") != END_GROUP)
+    return (agg.where(F.col("group_id").isNotNull())
             .select(*MEMBER, "session_start",
                     F.timestamp_add("MILLISECOND", F.lit(timeout_ms), "last_beat")
                     .alias("session_end"), "beats"))
@@ -133,7 +132,7 @@ _STATE = "pending string, open string"
 def _changes_fn(timeout_ms: int):
     def run(key: tuple, batches: Iterator[pd.DataFrame],
             state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] == END_GROUP:
+        if pd.isna(key[0]):
             return
         pending, open_ = _load(state)
         pending = sorted(set(pending) | set(_incoming(batches, state)))
@@ -158,7 +157,7 @@ def changes_stream(beats: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS,
 def _watch_fn(timeout_ms: int):
     def run(key: tuple, batches: Iterator[pd.DataFrame],
             state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] == END_GROUP:
+        if pd.isna(key[0]):
             return
         pending, open_ = _load(state)
         before = {m: list(v) for m, v in open_.items()}
@@ -198,10 +197,11 @@ def watch_stream(beats: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS,
 
 def run_membership(spark: SparkSession, source: str, kind: str, out_folder: str, work: str,
                    timeout_ms: int = DEFAULT_TIMEOUT_MS, delay_ms: int = DEFAULT_DELAY_MS,
-                   end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                   end_of_input: bool = False, max_files_per_trigger: int | None = None,
                    trigger: str | None = None):
     """Run a membership stream (``sessions``, ``changes`` or ``watch``) into
-    ``out_folder``; with ``end_of_input`` a marker closes all sessions at the end. With
+    ``out_folder``. Open sessions stay in the checkpoint for the next run; in the last one,
+    ``end_of_input`` closes them all, after which no more input may follow. With
     ``trigger`` the query runs continuously and is returned."""
     build = {"sessions": sessions_stream, "changes": changes_stream, "watch": watch_stream}[kind]
     # the marker folder is always a source, so runs with and without an end marker share

@@ -44,7 +44,9 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int,
     fs, src = _fs(spark, attempt)
     _, dst = _fs(spark, batch_path(folder, batch_id))
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move batch {batch_id} from {attempt} into {folder}")
+    return True
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:

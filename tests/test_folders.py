@@ -21,6 +21,11 @@ def test_publish_adds_versions(spark, scratch):
     folders.publish(spark.range(5), f)
     assert folders.versions(spark, f) == [1, 2]
     assert folders.read_current(spark, f).count() == 5
+    os.makedirs(f"{f}/v000003")  # what a crash while publishing leaves
+    assert folders.read_current(spark, f).count() == 5
+    folders.publish(spark.range(7), f)
+    assert folders.versions(spark, f) == [1, 2, 4]
+    assert folders.read_current(spark, f).count() == 7
 
 
 def test_compaction_and_retention_in_place(spark, data_root, scratch):
@@ -35,7 +40,9 @@ def test_compaction_and_retention_in_place(spark, data_root, scratch):
     want = t.compact(recs, cfg.select(F.max("delete_retention_ms")).scalar(),
                      recs.agg(F.max("ts")).scalar())
     cols = ["partition", "offset", "key", "value", "ts"]
-    assert spark_rows(got.select(*cols))[1] == spark_rows(want.select(*cols))[1]
+    assert spark_rows(of_topic(got, "acct-state").select(*cols))[1] == spark_rows(want.select(*cols))[1]
+    others = "topic != 'acct-state'"
+    assert spark_rows(got.where(others))[1] == spark_rows(log.where(others).select(*got.columns))[1]
     g = f"{scratch}/log2"
     folders.publish(log, g)
     retain_folder(spark, g, os.path.join(d, "topic_config.parquet"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import logs as lg
 from keyflow.operators import tables as t
 from keyflow.sources import folders
+from keyflow.sources.schemas import GROUP_OFFSETS
 from keyflow.sources.tables import of_topic
 from keyflow.streaming import log_jobs, table_state
 from keyflow.streaming.sinks import read_batches
@@ -154,3 +155,18 @@ def test_continuous_trigger_runs_until_stopped(spark, data_root, log_parts, scra
     got = spark.read.parquet(f"{scratch}/target")
     want = of_topic(_batch_log(spark, data_root), "payments").dropDuplicates(["partition", "offset"])
     assert got.count() == want.count()
+
+
+def test_resume_reads_what_arrives_while_stopped(spark, scratch):
+    def arrive(name, offsets):
+        rows = spark.createDataFrame([("t", 0, o, 1, f"v{o}") for o in offsets],
+                                     "topic string, partition int, offset long, key int, value string")
+        rows.selectExpr("*", "timestamp'2026-03-02 00:00:01' AS ts").coalesce(1).write.mode("append").parquet(name)
+
+    spark.createDataFrame([], GROUP_OFFSETS).write.parquet(f"{scratch}/commits")
+    for offsets in ([0, 1], [4, 5], [2, 3]):  # the group has no commit: it starts at offset 2
+        arrive(f"{scratch}/log", offsets)
+        log_jobs.resume(spark, f"{scratch}/log", f"{scratch}/commits", "g", "t", f"{scratch}/records",
+                        f"{scratch}/own", f"{scratch}/ck")
+    got = read_batches(spark, f"{scratch}/records", "offset long, batch_id long")
+    assert sorted(r.offset for r in got.collect()) == [2, 3, 4, 5]

@@ -85,9 +85,12 @@ def test_interval_join_stream_drops_only_late_rows(spark, scratch, tmp_path):
 def test_join_enrich_stream_equals_batch(spark, odd, log_parts, scratch):
     folder, names = log_parts
     src = f"{scratch}/stream"
-    deliver(folder, names, src)
-    sj.join_enrich_stream(spark, src, "checkout-clicks", "payments", "customer-tier", 1,
-                          f"{scratch}/out", f"{scratch}/work", max_files_per_trigger=2)
+    # a restart with new input between two deliveries loses nothing
+    for part, last in ((names[:2], False), (names[2:], True)):
+        deliver(folder, part, src)
+        sj.join_enrich_stream(spark, src, "checkout-clicks", "payments", "customer-tier", 1,
+                              f"{scratch}/out", f"{scratch}/work", end_of_input=last,
+                              max_files_per_trigger=2)
     got = spark.read.parquet(f"{scratch}/out").select(*PAIRS)
     log = table(spark, odd, "log_records")
     want = j.join_enrich(of_topic(log, "checkout-clicks"), of_topic(log, "payments"),
@@ -107,10 +110,9 @@ def test_membership_streams_equal_batch(spark, odd, beat_parts, scratch, kind):
     # restarts between deliveries; the end marker is written after the last one only
     src = f"{scratch}/stream"
     _steps(folder, names[:3], lambda s: sm.run_membership(
-        spark, s, kind, f"{scratch}/out", f"{scratch}/work", end_of_input=False,
-        max_files_per_trigger=1), (1, 3), src)
+        spark, s, kind, f"{scratch}/out", f"{scratch}/work", max_files_per_trigger=1), (1, 3), src)
     deliver(folder, names[3:], src)
-    sm.run_membership(spark, src, kind, f"{scratch}/out", f"{scratch}/work",
+    sm.run_membership(spark, src, kind, f"{scratch}/out", f"{scratch}/work", end_of_input=True,
                       max_files_per_trigger=1)
     got = spark.read.parquet(f"{scratch}/out")
     s = m.sessions(table(spark, odd, "heartbeats"))
@@ -173,3 +175,17 @@ def test_throughput_counts_every_record_once(spark, odd, scratch, tmp_path):
                  F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"),
                  F.count(F.when(F.col("value").isNull(), 1)).alias("deletes")))
     assert spark_rows(got)[1] == spark_rows(want.select(*got.columns))[1]
+
+
+def test_extreme_keys_and_groups_are_kept(spark, scratch):
+    log = [("a", 0, 1, -2**31, "x"), ("b", 0, 1, -2**31, "y"), ("t", 0, 1, -2**31, "z")]
+    at = "timestamp'2026-03-02 00:00:01'"
+    rows = spark.createDataFrame(log, "topic string, partition int, offset long, key int, value string")
+    rows.selectExpr("*", f"{at} AS ts").coalesce(1).write.parquet(f"{scratch}/log")
+    sj.join_enrich_stream(spark, f"{scratch}/log", "a", "b", "t", 1, f"{scratch}/out", f"{scratch}/work",
+                          end_of_input=True)
+    assert [r.value for r in spark.read.parquet(f"{scratch}/out").collect()] == ["xyz"]
+    beats = spark.range(1).selectExpr("-1L AS group_id", "'m' AS member_id", "'app' AS app_name", f"{at} AS ts")
+    beats.write.parquet(f"{scratch}/beats")
+    sm.run_membership(spark, f"{scratch}/beats", "changes", f"{scratch}/changes", f"{scratch}/work2", end_of_input=True)
+    assert {(r.group_id, r.change) for r in spark.read.parquet(f"{scratch}/changes").collect()} == {(-1, "joined"), (-1, "left")}
