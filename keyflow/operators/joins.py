@@ -59,12 +59,13 @@ def interval_pairs(a: DataFrame, b: DataFrame, window_ms: int,
 
 
 def interval_join(a: DataFrame, b: DataFrame, window_ms: int,
-                  bucket_ms: int | None = None) -> DataFrame:
-    """Inner interval join; ts is the later of the two times, value a.value + b.value."""
+                  bucket_ms: int | None = None, joiner=F.concat) -> DataFrame:
+    """Inner interval join; ts is the later of the two times, and ``joiner`` makes the value
+    of a pair from the two values (by default a.value + b.value)."""
     pairs = interval_pairs(stream_records(a), stream_records(b), window_ms, bucket_ms)
     return pairs.select("key", *PAIR_KEY,
                         F.timestamp_millis(F.greatest("a_ms", "b_ms")).alias("ts"),
-                        F.concat("a_value", "b_value").alias("value"))
+                        joiner(F.col("a_value"), F.col("b_value")).alias("value"))
 
 
 def asof_lookup(stream: DataFrame, table: DataFrame) -> DataFrame:
@@ -123,12 +124,15 @@ def join_enrich(a: DataFrame, b: DataFrame, table: DataFrame, window_ms: int,
     return enrich_pairs(interval_join(a, b, window_ms), table, null_text)
 
 
-def enrich_pairs(pairs: DataFrame, table: DataFrame, null_text: str = NULL_TEXT) -> DataFrame:
-    """Enrich interval-join rows from the table as of each pair's time."""
+def enrich_pairs(pairs: DataFrame, table: DataFrame, null_text: str = NULL_TEXT,
+                 joiner=None) -> DataFrame:
+    """Enrich interval-join rows from the table as of each pair's time. ``joiner`` makes the
+    value from those of the pair and the table (null for a miss); by default they are
+    concatenated, with ``null_text`` for nulls."""
     looked = asof_lookup(pairs, table.dropDuplicates(["partition", "offset"]))
-    return looked.select("key", *PAIR_KEY, "ts",
-                         concat_null_text("value", "table_value", null_text=null_text)
-                         .alias("value"))
+    joined = joiner(F.col("value"), F.col("table_value")) if joiner else \
+        concat_null_text("value", "table_value", null_text=null_text)
+    return looked.select("key", *PAIR_KEY, "ts", joined.alias("value"))
 
 
 def processing_time_lookup(stream: DataFrame, table: DataFrame) -> DataFrame:

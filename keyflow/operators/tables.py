@@ -54,14 +54,18 @@ def _key_scan(records: DataFrame, **kw) -> DataFrame:
                         dedupe=["partition", "offset"], **kw)
 
 
-def filter_changes(records: DataFrame, marker: str, mapper=None) -> DataFrame:
-    """Filter a changelog by a literal marker; updates leaving the filter become deletes.
+def filter_changes(records: DataFrame, condition: str | Column, mapper=None) -> DataFrame:
+    """Filter a changelog; updates leaving the filter become deletes.
+
+    ``condition`` is a text that passing values contain, or any condition on ``key`` and
+    ``value`` (deletes and rows for which it is null do not pass).
 
     One row per record that matches, or that fails while the key's previous record
     matched (then with a null value). ``mapper`` rewrites the values that pass.
     Columns: key, partition, offset, ts, value.
     """
-    ok = contains_literal("value", marker)
+    ok = contains_literal("value", condition) if isinstance(condition, str) else \
+        F.col("value").isNotNull() & F.coalesce(condition, F.lit(False))
     scanned = _key_scan(records.withColumn("ok", ok), lag=("prev", ["ok"]))
     prev_ok = F.coalesce(F.col("prev.ok"), F.lit(False))
     passed = mapper(F.col("value")) if mapper else F.col("value")
@@ -70,9 +74,9 @@ def filter_changes(records: DataFrame, marker: str, mapper=None) -> DataFrame:
                     F.when(F.col("ok"), passed).alias("value")))
 
 
-def table_change_feed(records: DataFrame, marker: str) -> DataFrame:
-    """Filter by ``marker`` and cut the passing values after their first underscore."""
-    return filter_changes(records, marker, mapper=after_first_underscore)
+def table_change_feed(records: DataFrame, condition: str | Column) -> DataFrame:
+    """Filter by ``condition`` and cut the passing values after their first underscore."""
+    return filter_changes(records, condition, mapper=after_first_underscore)
 
 
 def map_values(records: DataFrame, mapper=after_first_underscore) -> DataFrame:
@@ -112,6 +116,24 @@ def compact(records: DataFrame, delete_retention_ms: Column | int | None,
     return last.where(keep).select("partition", "offset", "key", "value", "ts")
 
 
+def dirty_ratio(records: DataFrame, config: DataFrame) -> DataFrame:
+    """Per compacted topic, the share of its records that compaction would remove: those
+    followed by another of their key, and last deletes older than the delete retention."""
+    compacted = (config.where(F.col("cleanup_policy") == "compact")
+                 .select("topic", "delete_retention_ms").dropDuplicates(["topic"]))
+    own = records.join(compacted.select("topic"), "topic", "left_semi")
+    horizon = own.groupBy("topic").agg(F.max(millis("ts")).alias("horizon"))
+    per_key = (keyed(own).dropDuplicates(["topic", "partition", "offset"]).groupBy("topic", "key")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.max_by(F.struct(F.col("value").isNull().alias("delete"), millis("ts").alias("ms")),
+                             _position()).alias("last")))
+    expired = F.col("last.delete") & (F.col("last.ms") < F.col("horizon") - F.col("delete_retention_ms"))
+    return (per_key.join(horizon, "topic").join(compacted, "topic").groupBy("topic")
+            .agg(F.sum("n").alias("records"), F.sum(F.col("n") - 1).alias("superseded"),
+                 F.count(F.when(expired, 1)).alias("expired_deletes"))
+            .withColumn("dirty_ratio", (F.col("superseded") + F.col("expired_deletes")) / F.col("records")))
+
+
 def versions(records: DataFrame) -> DataFrame:
     """Validity intervals per key version, ordered by (ts, offset, partition)."""
     scanned = ordered_scan(keyed(records), by=["key"], order=["ts", "offset", "partition"],

@@ -11,6 +11,7 @@ BATCH_JOBS = {
     "table_changes_with_old": tables.table_changes_with_old,
     "conflate_updates": tables.conflate_updates,
     "compact_log": tables.compact_log,
+    "dirty_ratio": tables.dirty_ratio,
     "snapshot_upsert": tables.snapshot_upsert,
     "table_as_of": tables.table_as_of,
     "table_versions": tables.table_versions,

@@ -151,3 +151,8 @@ def compact_folder(spark: SparkSession, log_folder: str, config_path: str,
                                            "offset", "key", "value", "ts")
     others = records.where(~F.col("topic").eqNullSafe(topic_name))
     return folders.publish(compacted_rows.unionByName(others), log_folder)
+
+
+def dirty_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each compacted topic that compaction would remove."""
+    return t.dirty_ratio(table(spark, data_dir, "log_records"), table(spark, data_dir, "topic_config"))

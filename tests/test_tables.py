@@ -1,5 +1,7 @@
 """Changelog-table semantics on hand-built edge cases."""
 
+from pyspark.sql import functions as F
+
 from keyflow.functions.text import DEFAULT_MARKER, after_first_underscore
 from keyflow.operators import tables as t
 from tests.edge_data import LOG_SCHEMA, M, changelog_rows
@@ -53,3 +55,10 @@ def test_merge_snapshot_is_idempotent_and_order_free(spark):
     full = t.latest_records(df)
     assert sorted(t.live_rows(twice).collect()) == sorted(full.collect())
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_filter_takes_any_condition(spark):
+    rows = spark.createDataFrame([(1, 0, 0, "a"), (1, 0, 1, "b"), (2, 0, 2, "b"), (1, 0, 3, None), (1, 0, 4, "b")],
+                                 "key int, partition int, offset long, value string").selectExpr("*", "now() AS ts")
+    got = t.filter_changes(rows, (F.col("value") == "b") & (F.col("key") < 2)).orderBy("offset").collect()
+    assert [(r.offset, r.value) for r in got] == [(1, "b"), (3, None), (4, "b")]
