@@ -93,9 +93,9 @@ def changes_with_old(records: DataFrame) -> DataFrame:
                     F.col("prev.value").alias("old_value"), "value"))
 
 
-def conflate(records: DataFrame, interval_ms: int) -> DataFrame:
-    """The last record per key in each epoch-aligned interval, deletes included."""
-    start = floor_ms(millis("ts"), interval_ms)
+def conflate(records: DataFrame, interval_ms: int, clock: str = "ts") -> DataFrame:
+    """The last record per key in each epoch-aligned interval of ``clock``, deletes included."""
+    start = floor_ms(millis(clock), interval_ms)
     return (keyed(records).withColumn("w", start)
             .groupBy("key", "w")
             .agg(F.max_by(F.struct(*RECORD), _position()).alias("r"))
@@ -189,11 +189,16 @@ def cached_emissions(records: DataFrame, interval_ms: int, marker: str,
     per key and forwards it at each commit, every ``interval_ms``; downstream the filter
     and value mapper see (previous flushed value, new value) pairs.
 
+    The clock is the greatest time seen so far in the record's partition, so a late record
+    is flushed when it arrives and the last row of every key agrees with the filtered table.
     Per key and commit interval the last record by position is flushed; a flushed value
     matching ``marker`` is emitted (mapped), one that stops matching becomes a delete.
     Columns: key, flushed_at (end of the interval), partition, offset, ts, value.
     """
-    flushed = conflate(records, interval_ms)
+    arrived = ordered_scan(records, by=["partition"], order=["offset"], prefix_max={"before": "ts"},
+                           dedupe=["partition", "offset"])
+    arrived = arrived.withColumn("clock", F.greatest("ts", "before"))
+    flushed = conflate(arrived, interval_ms, "clock")
     ok = contains_literal("value", marker)
     scanned = ordered_scan(flushed.withColumn("ok", ok), by=["key"],
                            order=["window_start", "offset", "partition"],

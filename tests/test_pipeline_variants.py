@@ -25,11 +25,12 @@ def test_processing_time_lookup_prefers_highest_position(spark):
 
 
 def _replay_cached(rows, interval_ms, marker):
-    flushed = {}
-    for r in rows:
+    flushed, clocks = {}, {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        clock = clocks[r.partition] = max(r.ts, clocks.get(r.partition, r.ts))
         if r.key is None:
             continue
-        w = int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) // interval_ms
+        w = int(clock.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) // interval_ms
         cur = flushed.get((r.key, w))
         if cur is None or (r.offset, r.partition) > (cur.offset, cur.partition):
             flushed[(r.key, w)] = r
@@ -50,3 +51,9 @@ def test_cached_emission_matches_replay(spark, data_root):
            for r in t.cached_emissions(recs, 30_000, "state _").collect()}
     assert got == _replay_cached(recs.dropDuplicates(["partition", "offset"]).collect(),
                                  30_000, "state _")
+    # the last row of every key is that of the filtered table
+    last = {}
+    for key, partition, offset, value in got:
+        last[key] = max(last.get(key, (-1, -1, None)), (offset, partition, value or ""))
+    want = {r.key: (r.offset, r.partition) for r in t.latest_records(recs).collect() if "state _" in r.value}
+    assert {k: v[:2] for k, v in last.items() if k in want} == want
