@@ -1,21 +1,21 @@
 """Skew-safe ordered scans: lag, lead and running aggregates within keyed sequences.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sorts every key inside one task, so a key
-holding a third of the log would be sorted on one executor. ``ordered_scan`` cuts each
-sequence into contiguous chunks of its order and works in two levels:
+holding a third of the log would be sorted on one executor. ``ordered_scan`` cuts long
+sequences into contiguous chunks of their order and works in two levels:
 
 1. within each (key, chunk): window functions over the rows of that chunk only;
-2. per (key, chunk) a one-row summary (last row, first row, max, count, last non-null);
-   a window over the summaries of a key carries the values across chunk borders.
+2. per chunk of a cut key a one-row summary (last row, first row, max, count, last
+   non-null); a window over the summaries of a key carries the values across chunk borders.
 
-The summaries are tiny compared with the rows (one per non-empty chunk), and the rows are
-shuffled once, by (key, chunk), so a hot key spreads over as many tasks as it has chunks.
+Whole rows are shuffled once, by (key, chunk), so a hot key spreads over as many tasks as it
+has chunks. Summaries are aggregated on the map side, and only for keys that were cut.
 Copies of a row (identical rows that repeat) can be dropped inside the same shuffle.
 
-By default chunk sizes come from the data (``auto_chunks``): a pre-pass counts each
-sequence, and only the largest ones are cut, into ranges of about ``target_rows`` rows. A
-caller may instead pass any chunk column that never decreases along the order (for
-example ``offset_chunks``).
+By default chunks come from the data (``auto_chunks``): a pre-pass counts each sequence, and
+only the largest ones are cut, at quantiles of their own order, into pieces of at most about
+``target_rows`` rows. A caller may instead pass any chunk column that never decreases along
+the order (for example ``offset_chunks``).
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 _CH = "_scan_chunk"
+_CUT = "_scan_cut"
+_PIECES = 32
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -35,32 +37,36 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 def auto_chunks(df: DataFrame, by: Sequence[str], order_value: Column,
                 target_rows: int = 1_000_000, max_hot: int = 100_000) -> DataFrame:
-    """Add ``_scan_chunk`` sized from the data: the largest sequences (at most
-    ``max_hot`` of them, each over ``target_rows`` rows) are cut into ranges of their
-    first order value holding about ``target_rows`` rows each; all other sequences stay
-    whole (chunk 0).
-
-    The widths of the cut sequences form a table of at most ``max_hot`` small rows, which
-    is broadcast. A sequence left whole holds at most ``target_rows`` rows, or is smaller
-    than every one of ``max_hot`` larger sequences and so holds at most
-    total / ``max_hot`` rows.
+    """Add ``_scan_chunk`` sized from the data, and ``_scan_cut``: whether the row's sequence
+    was cut. The largest sequences (at most ``max_hot`` of them, each over ``target_rows``
+    rows) are cut at quantiles of their first order value, so bursts and stray values do not
+    leave most rows in one chunk; each piece between two quantiles is cut further by width
+    where it still exceeds ``target_rows``. All other sequences stay whole (chunk 0).
+
+    The cuts form a table of at most ``max_hot`` rows, which is broadcast. A sequence left
+    whole holds at most ``target_rows`` rows, or is smaller than every one of ``max_hot``
+    larger sequences and so holds at most total / ``max_hot`` rows.
     """
     by = list(by)
     v = df.withColumn("_scan_v", order_value.cast("double"))
     if not by:  # one global sequence: key it by a constant
         v = v.withColumn("_scan_all", F.lit(0))
         by = ["_scan_all"]
-    stats = v.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_scan_v").alias("_lo"),
-                               F.max("_scan_v").alias("_hi"))
-    hot = (stats.where(F.col("_n") > F.lit(target_rows))
-           .orderBy(F.col("_n").desc()).limit(max_hot)
-           .select(*by, "_lo", (F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1)
-                                           * F.lit(float(target_rows)) / F.col("_n")))
-                   .alias("_w")))
-    joined = v.join(F.broadcast(hot), by, "left")
-    chunk = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(
-        F.floor((F.col("_scan_v") - F.col("_lo")) / F.col("_w"))).cast("long")
-    return joined.withColumn(_CH, chunk).drop("_scan_v", "_lo", "_w", "_scan_all")
+    known = v.select(*by, "_scan_v").dropna(subset=by)
+    hot = (known.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(target_rows)).orderBy(F.col("_n").desc()).limit(max_hot))
+    shares = [k / _PIECES for k in range(_PIECES + 1)]
+    cuts = (known.join(F.broadcast(hot), by).groupBy(*by)
+            .agg(F.percentile_approx("_scan_v", shares, 1000).alias("_edges"),
+                 F.ceil(F.first("_n") / F.lit(_PIECES * target_rows)).alias("_parts")))
+    joined = v.join(F.broadcast(cuts), by, "left").withColumn(
+        "_piece", F.size(F.filter("_edges", lambda e: e <= F.col("_scan_v"))))
+    low, high = F.get("_edges", F.col("_piece") - 1), F.get("_edges", F.col("_piece"))
+    part = F.floor((F.col("_scan_v") - low) / (high - low) * F.col("_parts"))
+    part = F.coalesce(F.least(part, F.col("_parts") - 1), F.lit(0))
+    chunk = F.when(F.col("_parts").isNull(), F.lit(0)).otherwise(F.col("_piece") * F.col("_parts") + part)
+    return (joined.withColumns({_CH: chunk.cast("long"), _CUT: F.col("_parts").isNotNull()})
+            .drop("_scan_v", "_edges", "_parts", "_piece", "_scan_all"))
 
 
 def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str],
@@ -105,10 +111,14 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str],
             first = F.unix_micros(first)
         d = auto_chunks(df, by, first, target_rows, max_hot)
     else:
-        d = df.withColumn(_CH, chunk)
-    d = d.repartition(*_cols(keys))
+        d = df.withColumns({_CH: chunk, _CUT: F.lit(True)})
+    cut = d.where(_CUT)
+    d = d.drop(_CUT).repartition(*_cols(keys))
     if dedupe:
-        d = d.dropDuplicates(keys + [c for c in dedupe if c not in keys])
+        copies = keys + [c for c in dedupe if c not in keys]
+        d = d.dropDuplicates(copies)
+        if prefix_count or prefix_sum:  # the other summaries are the same with copies
+            cut = cut.dropDuplicates(copies)
 
     ordc = _cols(order)
     ostruct = F.struct(*ordc)
@@ -141,7 +151,7 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str],
                        .alias(f"_s_last{i}"))
 
     rows = d.select(*local)
-    per_chunk = d.groupBy(*keys).agg(*summary)
+    per_chunk = cut.groupBy(*keys).agg(*summary)
 
     ws = Window.partitionBy(*_cols(by)).orderBy(_CH) if by else Window.orderBy(_CH)
     ws_before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -162,7 +172,7 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str],
                      .alias(f"_p_last{i}"))
     per_chunk = per_chunk.select(*carry)
 
-    out = rows.join(per_chunk, keys, "inner")
+    out = rows.join(per_chunk, keys, "left")
     final = [c for c in df.columns]
     if lag:
         final.append(F.coalesce("_l_lag", "_p_lag").alias(lag[0]))
@@ -171,7 +181,7 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str],
     for i, out_name in enumerate(prefix_max):
         final.append(F.greatest(f"_l_max{i}", f"_p_max{i}").alias(out_name))
     if prefix_count:
-        final.append((F.col("_l_cnt") + F.col("_p_cnt")).alias(prefix_count))
+        final.append((F.col("_l_cnt") + F.coalesce("_p_cnt", F.lit(0))).alias(prefix_count))
     for i, out_name in enumerate(prefix_sum):
         final.append((F.coalesce(f"_l_sum{i}", F.lit(0)) + F.coalesce(f"_p_sum{i}", F.lit(0)))
                      .alias(out_name))

@@ -90,3 +90,22 @@ def test_data_sized_chunks_split_hot_keys(spark):
     hot = [r["count"] for r in sizes if r.k == 0]
     assert len(hot) >= 15 and max(hot) <= 150
     assert all(r["_scan_chunk"] == 0 for r in sizes if r.k != 0)
+
+
+def test_bursts_and_stray_values_do_not_fill_one_chunk(spark):
+    """Nearly all rows of the key fall into a short burst, far from a few stray ones."""
+    from keyflow.operators.scan import auto_chunks
+    values = [0, 10**12, *range(5 * 10**8, 5 * 10**8 + 4000), *range(0, 10**9, 10**6)]
+    df = spark.createDataFrame([(1, v) for v in values], "k int, o long")
+    chunks = auto_chunks(df, ["k"], F.col("o"), target_rows=200, max_hot=10)
+    sizes = chunks.groupBy("_scan_chunk").agg(F.count("*").alias("n"), F.min("o").alias("lo"), F.max("o").alias("hi"))
+    sizes = sorted(sizes.collect())
+    assert max(r.n for r in sizes) <= 400
+    assert all(a.hi < b.lo for a, b in zip(sizes, sizes[1:]))
+
+
+def test_whole_rows_are_shuffled_once(spark, data_root):
+    records = spark.read.parquet(f"{data_root}/sf0.001/log_records.parquet")
+    scanned = ordered_scan(records, by=["key"], order=["offset"], lag=("prev", ["value"]))
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
