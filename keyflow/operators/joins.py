@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import NULL_TEXT, concat_null_text
 from keyflow.functions.time import millis
 from keyflow.operators.scan import ordered_scan
-from keyflow.operators.tables import latest_records
+from keyflow.operators.tables import latest_records, with_arrival
 
 PAIR_KEY = ["a_partition", "a_offset", "b_partition", "b_offset"]
 
@@ -139,36 +139,37 @@ def processing_time_lookup(stream: DataFrame, table: DataFrame) -> DataFrame:
     """For each stream row, the value the keyed table held when the row was processed.
 
     The table holds, per key, the record with the highest log position among those
-    received so far (a later-arriving record with an older time still replaces it).
-    With record time as the processing clock, that is the highest (offset, partition)
-    among the key's records with ts <= the row's ts. Adds ``table_value``.
+    received so far; a late record is received when it arrives, not at its own time
+    (``operators.tables.with_arrival``). Stream rows are processed at their ``clock``.
+    Adds ``table_value``.
     """
     cols = stream.columns
-    s = stream.select("key", "ts", F.lit(1).alias("side"), F.struct(*cols).alias("row"),
+    s = stream.select("key", "clock", F.lit(1).alias("side"), F.struct(*cols).alias("row"),
                       F.lit(None).cast("struct<offset:bigint,partition:int,value:string>")
                       .alias("version"))
-    t = table.where(F.col("key").isNotNull()).select(
-        "key", "ts", F.lit(0).alias("side"),
+    t = with_arrival(table).where(F.col("key").isNotNull()).select(
+        "key", "clock", F.lit(0).alias("side"),
         F.lit(None).cast(s.schema["row"].dataType).alias("row"),
         F.struct("offset", "partition", F.col("value").cast("string").alias("value"))
         .alias("version"))
-    scanned = ordered_scan(s.unionByName(t), by=["key"], order=["ts", "side"],
+    scanned = ordered_scan(s.unionByName(t), by=["key"], order=["clock", "side"],
                            prefix_max={"held": "version"})
     return scanned.where(F.col("side") == 1).select(
         *[F.col(f"row.{c}").alias(c) for c in cols], F.col("held.value").alias("table_value"))
 
 
-def join_enrich_processing_time(a: DataFrame, b: DataFrame, table: DataFrame, window_ms: int,
-                                null_text: str = NULL_TEXT) -> DataFrame:
-    """Interval-join A and B, then enrich each pair from the table as the running job
-    sees it when the pair is processed (highest position received by the pair's time)."""
-    return enrich_pairs_processing_time(interval_join(a, b, window_ms), table, null_text)
+def pairs_as_processed(a: DataFrame, b: DataFrame, window_ms: int) -> DataFrame:
+    """Interval-join rows with ``clock``, when the later of both records arrived."""
+    a, b = (stream_records(with_arrival(r)).withColumn("value", F.struct("value", "clock")) for r in (a, b))
+    pairs = interval_join(a, b, window_ms, joiner=lambda x, y: F.struct(
+        F.concat(x["value"], y["value"]).alias("value"), F.greatest(x["clock"], y["clock"]).alias("clock")))
+    return pairs.select("key", *PAIR_KEY, "ts", "value.value", "value.clock")
 
 
 def enrich_pairs_processing_time(pairs: DataFrame, table: DataFrame,
                                  null_text: str = NULL_TEXT) -> DataFrame:
-    """Enrich interval-join rows with the table value held when each pair is processed."""
-    looked = processing_time_lookup(pairs, table.dropDuplicates(["partition", "offset"]))
+    """Enrich ``pairs_as_processed`` with the table value held when each pair is processed."""
+    looked = processing_time_lookup(pairs, table)
     return looked.select("key", *PAIR_KEY, "ts", "table_value",
                          concat_null_text("value", "table_value", null_text=null_text)
                          .alias("value"))
@@ -200,3 +201,44 @@ def pair_counts(a: DataFrame, b: DataFrame, window_ms: int) -> DataFrame:
     counts_b = sb.groupBy("key").agg(F.count(F.lit(1)).alias("b_records"))
     return (pairs.where(F.col("pairs") > 0).join(counts_a, "key").join(counts_b, "key")
             .select("key", "a_records", "b_records", F.col("pairs").cast("long")))
+
+
+def window_coverage(a: DataFrame, b: DataFrame, windows_ms: list[int]) -> DataFrame:
+    """Per join window: its pairs, and the records of A and B with a partner, all exact.
+
+    No pair is produced. Pairs are counted by two probes per window and distinct (key, time)
+    of A against a running count of B; whether a record has a partner follows from the distance
+    to the nearest record of the other stream, found by one scan forwards and one backwards.
+    """
+    sa, sb = (stream_records(r).select("key", millis("ts").alias("t")).groupBy("key", "t").agg(F.count("*").alias("n"))
+              for r in (a, b))
+    none = F.lit(0).cast("long")
+    windows = F.explode(F.array(*(F.lit(int(w)).cast("long") for w in windows_ms)))
+    probes = (sa.select("key", "t", "n", windows.alias("window_ms")).select("key", "n", "window_ms", F.explode(F.array(
+        F.struct((F.col("t") + F.col("window_ms")).alias("t"), F.lit(1).alias("side")),
+        F.struct((F.col("t") - F.col("window_ms")).alias("t"), F.lit(-1).alias("side")))).alias("p"))
+        .select("key", "p.t", "p.side", "window_ms", (F.col("n") * F.col("p.side")).alias("weight"), none.alias("n")))
+    counted = sb.select("key", "t", F.lit(0).alias("side"), F.lit(None).cast("long").alias("window_ms"), none.alias("weight"), "n")
+    pairs = (ordered_scan(probes.unionByName(counted), by=["key"], order=["t", "side"], prefix_sum={"before": "n"})
+             .where("side != 0").groupBy("window_ms").agg(F.sum(F.col("weight") * F.col("before")).alias("pairs")))
+
+    both = (sa.withColumn("of", F.lit("a")).unionByName(sb.withColumn("of", F.lit("b")))
+            .groupBy("key", "t").pivot("of", ["a", "b"]).agg(F.sum("n")))
+    times = {"last_a": "t_a", "last_b": "t_b"}
+    both = both.withColumns({f"t_{s}": F.when(F.col(s).isNotNull(), F.col("t")) for s in "ab"})
+    both = ordered_scan(both, by=["key"], order=["t"], prefix_last=times, inclusive_last=True)
+    both = ordered_scan(both.withColumn("back", -F.col("t")), by=["key"], order=["back"],
+                        prefix_last={"next_a": "t_a", "next_b": "t_b"}, inclusive_last=True)
+
+    def near(other: str):
+        return F.least(F.col("t") - F.col(f"last_{other}"), F.col(f"next_{other}") - F.col("t"))
+
+    found = both.select("a", "b", near("b").alias("to_b"), near("a").alias("to_a"))
+    sums = [F.coalesce(F.sum(n), none).alias(f"{n}_records") for n in "ab"]
+    for i, w in enumerate(windows_ms):
+        sums += [F.coalesce(F.sum(F.when(F.col(f"to_{o}") <= w, F.col(n))), none).alias(f"{n}_{i}") for n, o in ("ab", "ba")]
+    rows = F.array(*(F.struct(F.lit(int(w)).cast("long").alias("window_ms"), F.col(f"a_{i}").alias("a_matched"),
+                              F.col(f"b_{i}").alias("b_matched")) for i, w in enumerate(windows_ms)))
+    return (found.agg(*sums).select(F.explode(rows).alias("w"), "a_records", "b_records").select("w.*", "a_records", "b_records")
+            .join(pairs, "window_ms", "left")
+            .select("window_ms", F.coalesce("pairs", none).alias("pairs"), "a_matched", "b_matched", "a_records", "b_records"))

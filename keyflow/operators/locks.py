@@ -17,7 +17,6 @@ from keyflow.functions.time import INFINITE_MS, MINUTE_MS, floor_ms, from_millis
 from keyflow.operators.scan import ordered_scan
 
 
-
 def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["resource", "seq"])
 
@@ -191,3 +190,31 @@ def queue_depth(requests: DataFrame, horizon_ms: Column) -> DataFrame:
                         F.explode(F.sequence(lo, hi, F.lit(MINUTE_MS))).alias("m"))
             .groupBy("resource", "m").agg(F.max("depth").cast("long").alias("max_depth"))
             .select("resource", from_millis("m").alias("minute"), "max_depth"))
+
+
+def wait_blame(requests: DataFrame, until_ms: Column, bucket_ms: int = 600_000) -> DataFrame:
+    """Per resource, holder and waiter (owners): the milliseconds that requests of the waiter
+    waited while a request of the holder had the lock, and how many requests did.
+
+    What has not ended counts up to ``until_ms``. Waits and holds are cut at the borders of time
+    buckets and joined on (resource, bucket), so a hot resource is split by time.
+    """
+    g = (grants_with_end(requests, _end_ms())
+         .select("resource", "seq", "owner", F.col("req_ms").alias("asked"), millis("granted").alias("held"),
+                 F.least("end_ms", until_ms).alias("end")))
+
+    def cut(start: Column, end: Column, name: str) -> DataFrame:
+        spans = g.select("resource", "seq", "owner", start.alias("s"), end.alias("e")).where("s < e")
+        buckets = F.explode(F.sequence(F.floor(F.col("s") / bucket_ms), F.floor((F.col("e") - 1) / bucket_ms)))
+        return (spans.withColumn("bucket", buckets)
+                .select("resource", "bucket", F.struct(
+                    "seq", "owner", F.greatest("s", F.col("bucket") * bucket_ms).alias("s"),
+                    F.least("e", (F.col("bucket") + 1) * bucket_ms).alias("e")).alias(name)))
+
+    waits = cut(F.col("asked"), F.coalesce("held", "end"), "w")
+    holds = cut(F.col("held"), F.col("end"), "h")
+    shared = F.least("w.e", "h.e") - F.greatest("w.s", "h.s")
+    return (waits.join(holds, ["resource", "bucket"]).where((F.col("w.seq") != F.col("h.seq")) & (shared > 0))
+            .groupBy("resource", F.col("h.owner").alias("holder"), F.col("w.owner").alias("waiter"), "w.seq")
+            .agg(F.sum(shared).alias("ms"))
+            .groupBy("resource", "holder", "waiter").agg(F.sum("ms").alias("blocked_ms"), F.count("*").alias("requests")))

@@ -183,6 +183,14 @@ def snapshot_diff(records: DataFrame, first: Column, second: Column) -> DataFram
             .where(F.col("change").isNotNull()))
 
 
+def with_arrival(records: DataFrame) -> DataFrame:
+    """Distinct records with ``clock``, the time at which each arrived: the greatest ``ts`` seen
+    in its partition up to it, so a late record does not count as known before it came."""
+    arrived = ordered_scan(records, by=["partition"], order=["offset"], prefix_max={"before": "ts"},
+                           dedupe=["partition", "offset"])
+    return arrived.withColumn("clock", F.greatest("ts", "before")).drop("before")
+
+
 def cached_emissions(records: DataFrame, interval_ms: int, marker: str,
                      mapper=after_first_underscore) -> DataFrame:
     """What a cached table pipeline emits: the table's record cache keeps the last update
@@ -195,10 +203,7 @@ def cached_emissions(records: DataFrame, interval_ms: int, marker: str,
     matching ``marker`` is emitted (mapped), one that stops matching becomes a delete.
     Columns: key, flushed_at (end of the interval), partition, offset, ts, value.
     """
-    arrived = ordered_scan(records, by=["partition"], order=["offset"], prefix_max={"before": "ts"},
-                           dedupe=["partition", "offset"])
-    arrived = arrived.withColumn("clock", F.greatest("ts", "before"))
-    flushed = conflate(arrived, interval_ms, "clock")
+    flushed = conflate(with_arrival(records), interval_ms, "clock")
     ok = contains_literal("value", marker)
     scanned = ordered_scan(flushed.withColumn("ok", ok), by=["key"],
                            order=["window_start", "offset", "partition"],
@@ -209,6 +214,24 @@ def cached_emissions(records: DataFrame, interval_ms: int, marker: str,
                     "ts", F.when(F.col("ok"), mapper(F.col("value"))).alias("value")))
 
 
+def segment_changes(records: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """Every time a key enters or leaves a segment of the table.
+
+    ``conditions`` names the segments; each is any condition on ``key`` and ``value``. A key is
+    in a segment while its last record has a value that meets the condition. One scan serves
+    all segments. Columns: segment, key, partition, offset, ts, change, value (null for a delete).
+    """
+    names = list(conditions)
+    inside = F.array(*(F.col("value").isNotNull() & F.coalesce(conditions[n], F.lit(False)) for n in names))
+    scanned = _key_scan(records.withColumn("inside", inside), lag=("prev", ["inside"]))
+    changes = F.array(*(F.struct(F.lit(n).alias("segment"), F.col("inside")[i].alias("now"),
+                                 F.coalesce(F.col("prev.inside")[i], F.lit(False)).alias("before"))
+                        for i, n in enumerate(names)))
+    return (scanned.withColumn("c", F.explode(F.filter(changes, lambda c: c["now"] != c["before"])))
+            .select("c.segment", "key", "partition", "offset", "ts",
+                    F.when(F.col("c.now"), "entered").otherwise("left").alias("change"), "value"))
+
+
 def merge_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of records into a stored snapshot that keeps deleted keys' positions.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from keyflow.plans import joins, locks, logs, membership, streams, tables, wire
+from keyflow.plans import groups, joins, locks, logs, membership, streams, tables, wire
 
 BATCH_JOBS = {
     "latest_value_table": tables.latest_value_table,
@@ -65,6 +65,11 @@ BATCH_JOBS.update({
     "cached_update_emission": tables.cached_update_emission,
     "processing_time_enrichment": joins.processing_time_enrichment,
     "partition_skew": logs.partition_skew,
+    "segment_changes": tables.segment_changes,
+    "join_window_coverage": joins.join_window_coverage,
+    "lock_wait_blame": locks.lock_wait_blame,
+    "group_rebalance_gaps": groups.group_rebalance_gaps,
+    "partition_handovers": groups.partition_handovers,
 })
 
 STREAM_JOBS = {

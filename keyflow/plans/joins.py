@@ -54,6 +54,12 @@ def processing_time_enrichment(spark: SparkSession, data_dir: str, a_topic: str
                                window_ms: int = 1) -> DataFrame:
     """Joined pairs enriched with the table value the running job holds when it
     processes each pair (the highest log position received by then)."""
-    pairs = materialize(j.interval_join(topic(spark, data_dir, a_topic),
-                                        topic(spark, data_dir, b_topic), window_ms))
+    pairs = materialize(j.pairs_as_processed(topic(spark, data_dir, a_topic),
+                                             topic(spark, data_dir, b_topic), window_ms))
     return j.enrich_pairs_processing_time(pairs, topic(spark, data_dir, table_topic))
+
+
+def join_window_coverage(spark: SparkSession, data_dir: str, a_topic: str = CLICKS, b_topic: str = PAYMENTS,
+                         windows_ms: tuple[int, ...] = (0, 1, 2, 5, 10, 100, 1000, 60_000, 3_600_000)) -> DataFrame:
+    """How many pairs each join window gives, and how many records find a partner."""
+    return j.window_coverage(topic(spark, data_dir, a_topic), topic(spark, data_dir, b_topic), list(windows_ms))

@@ -63,3 +63,10 @@ def lock_queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def lock_holder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who held each lock and when."""
     return lk.holder_intervals(_req(spark, data_dir))
+
+
+def lock_wait_blame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose locks kept whom waiting, and for how long, up to the last event of the log."""
+    req = _req(spark, data_dir)
+    last = req.agg(F.greatest(F.max(millis("requested")), F.max(millis("removed")))).scalar()
+    return lk.wait_blame(req, last)

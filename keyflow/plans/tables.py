@@ -125,6 +125,21 @@ def table_change_feed(spark: SparkSession, data_dir: str, topic_name: str = "acc
     return publish_feed(changes, "table_change_feed", "key", "offset", "partition")
 
 
+#: Segments of the account state table: SQL conditions on key and value.
+SEGMENTS = {
+    "active": "contains(value, '_active')",
+    "core_frozen": "key < 1000 AND contains(value, '_frozen')",
+    "blank": "value = ''",
+}
+
+
+def segment_changes(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
+                    conditions: dict[str, str] = SEGMENTS) -> DataFrame:
+    """Publish every key that enters or leaves a segment of the table."""
+    changes = t.segment_changes(topic(spark, data_dir, topic_name), {name: F.expr(c) for name, c in conditions.items()})
+    return publish_feed(changes, "segment_changes", "key", "offset", "partition")
+
+
 def cached_update_emission(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
                            commit_interval_ms: int = 30_000,
                            marker: str = DEFAULT_MARKER) -> DataFrame:

@@ -23,6 +23,11 @@ GROUP_OFFSETS = _schema(("group_id", StringType()), ("topic", StringType()),
                         ("partition", IntegerType()), ("next_offset", LongType()),
                         ("committed_at", TimestampType()), ("metadata", StringType()))
 
+# Commits of registered processes, with the process that made each.
+MEMBER_COMMITS = _schema(("group_id", LongType()), ("member_id", StringType()),
+                         ("topic", StringType()), ("partition", IntegerType()),
+                         ("next_offset", LongType()), ("committed_at", TimestampType()))
+
 # Liveness signals of registered processes.
 HEARTBEATS = _schema(("group_id", LongType()), ("member_id", StringType()),
                      ("app_name", StringType()), ("ts", TimestampType()))
@@ -48,6 +53,7 @@ BY_NAME = {
     "wire_records": WIRE_RECORDS,
     "group_offsets": GROUP_OFFSETS,
     "heartbeats": HEARTBEATS,
+    "member_commits": MEMBER_COMMITS,
     "lock_requests": LOCK_REQUESTS,
     "lock_claims": LOCK_CLAIMS,
     "topic_config": TOPIC_CONFIG,

@@ -18,10 +18,12 @@ def test_processing_time_lookup_prefers_highest_position(spark):
                   ("c", 0, 2, 1, None, at(20))]
     stream_rows = [("s", 0, 0, 1, "x", at(9)), ("s", 0, 1, 1, "y", at(6)),
                    ("s", 0, 2, 1, "z", at(25)), ("s", 0, 3, 1, "w", at(1))]
+    stream = spark.createDataFrame(stream_rows, LOG_SCHEMA).withColumnRenamed("ts", "clock")
     got = {r.offset: r.table_value for r in j.processing_time_lookup(
-        spark.createDataFrame(stream_rows, LOG_SCHEMA),
+        stream,
         spark.createDataFrame(table_rows, LOG_SCHEMA)).collect()}
-    assert got == {0: "old-time", 1: "old-time", 2: None, 3: None}
+    # at 6 ms neither had arrived: the record with the older time came after the other
+    assert got == {0: "old-time", 1: None, 2: None, 3: None}
 
 
 def _replay_cached(rows, interval_ms, marker):
