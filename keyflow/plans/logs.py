@@ -36,19 +36,13 @@ def validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_log_records(spark: SparkSession, data_dir: str,
                          out_folder: str | None = None) -> DataFrame:
-    """Write valid records to the clean log and failing ones, with the first failed
-    rule, to the quarantine table; returns the quarantine rows."""
+    """Write valid records to ``valid=true`` and failing ones, with the first failed rule in
+    ``reason``, to ``valid=false``, both in one pass; returns the failing ones."""
     out_folder = out_folder or ks.new_run_dir(spark, "validate_log_records")
-    checked = validated(spark, data_dir).persist()
-    try:
-        folders.publish(checked.where(F.col("reason").isNull()).drop("reason"),
-                        f"{out_folder}/clean")
-        path = folders.publish(checked.where(F.col("reason").isNotNull())
-                               .select("topic", "partition", "offset", "key", "value", "ts",
-                                       "reason"), f"{out_folder}/quarantine")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(path).select("topic", "partition", "offset", "reason")
+    checked = validated(spark, data_dir).withColumn("valid", F.col("reason").isNull())
+    path = folders.publish(checked, out_folder, partition_by=["valid"])
+    return (spark.read.schema(checked.schema).parquet(path).where(~F.col("valid"))
+            .select("topic", "partition", "offset", "reason"))
 
 
 def late_records(spark: SparkSession, data_dir: str, grace_ms: int = 0) -> DataFrame:

@@ -146,6 +146,14 @@ def test_rate_limited_laws(spark, odd, tmp_path, scratch, cap, n):
     log_jobs.rate_limited(spark, src, "payments", cap, f"{scratch}/out", f"{scratch}/progress",
                           f"{scratch}/ck")
     assert log_jobs.read_delivered(spark, f"{scratch}/out").count() == n
+    # records that arrived in between come next
+    last = max(r.offset for r in got)
+    more = spark.createDataFrame([("payments", 0, last + 1, 1, "new", None)], "topic string, partition int, offset long, key int, value string, ts timestamp")
+    more.write.mode("append").parquet(src)
+    log_jobs.rate_limited(spark, src, "payments", cap, f"{scratch}/out", f"{scratch}/progress",
+                          f"{scratch}/ck")
+    after = log_jobs.read_delivered(spark, f"{scratch}/out")
+    assert after.count() == n + 1 and after.where("value = 'new'").first().batch_id > max(per_batch)
 
 
 def test_decode_stream_equals_batch(spark, odd, scratch):
