@@ -67,6 +67,7 @@ BATCH_JOBS.update({
     "partition_skew": logs.partition_skew,
     "segment_changes": tables.segment_changes,
     "join_window_coverage": joins.join_window_coverage,
+    "paid_clicks_report": joins.paid_clicks_report,
     "lock_wait_blame": locks.lock_wait_blame,
     "group_rebalance_gaps": groups.group_rebalance_gaps,
     "partition_handovers": groups.partition_handovers,

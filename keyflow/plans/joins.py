@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import joins as j
+from keyflow.operators import payments as pay
 from keyflow.plans.common import publish_feed, topic
-from keyflow.session import materialize
+from keyflow.session import materialize, new_run_dir
+from keyflow.sources import folders
 
 CLICKS, PAYMENTS, TIERS = "checkout-clicks", "payments", "customer-tier"
 
@@ -63,3 +65,13 @@ def join_window_coverage(spark: SparkSession, data_dir: str, a_topic: str = CLIC
                          windows_ms: tuple[int, ...] = (0, 1, 2, 5, 10, 100, 1000, 60_000, 3_600_000)) -> DataFrame:
     """How many pairs each join window gives, and how many records find a partner."""
     return j.window_coverage(topic(spark, data_dir, a_topic), topic(spark, data_dir, b_topic), list(windows_ms))
+
+
+def paid_clicks_report(spark: SparkSession, data_dir: str, a_topic: str = CLICKS, b_topic: str = PAYMENTS,
+                       table_topic: str = TIERS, window_ms: int = 1, combine=pay.page_and_tier,
+                       quarantine: str | None = None) -> DataFrame:
+    """What customers of each tier paid per day after clicking which page. Payments without a
+    readable amount are published to the folder ``quarantine``."""
+    payments = topic(spark, data_dir, b_topic)
+    folders.publish(pay.unreadable(payments), quarantine or new_run_dir(spark, "unreadable_payments"))
+    return pay.paid_clicks(topic(spark, data_dir, a_topic), payments, topic(spark, data_dir, table_topic), window_ms, combine)
