@@ -175,3 +175,29 @@ def watch(sessions_df: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
                  .alias("members"))
             .select("group_id", from_millis("at_ms").alias("at"), "joined_ids", "left_ids",
                     "members"))
+
+
+def restart_list(heartbeats: DataFrame, sessions_df: DataFrame, now_ms: Column, timeout_ms: int = DEFAULT_TIMEOUT_MS,
+                 patience_ms: int = 60_000, after_ms: Column | None = None) -> DataFrame:
+    """Members that died and did not come back within ``patience_ms``, due by ``now_ms``.
+
+    ``live_others`` counts the members of the group that were live when the restart was due,
+    ``back_at`` is a later return. Regular runs that pass the ``now_ms`` of the run before as
+    ``after_ms`` report each dead member once.
+    """
+    s = sessions_df.select(*MEMBER, millis("session_start").alias("s"), millis("session_end").alias("e"))
+    due = F.col("e") + patience_ms
+    dead = (s.withColumn("back", F.lead("s").over(Window.partitionBy(*MEMBER).orderBy("s"))).withColumn("t", due)
+            .where((F.col("t") <= now_ms) & (F.col("back").isNull() | (F.col("back") > F.col("t")))))
+    dead = dead.where(F.col("t") > after_ms) if after_ms is not None else dead
+
+    names = (heartbeats.groupBy(*MEMBER, (millis("ts") + timeout_ms).alias("e")).agg(F.min("app_name").alias("app_name")))
+    probes = dead.join(names, [*MEMBER, "e"], "left").select(
+        "group_id", "t", F.lit(1).alias("side"), F.lit(0).alias("change"), F.struct("member_id", "app_name", "e", "back").alias("row"))
+    edges = s.select("group_id", F.explode(F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("change")),
+                                                   F.struct(F.col("e").alias("t"), F.lit(-1).alias("change")))).alias("x"))
+    edges = edges.select("group_id", "x.t", F.lit(0).alias("side"), "x.change", F.lit(None).cast(probes.schema["row"].dataType).alias("row"))
+    counted = ordered_scan(probes.unionByName(edges), by=["group_id"], order=["t", "side"], prefix_sum={"live": "change"})
+    return counted.where("side = 1").select(
+        "group_id", "row.member_id", "row.app_name", from_millis("row.e").alias("down_at"), from_millis("t").alias("due_at"),
+        F.col("live").cast("long").alias("live_others"), from_millis("row.back").alias("back_at"))

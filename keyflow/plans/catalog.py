@@ -71,6 +71,7 @@ BATCH_JOBS.update({
     "lock_wait_blame": locks.lock_wait_blame,
     "group_rebalance_gaps": groups.group_rebalance_gaps,
     "partition_handovers": groups.partition_handovers,
+    "restart_list": membership.restart_list,
 })
 
 STREAM_JOBS = {

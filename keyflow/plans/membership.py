@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyflow.functions.time import millis, parse_instant
 from keyflow.operators import membership as m
 from keyflow.plans.common import instant_or, table
+from keyflow.session import materialize
 
 D = m.DEFAULT_TIMEOUT_MS
 
@@ -56,3 +59,13 @@ def session_duration_quantiles(spark: SparkSession, data_dir: str,
 def membership_watch(spark: SparkSession, data_dir: str, timeout_ms: int = D) -> DataFrame:
     """Joined, left and live members at every membership change (batch form)."""
     return m.watch(m.sessions(_hb(spark, data_dir), timeout_ms))
+
+
+def restart_list(spark: SparkSession, data_dir: str, timeout_ms: int = D, patience_ms: int = 60_000,
+                 now=None, after=None) -> DataFrame:
+    """Servers that died and did not come back by themselves by ``now`` (default: the last beat);
+    with ``after``, only those due since then."""
+    hb = _hb(spark, data_dir)
+    now_ms = F.lit(parse_instant(now)) if now is not None else hb.agg(F.max(millis("ts"))).scalar()
+    after_ms = F.lit(parse_instant(after)) if after is not None else None
+    return m.restart_list(hb, materialize(m.sessions(hb, timeout_ms)), now_ms, timeout_ms, patience_ms, after_ms)
