@@ -168,20 +168,18 @@ def _may_reach(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
 def _count_overlaps(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) that link, by the overlap of their full sets."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    place = F.pmod(F.col("key"), F.lit(1 << _FILTER_BITS))
+    place = F.pmod(F.col("key"), F.lit(1 << _FILTER_BITS)) + 1  # the bitmap functions count from 1
     maps = (ends.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())  # 2**25 bits at most
-    bits = np.zeros((1 << _FILTER_BITS) // 8 + 4096, np.uint8)
+    bits = np.zeros((1 << _FILTER_BITS) // 8, np.uint8)
     for bucket, part in maps:
         bits[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(part, np.uint8)
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches):
         for key, own in _distinct_sets(batches, words):
-            # bucket numbers start at 1 for place 1, so place 0 has a bucket of its own
             at = key % (1 << _FILTER_BITS)
-            byte = ((at - 1) // 32768) * 4096 + ((at - 1) % 32768) // 8 if at else -4096
-            if at == 0 or wanted.value[byte] >> ((at - 1) % 8) & 1:
+            if wanted.value[at // 8] >> (at % 8) & 1:
                 yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([own.tobytes()])], names=["key", "shingles"])
 
     sets = docs.select("text").mapInArrow(run, "key bigint, shingles binary").dropDuplicates(["key"])

@@ -5,10 +5,12 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from keyflow.llm import (chat, contamination, language, licenses, mixing, quality, repetition, similar, toxicity, urls)
+from keyflow.llm.texts import pieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, kept int, taken string"
@@ -86,6 +88,21 @@ def test_many_near_copies_form_one_group(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_links_of_every_key_are_counted(spark, monkeypatch):
+    # the filter of wanted keys has a first place; look for a text that falls there
+    monkeypatch.setattr(similar, "_FILTER_BITS", 15)
+    base, keys = prose(6, 60), {}
+    for start in range(0, 400_000, 1000):
+        texts = pa.array([f"{base} {i}" for i in range(start, start + 1000)])
+        for first, piece in pieces(texts):
+            keys.update((similar._key(own), start + first + i) for i, own in enumerate(similar.shingle_sets(piece)))
+        if found := [i for key, i in keys.items() if key % (1 << 15) == 0]:
+            break
+    rows = [(1, f"{base} {found[0]}"), (2, f"{base} other"), (3, prose(7, 60))]
+    linked = similar.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in linked} == {1: 1, 2: 1, 3: 3}
+
+
 def test_benchmark_passages_are_found(spark, docs, texts):
     items = [(1, prose(2, 60)), (2, prose(98, 40)), (3, None), (4, "too short"), (5, prose(99, 50)), (6, "")]
     edited = prose(99, 50).split()
