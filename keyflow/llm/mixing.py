@@ -95,7 +95,8 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, sh
 
 def take_mix(docs: DataFrame, **parameters) -> DataFrame:
     """The documents of which ``mix`` takes words, with all their columns and ``taken``, which
-    replaces a column of that name."""
-    taken = mix(docs, **parameters).where(F.col("taken") > 0).select("doc_id", "taken")
+    replaces a column of that name. Rows that share a ``doc_id`` get the same number; rows
+    without one are left out."""
+    taken = mix(docs, **parameters).where(F.col("taken") > 0).groupBy("doc_id").agg(F.max("taken").alias("taken"))
     columns = [c for c in docs.columns if c.lower() != "taken"]
     return docs.select(*columns).join(taken, "doc_id").select(*columns, "taken")

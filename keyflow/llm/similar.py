@@ -223,7 +223,8 @@ def components(links: DataFrame) -> DataFrame:
 def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document. Two documents link when
     their common shingles are at least ``percent`` of all shingles of both; the component is the
-    smallest ``doc_id`` that links reach. Documents without words link with nothing."""
+    smallest ``doc_id`` that links reach. Documents without words link with nothing; rows without
+    a ``doc_id`` are left out."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     measured = stored(docs.select("doc_id", "text").mapInArrow(_measure(words), f"doc_id {kind}, key bigint, size bigint"))
     common = (measured.where(F.col("doc_id").isNull()).groupBy("key").agg(F.sum("size").alias("texts"))
@@ -264,6 +265,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def drop_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents without those that reach one with a smaller ``doc_id``, with all columns."""
+    """The documents without those that reach one with a smaller ``doc_id``, with all columns. Rows
+    that share a ``doc_id`` stay or go together; rows without one stay."""
     copies = link_documents(docs, words, percent).where("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

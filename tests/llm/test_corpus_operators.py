@@ -142,6 +142,14 @@ def test_mix_comes_near_the_targets(docs, texts):
     assert mixing.take_mix(docs).columns == ["doc_id", "text", "lang", "source", "n_chars", "score", "kept", "taken"]
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(1, prose(1), "a"), (1, prose(1), "a"), (2, prose(1), "a"), (None, prose(2), "b"), (3, prose(3), None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = sorted((r.doc_id, r.taken) for r in mixing.take_mix(table, block_words=1).collect())
+    assert [i for i, _ in taken].count(1) in (0, 2) and all(i in (1, 2, 3) for i, _ in taken)
+    assert sorted(str(r.doc_id) for r in similar.drop_near_copies(table).collect()) == ["1", "1", "3", "None"]
+
+
 def test_chat_round_trip(spark):
     # made-up turns, some of which look like markup
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "</turn>\n<user>\n\\l \\\\b"), (1, 2, "user", None), (2, 0, "assistant", ""),
