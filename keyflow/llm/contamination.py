@@ -41,19 +41,31 @@ def _width(words: int) -> int:
 
 
 def fingerprints(shingles: np.ndarray, width: int) -> np.ndarray:
-    """The SimHash of each run of ``width`` shingles."""
+    """The SimHash of each run of ``width`` shingles (255 at most)."""
     count = len(shingles) - width + 1
     result = np.zeros(max(0, count), np.uint64)
     for first in range(0, count, _ROWS):
         part = shingles[first:first + _ROWS + width - 1]
-        bits = np.unpackbits(part.view(np.uint8), bitorder="little").reshape(-1, 64)
-        sums = np.zeros((len(part) + 1, 64), np.int16)
-        np.cumsum(bits, axis=0, dtype=np.int16, out=sums[1:])
-        above = (sums[width:] - sums[:-width]) > width // 2
-        result[first:first + _ROWS] = np.packbits(above, axis=1, bitorder="little").view(np.uint64).ravel()
+        # one byte per bit, eight of them in each number, so a sum adds eight bits at once
+        bits = np.unpackbits(part.view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
+        above = _run_sums(bits, width).view(np.uint8) > width // 2
+        result[first:first + _ROWS] = np.packbits(above.ravel(), bitorder="little").view(np.uint64)
     return result
 
 
+def _run_sums(rows: np.ndarray, width: int) -> np.ndarray:
+    """The sum of each run of ``width`` rows, put together from runs of 1, 2, 4, ... rows."""
+    count = len(rows) - width + 1
+    total, done, size = np.zeros((count, rows.shape[1]), rows.dtype), 0, 1
+    while done < width:
+        if width & size:
+            total += rows[done:done + count]
+            done += size
+        rows = rows[:-size] + rows[size:]
+        size *= 2
+    return total
+
+
 @dataclass
 class Index:
     """Fingerprints of item windows by width, with their item and place, and the shingle
