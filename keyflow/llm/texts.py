@@ -120,11 +120,19 @@ def byte_table(characters: bytes) -> np.ndarray:
     return table
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once. ``np.unique`` gives the same, but hashes integers first,
+    which takes several times as long as sorting them."""
+    ordered = np.sort(values)
+    first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    return ordered[first]
+
+
 def repeated(values: np.ndarray) -> np.ndarray:
     """Whether each value occurs more than once."""
     order = np.sort(values)
-    twice = order[1:][order[1:] == order[:-1]]
-    return is_in(values, twice[np.flatnonzero(np.diff(twice, prepend=~twice[:1]))])
+    return is_in(values, distinct(order[1:][order[1:] == order[:-1]]))
 
 
 def is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:

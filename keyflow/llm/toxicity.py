@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import Piece, annotate, mix, pieces
+from keyflow.llm.texts import Piece, annotate, distinct, mix, pieces
 
 SAMPLE_ROWS = 30_000
 THRESHOLD = 0.7
@@ -39,7 +39,7 @@ def _terms(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
         hashed = piece.hash_spans(at, at + size if size else ends[long])
         slot = mix(hashed + np.uint64(size)) >> np.uint64(64 - _SLOT_BITS)
         found.append((rows[long] << _SLOT_BITS) + slot.astype(np.int64))
-    pairs = np.unique(np.concatenate(found))
+    pairs = distinct(np.concatenate(found))
     return pairs >> _SLOT_BITS, pairs & ((1 << _SLOT_BITS) - 1)
 
 
@@ -56,7 +56,7 @@ class Machine:
         rows, slots = _terms(piece)
         terms = self.place[slots]
         kept = terms < len(self.weights)
-        pairs = np.unique(rows[kept] * len(self.weights) + terms[kept])
+        pairs = distinct(rows[kept] * len(self.weights) + terms[kept])
         rows, terms = np.divmod(pairs, max(1, len(self.weights)))
         total = self.constant + piece.count(rows, self.weights[terms])
         for column in self.vectors.T:
