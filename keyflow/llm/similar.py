@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.storage import stored
-from keyflow.llm.texts import Piece, is_in, mix, pieces
+from keyflow.llm.texts import Piece, distinct, is_in, mix, pieces
 
 WORDS = 5
 PERCENT = 75
@@ -45,7 +45,7 @@ def shingle_sets(piece: Piece, words: int = WORDS) -> list[np.ndarray]:
     sets = []
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
         if end - start >= words:
-            sets.append(np.unique(hashes[start:end - words + 1]) >> np.uint64(_LEVEL_BITS))
+            sets.append(distinct(hashes[start:end - words + 1]) >> np.uint64(_LEVEL_BITS))
         elif end > start:
             own = piece.word_hashes[start:end] * np.arange(3, 2 * (end - start) + 3, 2, dtype=np.uint64)
             sets.append(mix(own.sum(keepdims=True) + np.uint64(end - start)) >> np.uint64(_LEVEL_BITS))
