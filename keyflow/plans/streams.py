@@ -60,7 +60,7 @@ def stream_print(spark: SparkSession, data_dir: str, topic_name: str = "acct-sta
     """Display lines of a topic from its earliest record, written once each."""
     run = ks.new_run_dir(spark, "stream_print")
     log_jobs.print_lines(spark, _src(data_dir), topic_name, f"{run}/lines", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/lines")
+    return spark.read.parquet(f"{run}/lines").drop("batch_id")
 
 
 def consume_and_checkpoint_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def mirror_topic(spark: SparkSession, data_dir: str, topic_name: str = "acct-sta
     """Copy a topic into another log exactly once; return the target's content."""
     run = ks.new_run_dir(spark, "mirror_topic")
     log_jobs.mirror(spark, _src(data_dir), topic_name, f"{run}/target", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/target")
+    return spark.read.parquet(f"{run}/target").drop("batch_id")
 
 
 def read_log_earliest(spark: SparkSession, data_dir: str,
@@ -83,7 +83,7 @@ def read_log_earliest(spark: SparkSession, data_dir: str,
     """One topic read as a stream from its earliest record with the declared schema."""
     run = ks.new_run_dir(spark, "read_log_earliest")
     log_jobs.read_earliest(spark, _src(data_dir), topic_name, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return spark.read.parquet(f"{run}/out").drop("batch_id")
 
 
 def read_log_batch(spark: SparkSession, data_dir: str, topic_name: str = "acct-state") -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,6 +51,27 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int,
     return True
 
 
+def write_new_records(rows: DataFrame, folder: str, batch_id: int, position: list[str]) -> bool:
+    """Write ``rows`` as batch ``batch_id`` without redelivered copies: each ``position`` (column
+    names, the offset last) once, and none that an earlier batch of ``folder`` holds.
+
+    What was written serves as the memory of positions, so the stream keeps no state that
+    grows with the log. Only the range of offsets that ``rows`` touches is read, which the
+    file statistics narrow down; ``rows`` are read twice, so callers persist them.
+    """
+    spark = rows.sparkSession
+    if batch_written(spark, folder, batch_id):
+        return False
+    offset = F.col(position[-1])
+    low, high = rows.agg(F.min(offset), F.max(offset)).first()
+    new = rows.dropDuplicates(position)
+    if low is not None and batch_id > 0:
+        schema = StructType([*(rows.schema[c] for c in position), StructField("batch_id", LongType())])
+        earlier = read_batches(spark, folder, schema).where((F.col("batch_id") < batch_id) & offset.between(low, high))
+        new = new.join(earlier.select(*position), position, "left_anti").select(*rows.columns)
+    return write_batch_once(new, folder, batch_id)
+
+
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All batches written to ``folder`` (the ``batch_id`` column comes from the path)."""
     fs, hpath = _fs(spark, folder)

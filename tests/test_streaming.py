@@ -13,7 +13,7 @@ from keyflow.sources import folders
 from keyflow.sources.schemas import GROUP_OFFSETS
 from keyflow.sources.tables import of_topic
 from keyflow.streaming import log_jobs, table_state
-from keyflow.streaming.sinks import read_batches
+from keyflow.streaming.sinks import read_batches, write_new_records
 from keyflow.plans.common import table
 from tests.stream_input import deliver, split
 
@@ -105,6 +105,32 @@ def test_mirror_is_exactly_once(spark, data_root, log_parts, scratch):
         _rows(want, ["partition", "offset", "key", "value", "ts"])
 
 
+def test_reading_and_printing_a_topic_take_each_record_once(spark, data_root, log_parts, scratch):
+    folder, names = log_parts
+
+    def run(src):
+        log_jobs.read_earliest(spark, src, "acct-state", f"{scratch}/read", f"{scratch}/ck-read", max_files_per_trigger=2)
+        log_jobs.print_lines(spark, src, "acct-state", f"{scratch}/lines", f"{scratch}/ck-lines", max_files_per_trigger=2)
+
+    _run_in_steps(folder, names, run, steps=(3, 6))
+    want = of_topic(_batch_log(spark, data_root), "acct-state").dropDuplicates(["partition", "offset"])
+    cols = ["partition", "offset", "key", "value", "ts"]
+    assert _rows(spark.read.parquet(f"{scratch}/read"), cols) == _rows(want, cols)
+    lines = ["partition", "offset", "line"]
+    assert _rows(spark.read.parquet(f"{scratch}/lines"), lines) == _rows(lg.display_lines(want), lines)
+
+
+def test_a_replayed_batch_is_not_written_again(spark, scratch):
+    first = spark.createDataFrame([(0, 5, "a"), (0, 5, "a"), (1, 5, "b")], "partition int, offset long, value string")
+    more = spark.createDataFrame([(0, 5, "a"), (0, 6, "c")], first.schema)
+    position = ["partition", "offset"]
+    written = [write_new_records(df, f"{scratch}/out", n, position)
+               for df, n in ((first, 0), (first, 0), (more, 1), (more.limit(0), 2), (more, 3))]
+    assert written == [True, False, True, True, True]
+    assert _rows(spark.read.parquet(f"{scratch}/out"), ["partition", "offset", "value", "batch_id"]) == \
+        Counter([(0, 5, "a", 0), (1, 5, "b", 0), (0, 6, "c", 1)])
+
+
 def test_peek_tap_gets_the_same_rows(spark, log_parts, scratch):
     folder, names = log_parts
     _run_in_steps(folder, names, lambda src: log_jobs.peek(
