@@ -5,7 +5,9 @@ counted as often as it occurs. Windows are sized after the items: as long as the
 that must stay untouched in a passage of at least the wanted similarity. All fingerprints
 within ``RADIUS`` bits of an item's are found, since at least one of ``RADIUS + 1`` blocks of
 bits must then be equal. Each hit is checked on the passage of the item's full length by
-exact similarity of weighted shingles, where a shingle weighs less the more items hold it.
+exact similarity of shingles: either all alike, so that text shared by many items hides no
+copy, or weighted, where a shingle weighs less the more different items hold it. The greater
+value counts. Weights come from all items, whatever group an item is in.
 
 Items are taken in groups of bounded size, each against all texts. Items of fewer than five
 words are no evidence and are left out, as are null texts.
@@ -22,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import Piece, filter_texts, pieces
+from keyflow.llm.storage import stored
+from keyflow.llm.texts import Piece, distinct, filter_texts, is_in, pieces
 
 WORDS = 5
 SIMILARITY = 0.75
@@ -66,33 +69,76 @@ def _run_sums(rows: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+@dataclass
+class Bag:
+    """The distinct shingles of an item, how often each occurs, and the weight of each."""
+
+    names: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass
 class Index:
-    """Fingerprints of item windows by width, with their item and place, and the shingle
-    weights of each item."""
+    """Fingerprints of item windows by width, with their item and place, and the shingles of
+    each item."""
 
     ids: list
     sizes: list[int]
-    bags: list[tuple[np.ndarray, np.ndarray]]
-    rare: tuple[np.ndarray, np.ndarray]
+    bags: list[Bag]
     windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
     blocks: dict[int, list[tuple[np.ndarray, np.ndarray]]]
 
 
-def build_index(items: list[tuple[object, str]]) -> Index:
-    """Index (item_id, text) rows."""
+def _runs(piece: Piece) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text of ``WORDS`` words or more, with its shingles in order."""
+    hashes, _ = piece.shingles(WORDS)
+    bounds = np.searchsorted(piece.word_rows, np.arange(piece.rows + 1))
+    for row in np.flatnonzero(np.diff(bounds) >= WORDS):
+        yield int(row), hashes[bounds[row]:bounds[row + 1] - WORDS + 1]
+
+
+def _repeats(benchmark: DataFrame) -> DataFrame:
+    """The shingles that several items hold: ``shingle`` and ``texts``, the number of different
+    items; items of the same shingles count once."""
+    def run(batches):
+        for batch in batches:
+            for _, piece in pieces(batch.column(0)):
+                sets = [distinct(own).view(np.int64) for _, own in _runs(piece)]
+                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.list_(pa.int64()))], names=["shingles"])
+
+    sets = benchmark.select("text").mapInArrow(run, "shingles array<bigint>").distinct()
+    return (sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.count("*").alias("texts")).where("texts > 1"))
+
+
+def _weights(names: np.ndarray, repeats: DataFrame) -> np.ndarray:
+    """The weight of each of the sorted shingles ``names``: 1 / number of items that hold it."""
+    shared = repeats.sparkSession.sparkContext.broadcast(names)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(is_in(batch.column(0).to_numpy().view(np.uint64), shared.value)))
+
+    found = repeats.mapInArrow(run, "shingle bigint, texts bigint").toPandas()  # len(names) at most
+    weights = np.ones(len(names))
+    weights[np.searchsorted(names, found["shingle"].to_numpy(np.int64).view(np.uint64))] = 1 / found["texts"].to_numpy(float)
+    return weights
+
+
+def build_index(items: list[tuple[object, str]], repeats: DataFrame) -> Index:
+    """Index (item_id, text) rows; ``repeats`` has the shingles that several items hold."""
     ids, runs = [], []
     for first, piece in pieces(pa.array([t for _, t in items], pa.string())):
-        hashes, whole = piece.shingles(WORDS)
-        rows = piece.word_rows[:len(hashes)]
-        for i in range(piece.rows):
-            own = hashes[(rows == i) & whole]
-            if len(own):
-                ids.append(items[first + i][0])
-                runs.append(own)
-    names, held = np.unique(np.concatenate([np.unique(r) for r in runs] or [np.zeros(0, np.uint64)]), return_counts=True)
-    index = Index(ids, list(map(len, runs)), [], (names, 1 / held), {}, {})
-    index.bags = [_bag(r, index.rare) for r in runs]
+        for row, own in _runs(piece):
+            ids.append(items[first + row][0])
+            runs.append(own)
+    names = distinct(np.concatenate(runs or [np.zeros(0, np.uint64)]))
+    weights = _weights(names, repeats)
+    index = Index(ids, list(map(len, runs)), [], {}, {})
+    for own in runs:
+        held, counts = np.unique(own, return_counts=True)
+        index.bags.append(Bag(held, counts, weights[np.searchsorted(names, held)]))
     found: dict[int, list] = {}
     for item, run in enumerate(runs):
         width = _width(len(run) + WORDS - 1) - WORDS + 1
@@ -113,18 +159,19 @@ def _block(prints: np.ndarray, k: int) -> np.ndarray:
     return prints.view(np.uint16).reshape(-1, RADIUS + 1)[:, k]
 
 
-def _bag(run: np.ndarray, rare: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of a run and the weight of each: occurrences times rarity."""
+def similarity(run: np.ndarray, item: Bag) -> float:
+    """Jaccard similarity of a run of shingles and an item, counting occurrences: plain or
+    weighted, whichever is greater. Shingles that the item lacks weigh as much as its own do on
+    average."""
     names, counts = np.unique(run, return_counts=True)
-    at = np.minimum(np.searchsorted(rare[0], names), len(rare[0]) - 1)
-    return names, counts * np.where(rare[0][at] == names, rare[1][at], 1.0)
-
-
-def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two bags."""
-    _, a, b = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
-    common = np.minimum(one[1][a], other[1][b]).sum()
-    return float(common / (one[1].sum() + other[1].sum() - common))
+    _, a, b = np.intersect1d(names, item.names, assume_unique=True, return_indices=True)
+    common, known = np.minimum(counts[a], item.counts[b]), counts[a]
+    best = 0.0
+    for weights in (np.ones(len(item.names)), item.weights):
+        total, both = item.counts @ weights, common @ weights[b]
+        other = known @ weights[b] + (len(run) - known.sum()) * total / item.counts.sum()
+        best = max(best, float(both / (total + other - both)))
+    return best
 
 
 def search(piece: Piece, index: Index, least: float = SIMILARITY) -> Iterator[tuple[int, int, int, float]]:
@@ -150,7 +197,7 @@ def search(piece: Piece, index: Index, least: float = SIMILARITY) -> Iterator[tu
             size = index.sizes[number]
             low, high = max(first, starts[row]), min(first + size, starts[row + 1] - WORDS + 1)
             if high > low:
-                like = similarity(_bag(hashes[low:high], index.rare), index.bags[number])
+                like = similarity(hashes[low:high], index.bags[number])
                 if like >= least:
                     key, value = (int(row), int(number)), (like, int(starts[row] - low))
                     best[key] = max(best.get(key, (0.0, 0)), value)
@@ -160,9 +207,11 @@ def search(piece: Piece, index: Index, least: float = SIMILARITY) -> Iterator[tu
 
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:
     """Indexes of at most ``GROUP_ITEMS`` items each, together of all."""
-    rows = iter(benchmark.select("item_id", "text").where(F.col("text").isNotNull()).toLocalIterator())
+    benchmark = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
+    repeats = stored(_repeats(benchmark))
+    rows = iter(benchmark.toLocalIterator())
     while group := [tuple(row) for row in islice(rows, GROUP_ITEMS)]:
-        yield build_index(group)
+        yield build_index(group, repeats)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:

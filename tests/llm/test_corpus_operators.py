@@ -119,6 +119,25 @@ def test_benchmark_passages_are_found(spark, docs, texts):
     assert contamination.find_passages(both, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("group_items", [1, 100])
+def test_edited_passages_of_repeated_items_are_found(spark, monkeypatch, group_items):
+    # made-up items: one held three times, and some that share most of their text
+    monkeypatch.setattr(contamination, "GROUP_ITEMS", group_items)
+    repeated, opening = prose(70, 50), prose(71, 30)
+    items = [(i, repeated) for i in range(3)] + [(i, f"{opening} {prose(70 + i, 20)}") for i in range(3, 8)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = []
+    for doc, (text, place) in enumerate([(repeated, 25), (items[3][1], 40)]):
+        words = text.split()
+        words[place] = "changed"
+        rows.append((doc, f"{prose(80)} {' '.join(words)} {prose(81)}"))
+    rows.append((2, f"{prose(80)} {opening} {prose(81)}"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in contamination.find_passages(docs, benchmark).collect()}
+    assert found == {key: pytest.approx(41 / 51) for key in [(0, 0), (0, 1), (0, 2), (1, 3)]}
+    assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_quotas_go_to_the_highest_quotients(spark):
     draw = random.Random(4)
     for seats in (0, 1, 7, 100):
