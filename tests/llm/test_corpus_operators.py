@@ -190,6 +190,40 @@ def test_licenses(spark):
     assert found == {1: ["Apache-2.0"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_published_license_notices(spark):
+    # the usual notices, with made-up names
+    gpl = ("Foo\nCopyright (C) 2020 A. Person\n\nThis program is free software; you can redistribute it and/or\nmodify it under the terms of "
+           "the GNU General Public License\nas published by the Free Software Foundation; either version {}\nof the License, or (at your option) any later version.\n")
+    bsd = ("Copyright (c) 2020, Foo Inc.\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, "
+           "are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n"
+           "   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of "
+           "conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n")
+    advertising = ("3. All advertising materials mentioning features or use of this software must\n   display the following acknowledgement:\n"
+                   "   This product includes software developed by Foo.\n\n")
+    names = ("3. Neither the name of Foo Inc. nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+             "   this software without specific prior written permission.\n\n")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\".\n"
+    mit = ("MIT License\n\nCopyright (c) 2020 A Person\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+           "associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, "
+           "modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, "
+           "subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.\n")
+    apache = ("   Licensed under the Apache License, Version 2.0 (the \"License\");\n   you may not use this file except in compliance with the License.\n")
+    cases = [
+        (gpl.format(2), ["GPL-2.0"]), (gpl.format(3), ["GPL-3.0"]), (gpl.format(3).replace("Foundation;", "Foundation,"), ["GPL-3.0"]),
+        (bsd + end, ["BSD-2-Clause"]), (bsd + names + end, ["BSD-3-Clause"]), (bsd + advertising + names + end, ["BSD-4-Clause"]),
+        (bsd + end + bsd + names + end, ["BSD-2-Clause", "BSD-3-Clause"]), (mit, ["MIT"]), (apache, ["Apache-2.0"]),
+        (bsd * 1500 + names, ["BSD-2-Clause", "BSD-3-Clause"]),
+        ("This project is licensed under the MIT License.", ["MIT"]), ("Some words\nReleased under the MIT License\nmore words", ["MIT"]),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+        ("This work is licensed under CC BY 4.0", ["CC-BY-4.0"]), ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]), ("Foo is released under GPLv2.", ["GPL-2.0"]),
+        ("This project is not licensed under the MIT License.", []), ("Ask whether it is licensed under the MIT License.", []),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    assert {r.doc_id: r.licenses for r in licenses.scan_licenses(table).collect()} == {i: held for i, (_, held) in enumerate(cases)}
+
+
 def test_url_rules_and_model(spark):
     # made-up addresses
     good = [f"https://{prose(i, 1).lower()}.org/articles/{i}" for i in range(150)]
