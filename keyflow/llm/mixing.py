@@ -72,31 +72,41 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, sh
     """``doc_id``, ``size``, ``source_size``, ``target`` (of the source) and ``taken`` (words the
     mix takes of the document, repeats counted) of every document. Texts without words, and
     null texts, have size 0 and give nothing."""
-    sized = stored(docs.select("doc_id", "source", words("text").alias("size")))
+    return _deal(docs, seed, weights, share, most_repeats, block_words, shard_words).drop("text_hash_")
+
+
+def _deal(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+          most_repeats: float = MOST_REPEATS, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """``mix`` with ``text_hash_``, which tells rows of one ``doc_id`` apart."""
+    sized = stored(docs.select("doc_id", "source", words("text").alias("size"), F.xxhash64("text").alias("text_hash_")))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats)
     total = F.sum("target").over(Window.partitionBy(F.lit(0)))
     sources = stored(apportion(sources, [], "source", "target", F.round(total / block_words))
                           .withColumn("shards", F.ceil((F.col("source_size") + 1) / shard_words)))
     dealt = (sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
              .select("d.*", "s.source_size", "s.target", "s.quota", "s.shards")
-             .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("shards"))))
+             .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash_"), F.col("shards"))))
     shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("quota").alias("blocks"))
     shards = apportion(shards, ["source"], "shard", "shard_size", F.col("blocks")).select(
         F.col("source").alias("source_"), F.col("shard").alias("shard_"), "shard_size",
         F.least(F.col("quota") * block_words, F.col("shard_size") * most_repeats).cast("long").alias("due"))
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
+    order = (Window.partitionBy("source", "shard")
+             .orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text_hash_"), "doc_id", "text_hash_", "size")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rounds = F.floor(F.col("due") / F.greatest("shard_size", F.lit(1)))
     rest = F.col("due") - rounds * F.col("shard_size") - (F.col("end") - F.col("size"))
     return (dealt.withColumn("end", F.sum("size").over(order))
             .join(shards, F.col("source").eqNullSafe(F.col("source_")) & (F.col("shard") == F.col("shard_")))
-            .select("doc_id", "size", "source_size", "target",
+            .select("doc_id", "text_hash_", "size", "source_size", "target",
                     (rounds * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))).cast("long").alias("taken")))
 
 
 def take_mix(docs: DataFrame, **parameters) -> DataFrame:
     """The documents of which ``mix`` takes words, with all their columns and ``taken``, which
-    replaces a column of that name. Rows that share a ``doc_id`` get the same number; rows
-    without one are left out."""
-    taken = mix(docs, **parameters).where(F.col("taken") > 0).groupBy("doc_id").agg(F.max("taken").alias("taken"))
+    replaces a column of that name. Copies that share a ``doc_id`` get equal parts of what the mix
+    takes of them; rows without a ``doc_id`` are left out."""
+    taken = (_deal(docs, **parameters).groupBy("doc_id", "text_hash_")
+             .agg(F.ceil(F.avg("taken")).alias("taken")).where(F.col("taken") > 0))
     columns = [c for c in docs.columns if c.lower() != "taken"]
-    return docs.select(*columns).join(taken, "doc_id").select(*columns, "taken")
+    return (docs.select(*columns, F.xxhash64("text").alias("text_hash_")).join(taken, ["doc_id", "text_hash_"])
+            .select(*columns, "taken"))

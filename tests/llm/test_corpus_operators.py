@@ -161,6 +161,16 @@ def test_mix_comes_near_the_targets(docs, texts):
     assert mixing.take_mix(docs).columns == ["doc_id", "text", "lang", "source", "n_chars", "score", "kept", "taken"]
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_of_one_id_reach_the_target(spark, doc_id):
+    rows = [(doc_id, prose(i, 100), "a") for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mixing.mix(table).collect()
+    assert found[0].target == 15_000 and sum(r.taken for r in found) == 15_000
+    if doc_id:
+        assert sum(r.taken for r in mixing.take_mix(table).collect()) == 15_000
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, prose(1), "a"), (1, prose(1), "a"), (2, prose(1), "a"), (None, prose(2), "b"), (3, prose(3), None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
