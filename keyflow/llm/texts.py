@@ -159,7 +159,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, Piece]]:
         first = last
 
 
-def annotate(docs: DataFrame, compute: Callable[[Piece], dict[str, np.ndarray]],
+def annotate(docs: DataFrame, compute: Callable[[Piece], dict[str, np.ndarray | pa.Array]],
              fields: str, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs`` with the columns ``fields`` (as DDL) that ``compute``
     returns for the texts. Computed columns replace kept ones of the same name."""
@@ -173,7 +173,7 @@ def annotate(docs: DataFrame, compute: Callable[[Piece], dict[str, np.ndarray]],
             for first, piece in pieces(batch.column(len(keep))):
                 found = compute(piece)
                 same = [batch.column(i).slice(first, piece.rows) for i in range(len(keep))]
-                yield pa.RecordBatch.from_arrays([*same, *(pa.array(found[a]) for a in added)],
+                yield pa.RecordBatch.from_arrays([*same, *(found[a] if isinstance(found[a], pa.Array) else pa.array(found[a]) for a in added)],
                                                  names=[*keep, *added])
 
     return docs.select(*map(_quoted, keep), F.col(_quoted(text)).alias("text_")).mapInArrow(run, schema)
