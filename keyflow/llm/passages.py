@@ -62,9 +62,9 @@ def _least(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _merge(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first row of each stretch of overlapping or touching spans, and where it ends. Rows of
-    an owner stand together, with rising starts and ends."""
+    an owner stand together, with rising starts and ends; a smaller start begins anew."""
     new = np.ones(len(starts), bool)
-    new[1:] = (owners[1:] != owners[:-1]) | (starts[1:] > ends[:-1])
+    new[1:] = (owners[1:] != owners[:-1]) | (starts[1:] > ends[:-1]) | (starts[1:] < starts[:-1])
     return np.flatnonzero(new), ends[np.append(new[1:], True)[:len(new)]]
 
 
@@ -114,14 +114,15 @@ def _questions(block: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     docs, twins, starts, ends, keys, content = (np.concatenate(c) for c in zip(*block, strict=True))
     gone = _least(keys ^ mix(content), docs) < docs
     cut = np.flatnonzero(gone)
-    first, cut_ends = _merge(docs[cut] ^ twins[cut], starts[cut], ends[cut])
+    first, cut_ends = _merge((docs[cut] << 24) + twins[cut], starts[cut], ends[cut])
     rows = np.concatenate([np.flatnonzero(~gone), cut[first]])
     sure = np.arange(len(rows)) >= len(rows) - len(first)
     ends = np.concatenate([ends[~gone], cut_ends])
     content = (content[rows] >> np.uint64(33)).astype(np.int32)
+    keys = (keys[rows] >> np.uint64(16)).view(np.int64)  # enough to part them; content tells them apart
     return pa.RecordBatch.from_arrays(
         [pa.array(docs[rows]), pa.array(twins[rows]), pa.array(starts[rows].astype(np.int32)),
-         pa.array((ends - starts[rows]).astype(np.int32)), pa.array(keys[rows].view(np.int64)), pa.array(content, mask=sure)],
+         pa.array((ends - starts[rows]).astype(np.int32)), pa.array(keys), pa.array(content, mask=sure)],
         names=["doc_id", "twin", "start", "length", "key", "content"])
 
 
@@ -139,35 +140,38 @@ def _send(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.compute.is_valid(batch.column(3)))
-            if not len(batch):
-                continue
-            piece, asks = _whole(batch.column(2)), batch.column(3)
-            text = np.repeat(np.arange(len(batch)), pa.compute.list_value_length(asks).to_numpy())
-            starts, lengths, keys, crowded = (c.to_numpy(zero_copy_only=False) for c in asks.flatten().flatten())
-            starts, lengths = starts.astype(np.int64), lengths.astype(np.int64)
-            strings = lengths[crowded] - width + 1
-            single = _ranges(starts[crowded], strings)
-            text = np.concatenate([text[~crowded], np.repeat(text[crowded], strings)])
-            starts = np.concatenate([starts[~crowded], single])
-            lengths = np.concatenate([lengths[~crowded], np.full(len(single), width)])
-            at = piece.bounds[text] + starts
-            docs, twins = (batch.column(i).to_numpy()[text] for i in (0, 1))
-            keys, gone = np.concatenate([keys[~crowded], np.zeros(len(single), np.int64)]), np.zeros(len(text), bool)
-            if len(single):
-                alone = slice(len(text) - len(single), None)
-                hashes = piece.hash_spans(at[alone], at[alone] + width, fold=False)
-                keys[alone], gone[alone] = hashes.view(np.int64), _least(hashes, docs[alone]) < docs[alone]
-            data = piece.data[_ranges(at[~gone], lengths[~gone])].tobytes()
-            bounds = np.zeros(len(text) + 1, np.int32)
-            np.cumsum(np.where(gone, 0, lengths), out=bounds[1:])
-            fragments = pa.Array.from_buffers(
-                pa.binary(), len(text), [pa.py_buffer(np.packbits(~gone, bitorder="little")), pa.py_buffer(bounds), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs), pa.array(twins), pa.array(starts.astype(np.int32)), pa.array(lengths.astype(np.int32)), pa.array(keys), fragments],
-                names=["doc_id", "twin", "start", "length", "key", "fragment"])
+            for first, piece in pieces(batch.column(2)):
+                yield _sent(batch.slice(first, piece.rows), piece, width)
     return run
 
 
+def _sent(texts: pa.RecordBatch, piece: Piece, width: int) -> pa.RecordBatch:
+    asks = texts.column(3)
+    text = np.repeat(np.arange(piece.rows), pa.compute.list_value_length(asks).to_numpy())
+    starts, lengths, keys, crowded = (c.to_numpy(zero_copy_only=False) for c in asks.flatten().flatten())
+    starts, lengths = starts.astype(np.int64), lengths.astype(np.int64)
+    strings = lengths[crowded] - width + 1
+    single = _ranges(starts[crowded], strings)
+    text = np.concatenate([text[~crowded], np.repeat(text[crowded], strings)])
+    starts = np.concatenate([starts[~crowded], single])
+    lengths = np.concatenate([lengths[~crowded], np.full(len(single), width)])
+    at = piece.bounds[text] + starts
+    docs, twins = (texts.column(i).to_numpy()[text] for i in (0, 1))
+    keys, gone = np.concatenate([keys[~crowded], np.zeros(len(single), np.int64)]), np.zeros(len(text), bool)
+    if len(single):
+        alone = slice(len(text) - len(single), None)
+        hashes = piece.hash_spans(at[alone], at[alone] + width, fold=False)
+        keys[alone], gone[alone] = hashes.view(np.int64), _least(hashes, docs[alone]) < docs[alone]
+    data = piece.data[_ranges(at[~gone], lengths[~gone])].tobytes()
+    bounds = np.zeros(len(text) + 1, np.int32)
+    np.cumsum(np.where(gone, 0, lengths), out=bounds[1:])
+    fragments = pa.Array.from_buffers(
+        pa.binary(), len(text), [pa.py_buffer(np.packbits(~gone, bitorder="little")), pa.py_buffer(bounds), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(docs), pa.array(twins), pa.array(starts.astype(np.int32)), pa.array(lengths.astype(np.int32)), pa.array(keys), fragments],
+        names=["doc_id", "twin", "start", "length", "key", "fragment"])
+
+
 def _match(width: int):
     """The parts to cut of fragments that come sorted by key; whole keys form a block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,26 +272,30 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "cuts", "kept"])
 
 
-def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``doc_id``, ``cuts`` (first byte and length of each part to cut, in order) and ``kept`` (the
-    other bytes) of every document. A byte is cut if it lies in a string of ``width`` bytes that
-    also starts in a document with a smaller ``doc_id``, an integer. Null texts are empty.
-    Rows that share a ``doc_id`` do not cut each other; rows without one stay whole."""
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("twin"), F.col("text").cast("string").alias("text"))
+def _compare(texts: DataFrame, width: int) -> DataFrame:
+    """Parts to cut that are certain, and with their ``key`` the fragments still to be compared."""
     asked = texts.where("doc_id IS NOT NULL").mapInArrow(
-        _ask(width), "doc_id bigint, twin bigint, start int, length int, key bigint, content int")
+        _ask(width), "doc_id bigint, twin int, start int, length int, key bigint, content int")
     by_key, by_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
     asked = asked.withColumns({"holder": F.min("doc_id").over(by_content)}).withColumns({
         "shared": F.min("doc_id").over(by_key) < F.max("doc_id").over(by_key), "mixed": F.min("content").over(by_key) < F.max("content").over(by_key),
         "crowded": F.count("*").over(by_key) > CROWD})
     sure = F.col("content").isNull() | (F.col("holder") < F.col("doc_id"))
-    found = stored(asked.where(sure | (F.col("shared") & F.col("mixed")))
+    return stored(asked.where(sure | (F.col("shared") & F.col("mixed")))
                    .select("doc_id", "twin", "start", "length", F.when(~sure, F.col("key")).alias("key"), "crowded"))
 
+
+def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``doc_id``, ``cuts`` (first byte and length of each part to cut, in order) and ``kept`` (the
+    other bytes) of every document. A byte is cut if it lies in a string of ``width`` bytes that
+    also starts in a document with a smaller ``doc_id``, an integer. Null texts are empty.
+    Rows that share a ``doc_id`` do not cut each other; rows without one stay whole."""
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.shiftrightunsigned(F.xxhash64("text"), 40).cast("int").alias("twin"), F.col("text").cast("string").alias("text"))
+    found = _compare(texts, width)
     asks = found.where("key IS NOT NULL").groupBy("doc_id", "twin").agg(F.collect_list(F.struct("start", "length", "key", "crowded")).alias("asks"))
     sent = (texts.join(asks, ["doc_id", "twin"], "left")
-            .mapInArrow(_send(width), "doc_id bigint, twin bigint, start int, length int, key bigint, fragment binary"))
-    cuts = sent.repartition("key").sortWithinPartitions("key").mapInArrow(_match(width), "doc_id bigint, twin bigint, start int, length int")
+            .mapInArrow(_send(width), "doc_id bigint, twin int, start int, length int, key bigint, fragment binary"))
+    cuts = sent.repartition("key").sortWithinPartitions("key").mapInArrow(_match(width), "doc_id bigint, twin int, start int, length int")
     cuts = cuts.unionByName(found.where("key IS NULL").select("doc_id", "twin", "start", "length"))
     cuts = cuts.groupBy("doc_id", "twin").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
     return (texts.join(cuts, ["doc_id", "twin"], "left").select("doc_id", "text", "cuts")
