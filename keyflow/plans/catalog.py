@@ -69,6 +69,7 @@ BATCH_JOBS.update({
     "join_window_coverage": joins.join_window_coverage,
     "paid_clicks_report": joins.paid_clicks_report,
     "lock_wait_blame": locks.lock_wait_blame,
+    "lock_deadlocks": locks.lock_deadlocks,
     "group_rebalance_gaps": groups.group_rebalance_gaps,
     "partition_handovers": groups.partition_handovers,
     "restart_list": membership.restart_list,

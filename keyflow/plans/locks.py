@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.time import millis
 from keyflow.session import materialize
+from keyflow.operators.deadlocks import deadlocks as find_deadlocks
 from keyflow.operators import locks as lk
 from keyflow.operators import membership as m
 from keyflow.plans.common import instant_or, table
@@ -70,3 +71,8 @@ def lock_wait_blame(spark: SparkSession, data_dir: str) -> DataFrame:
     req = _req(spark, data_dir)
     last = req.agg(F.greatest(F.max(millis("requested")), F.max(millis("removed")))).scalar()
     return lk.wait_blame(req, last)
+
+
+def lock_deadlocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks that block each other for good, each waiting for a lock that another of them holds."""
+    return find_deadlocks(table(spark, data_dir, "task_locks"))

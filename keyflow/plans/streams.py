@@ -128,6 +128,8 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLICKS, PAYMENTS, TIERS = "checkout-clicks", "payments", "customer-tier"
+RAW_PAIRS = ("key_bytes binary, a_partition int, a_offset long, b_partition int, b_offset long, ts timestamp, "
+             "value_bytes binary, batch_id long")
 PAIR_COLUMNS = ["key", "a_partition", "a_offset", "b_partition", "b_offset", "ts", "value"]
 
 
@@ -146,12 +148,22 @@ def interval_join_late(spark: SparkSession, data_dir: str, a_topic: str = CLICKS
 def join_enrich_stream(spark: SparkSession, data_dir: str, a_topic: str = CLICKS,
                        b_topic: str = PAYMENTS, table_topic: str = TIERS, window_ms: int = 1,
                        grace_ms: int | None = None) -> DataFrame:
-    """Windowed join plus as-of enrichment as linked continuous queries."""
+    """Windowed join plus as-of enrichment as a continuous query."""
     from keyflow.streaming import joins as sj
     run = ks.new_run_dir(spark, "join_enrich_stream")
     sj.join_enrich_stream(spark, _src(data_dir), a_topic, b_topic, table_topic, window_ms,
                           f"{run}/out", f"{run}/work", grace_ms, end_of_input=True)
-    return spark.read.parquet(f"{run}/out").select(*PAIR_COLUMNS)
+    return read_batches(spark, f"{run}/out", f"{sj.PAIR_SCHEMA}, batch_id long").select(*PAIR_COLUMNS)
+
+
+def raw_join_feed(spark: SparkSession, raw: DataFrame | str, a_topic: str = CLICKS, b_topic: str = PAYMENTS,
+                  table_topic: str = TIERS, window_ms: int = 1) -> DataFrame:
+    """The enriched join on a stream of raw records, published in binary form."""
+    from keyflow.streaming import joins as sj
+    run = ks.new_run_dir(spark, "raw_join_feed")
+    sj.raw_join_stream(spark, raw, a_topic, b_topic, table_topic, window_ms, f"{run}/out", f"{run}/quarantine",
+                       f"{run}/work", end_of_input=True)
+    return read_batches(spark, f"{run}/out", RAW_PAIRS).drop("batch_id")
 
 
 def rate_limited_consume(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",

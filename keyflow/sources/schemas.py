@@ -42,6 +42,10 @@ LOCK_REQUESTS = _schema(("resource", StringType()), ("seq", LongType()),
 LOCK_CLAIMS = _schema(("claim_id", LongType()), ("resource", StringType()),
                       ("claimant", StringType()), ("at", TimestampType()))
 
+# Lock requests of tasks that need several locks.
+TASK_LOCKS = _schema(("resource", StringType()), ("seq", LongType()), ("task_id", LongType()),
+                     ("requested", TimestampType()), ("removed", TimestampType()))
+
 # Topic settings.
 TOPIC_CONFIG = _schema(("topic", StringType()), ("partitions", IntegerType()),
                        ("cleanup_policy", StringType()), ("retention_ms", LongType()),
@@ -56,5 +60,6 @@ BY_NAME = {
     "member_commits": MEMBER_COMMITS,
     "lock_requests": LOCK_REQUESTS,
     "lock_claims": LOCK_CLAIMS,
+    "task_locks": TASK_LOCKS,
     "topic_config": TOPIC_CONFIG,
 }

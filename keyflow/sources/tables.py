@@ -59,13 +59,17 @@ def _split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def read_stream(spark: SparkSession, path: str, declared: StructType,
+def read_stream(spark: SparkSession, path: str | DataFrame, declared: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read Parquet at ``path`` as a stream with the declared schema, from the earliest file.
+    """Read Parquet at ``path`` as a stream with the declared schema, from the earliest file. A
+    stream from elsewhere, such as a live topic, can be given instead of a path.
 
     The files present at start are checked against the declared schema; files that arrive
     later are read with it and fail the query if their types do not fit.
     """
+    if isinstance(path, DataFrame):
+        check_schema(path.schema, declared, "the stream")
+        return path.select(*declared.fieldNames())
     check_schema(spark.read.parquet(path).schema, declared, path)
     folder, name = _split_file_path(spark, path)
     reader = spark.readStream.schema(declared)

@@ -5,27 +5,23 @@ both inputs: a record is kept in join state until the watermark passes its time
 grace period plus the window, so out-of-order records within grace still find their
 partners and state stays bounded. Redelivered copies are dropped within the watermark.
 
-``enrich_stream`` attaches to each joined pair the table version current at the pair's
-time. Pairs and table records are unioned and grouped by key in a stateful function:
-pairs wait until the watermark passes their time (so no earlier table version can still
-arrive), then take the newest version at or before their time. Per key the state keeps
-the pending pairs, the newest version at or below the watermark and any later versions.
+``join_enrich_stream`` adds to each pair the table version current at the pair's time
+(``slices.JoinEnrich``); ``raw_join_stream`` does so on raw binary records.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyflow.functions.text import NULL_TEXT
-from keyflow.sources.schemas import LOG_RECORDS
+from keyflow.functions.wire import encode_int_key, encode_utf8
+from keyflow.operators.joins import PAIR_KEY
+from keyflow.operators.wire import decode, quarantined
+from keyflow.sources.schemas import LOG_RECORDS, WIRE_RECORDS
 from keyflow.sources.tables import of_topic, read_stream
 from keyflow.streaming.runner import run_available
+from keyflow.streaming.sinks import write_batch_once
+from keyflow.streaming.slices import JoinEnrich
 
 PAIR_SCHEMA = ("key int, a_partition int, a_offset long, b_partition int, b_offset long, "
                "ts timestamp, value string")
@@ -83,124 +79,48 @@ def interval_join_stream(spark: SparkSession, source: str, a_topic: str, b_topic
                          checkpoint, trigger=trigger)
 
 
-# Union layout of enrichment input: side 0 = table version, 1 = pair, 2 = end marker.
-_UNION = ("key int, side int, ts timestamp, t_offset long, t_partition int, value string, "
-          "a_partition int, a_offset long, b_partition int, b_offset long")
-_STATE = "versions string, pending string"
-
-
-def _pick(versions: list, ts_ms: int):
-    """Newest version (ts, offset, partition) at or before ts_ms; None when none."""
-    best = None
-    for v in versions:
-        if v[0] <= ts_ms and (best is None or tuple(v[:3]) > tuple(best[:3])):
-            best = v
-    return best
-
-
-def _enrich_key(null_text: str):
-    def run(key: tuple, batches: Iterator[pd.DataFrame],
-            state: GroupState) -> Iterator[pd.DataFrame]:
-        if pd.isna(key[0]):  # the end marker; pairs and table versions always have a key
-            return
-        versions, pending = ([], []) if not state.exists else \
-            (json.loads(state.get[0]), json.loads(state.get[1]))
-        if not state.hasTimedOut:
-            for df in batches:
-                for r in df.itertuples(index=False):
-                    ts_ms = int(pd.Timestamp(r.ts).value // 1_000_000)
-                    value = None if pd.isna(r.value) else r.value
-                    if r.side == 0:
-                        versions.append([ts_ms, int(r.t_offset), int(r.t_partition), value])
-                    else:
-                        pending.append([ts_ms, int(r.a_partition), int(r.a_offset),
-                                        int(r.b_partition), int(r.b_offset), value])
-        watermark = state.getCurrentWatermarkMs()
-        ready = [p for p in pending if p[0] <= watermark]
-        pending = [p for p in pending if p[0] > watermark]
-        out = []
-        for p in ready:
-            v = _pick(versions, p[0])
-            tail = v[3] if v is not None and v[3] is not None else null_text
-            out.append((key[0], p[1], p[2], p[3], p[4],
-                        pd.Timestamp(p[0], unit="ms"), p[5] + tail))
-        # keep the newest version at or below the watermark and every later one
-        floor = _pick(versions, watermark)
-        versions = [v for v in versions if v[0] > watermark or v is floor]
-        if pending or versions:
-            state.update((json.dumps(versions), json.dumps(pending)))
-            if pending:
-                state.setTimeoutTimestamp(max(min(p[0] for p in pending), watermark + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["key", "a_partition", "a_offset", "b_partition",
-                                             "b_offset", "ts", "value"])
-    return run
-
-
-def enrich_stream(pairs: DataFrame, table: DataFrame, grace_ms: int,
-                  markers: DataFrame | None = None, null_text: str = NULL_TEXT) -> DataFrame:
-    """Streaming as-of enrichment of joined pairs from a changing table stream."""
-    p = pairs.select("key", F.lit(1).alias("side"), "ts",
-                     F.lit(None).cast("long").alias("t_offset"),
-                     F.lit(None).cast("int").alias("t_partition"), "value",
-                     "a_partition", "a_offset", "b_partition", "b_offset")
-    t = table.where(F.col("key").isNotNull()).select(
-        "key", F.lit(0).alias("side"), "ts", F.col("offset").alias("t_offset"),
-        F.col("partition").alias("t_partition"), "value",
-        *[F.lit(None).cast(c).alias(n) for n, c in
-          (("a_partition", "int"), ("a_offset", "long"), ("b_partition", "int"),
-           ("b_offset", "long"))])
-    union = p.unionByName(t)
-    if markers is not None:
-        union = union.unionByName(markers.select(*[F.col(c) for c in union.columns]))
-    keyed = union.withWatermark("ts", f"{grace_ms} milliseconds")
-    return keyed.groupBy("key").applyInPandasWithState(
-        _enrich_key(null_text), PAIR_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def end_of_input_marker(spark: SparkSession, folder: str) -> None:
-    """Append a far-future marker row to ``folder`` so every pending pair is released
-    when a finite replay ends (the marker has no key).
-
-    The marker moves the saved watermark past all times, so input that arrives after it
-    counts as late: write it only when no more input will come."""
-    row = spark.createDataFrame(
-        [(None, 2, pd.Timestamp("2200-01-01").to_pydatetime(), None, None, None,
-          None, None, None, None)], _UNION)
-    row.coalesce(1).write.mode("append").parquet(folder)
-
-
-def join_enrich_stream(spark: SparkSession, source: str, a_topic: str, b_topic: str,
+def join_enrich_stream(spark: SparkSession, source: str | DataFrame, a_topic: str, b_topic: str,
                        table_topic: str, window_ms: int, out_folder: str, work: str,
                        grace_ms: int | None = None, end_of_input: bool = False,
                        max_files_per_trigger: int | None = None,
-                       trigger: str | None = None):
-    """Windowed join plus as-of enrichment as two linked continuous queries.
-
-    The join writes pairs to ``work``/pairs; the enrichment reads them and the table topic
-    as streams and writes enriched rows to ``out_folder``. Its watermark delay covers the
-    join's grace plus the window. Pairs that wait for the watermark stay in the checkpoint and
-    come out in a later run; in the last one, ``end_of_input`` writes a marker that releases
-    all of them, after which no more input may follow. With ``trigger`` both queries run
-    continuously and are returned (no end marker is written).
+                       trigger: str | None = None, **how):
+    """Windowed join plus as-of enrichment as one continuous query over a stream of log records.
+
+    Final rows go to ``out_folder``, one batch at a time (``sinks.read_batches``). Pairs that wait
+    for late records come out in a later run; in the last one, ``end_of_input`` writes all of
+    them. With ``trigger`` the running query is returned. ``how`` may hold ``joiner``, ``enricher`` and
+    ``null_text`` (see ``slices.JoinEnrich``).
     """
     grace = DEFAULT_GRACE_MS - window_ms if grace_ms is None else grace_ms
-    join_query = interval_join_stream(spark, source, a_topic, b_topic, window_ms,
-                                      f"{work}/pairs", f"{work}/ck-join", grace,
-                                      max_files_per_trigger, trigger)
-    pairs = spark.readStream.schema(PAIR_SCHEMA).parquet(f"{work}/pairs")
-    table = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), table_topic)
-    # the marker folder is always a source, so runs with and without an end marker share
-    # one checkpoint
-    spark.createDataFrame([], _UNION).write.mode("append").parquet(f"{work}/markers")
-    markers = spark.readStream.schema(_UNION).parquet(f"{work}/markers")
-    enriched = enrich_stream(pairs, table, grace + window_ms, markers)
-    writer = enriched.writeStream.format("parquet").option("path", out_folder)
-    if trigger:
-        return join_query, run_available(writer, f"{work}/ck-enrich", trigger=trigger)
-    run_available(writer, f"{work}/ck-enrich")
-    if end_of_input:
-        end_of_input_marker(spark, f"{work}/markers")
-        run_available(writer, f"{work}/ck-enrich")
+    job = JoinEnrich(a_topic, b_topic, table_topic, window_ms, grace, **how)
+    records = read_stream(spark, source, LOG_RECORDS, max_files_per_trigger)
+    writer = records.writeStream.foreachBatch(lambda rows, batch_id: job.advance(rows, batch_id, out_folder, work))
+    query = run_available(writer, f"{work}/checkpoint", trigger=trigger)
+    if end_of_input and not trigger:
+        job.close(spark, out_folder, work)
+    return query
+
+
+def encode_pairs(rows: DataFrame) -> DataFrame:
+    """Joined rows with key and value in the log's binary form."""
+    return rows.select(encode_int_key("key").alias("key_bytes"), *PAIR_KEY, "ts", encode_utf8("value").alias("value_bytes"))
+
+
+def raw_join_stream(spark: SparkSession, source: str | DataFrame, a_topic: str, b_topic: str,
+                    table_topic: str, window_ms: int, out_folder: str, quarantine: str, work: str,
+                    grace_ms: int | None = None, end_of_input: bool = False,
+                    max_files_per_trigger: int | None = None, trigger: str | None = None, **how):
+    """``join_enrich_stream`` on raw binary records of several topics in one stream. Records whose key
+    is not a 4-byte integer go to ``quarantine``; results are written in binary form."""
+    grace = DEFAULT_GRACE_MS - window_ms if grace_ms is None else grace_ms
+    job = JoinEnrich(a_topic, b_topic, table_topic, window_ms, grace, **how)
+
+    def advance(raw: DataFrame, batch_id: int) -> None:
+        write_batch_once(quarantined(raw), quarantine, batch_id)
+        job.advance(decode(raw), batch_id, out_folder, work, encode_pairs)
+
+    raw = read_stream(spark, source, WIRE_RECORDS, max_files_per_trigger)
+    query = run_available(raw.writeStream.foreachBatch(advance), f"{work}/checkpoint", trigger=trigger)
+    if end_of_input and not trigger:
+        job.close(spark, out_folder, work, encode_pairs)
+    return query

@@ -78,3 +78,18 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/batch_id=*")
+
+
+def read_batch(spark: SparkSession, folder: str, batch_ids: int | list[int], schema) -> DataFrame:
+    """The rows of some batches of ``folder``; no other batch is listed or opened."""
+    batch_ids = [batch_ids] if isinstance(batch_ids, int) else batch_ids
+    if not batch_ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(batch_path(folder, i) for i in batch_ids))
+
+
+def last_batch(spark: SparkSession, folder: str) -> int | None:
+    """The number of the last batch written to ``folder``."""
+    fs, hpath = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((int(n.split("=")[1]) for n in names if n.startswith("batch_id=")), default=None)

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from keyflow.functions.wire import decode_int_key, decode_utf8, encode_int_key, encode_utf8
 from keyflow.operators import joins as j
 from keyflow.operators import membership as m
+from keyflow.plans import streams
 from keyflow.plans.common import table
 from keyflow.sources.tables import of_topic
 from keyflow.streaming import joins as sj
@@ -82,20 +84,57 @@ def test_interval_join_stream_drops_only_late_rows(spark, scratch, tmp_path):
     assert {(0, 0), (1, 1), (2, 3)} <= got <= {(0, 0), (1, 1), (2, 3), (0, 2)}
 
 
-def test_join_enrich_stream_equals_batch(spark, odd, log_parts, scratch):
+def _feed(spark, odd):
+    log = table(spark, odd, "log_records")
+    return j.join_enrich(of_topic(log, "checkout-clicks"), of_topic(log, "payments"), of_topic(log, "customer-tier"), 1)
+
+
+@pytest.mark.parametrize("grace_ms", [None, 0])
+def test_join_enrich_stream_equals_batch(spark, odd, log_parts, scratch, grace_ms):
     folder, names = log_parts
     src = f"{scratch}/stream"
-    # a restart with new input between two deliveries loses nothing
+    # a restart with new input between two deliveries loses nothing, nor does a clock that follows closely
     for part, last in ((names[:2], False), (names[2:], True)):
         deliver(folder, part, src)
         sj.join_enrich_stream(spark, src, "checkout-clicks", "payments", "customer-tier", 1,
-                              f"{scratch}/out", f"{scratch}/work", end_of_input=last,
-                              max_files_per_trigger=2)
-    got = spark.read.parquet(f"{scratch}/out").select(*PAIRS)
-    log = table(spark, odd, "log_records")
-    want = j.join_enrich(of_topic(log, "checkout-clicks"), of_topic(log, "payments"),
-                         of_topic(log, "customer-tier"), 1)
-    assert spark_rows(got)[1] == spark_rows(want)[1]
+                              f"{scratch}/out", f"{scratch}/work", grace_ms, end_of_input=last,
+                              max_files_per_trigger=1)
+    got = read_batches(spark, f"{scratch}/out", f"{sj.PAIR_SCHEMA}, batch_id long")
+    assert got.select("batch_id").distinct().count() >= 4
+    assert spark_rows(got.select(*PAIRS))[1] == spark_rows(_feed(spark, odd))[1]
+
+
+def test_running_join_keeps_up_with_a_backlog(spark, odd, log_parts, scratch):
+    folder, names = log_parts
+    deliver(folder, names, f"{scratch}/stream")
+    query = sj.join_enrich_stream(spark, f"{scratch}/stream", "checkout-clicks", "payments", "customer-tier", 1, f"{scratch}/out",
+                                  f"{scratch}/work", 0, max_files_per_trigger=1, trigger="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    got = read_batches(spark, f"{scratch}/out", f"{sj.PAIR_SCHEMA}, batch_id long").select(*PAIRS)
+    last = table(spark, odd, "log_records").where("topic IN ('checkout-clicks', 'payments', 'customer-tier') AND key IS NOT NULL").agg(F.max("ts")).first()[0]
+    assert spark_rows(got)[1] == spark_rows(_feed(spark, odd).where(F.col("ts") < F.lit(last)))[1]
+
+
+@pytest.mark.parametrize("steps", [(4,), (1, 3, 4)])
+def test_raw_join_equals_typed_join(spark, odd, scratch, tmp_path, steps):
+    log = table(spark, odd, "log_records").where("topic != 'acct-state'")
+    raw = log.select(encode_int_key("key").alias("key"), encode_utf8("value").alias("value"), "topic", "partition", "offset",
+                     F.col("ts").alias("timestamp"), F.lit(0).alias("timestampType"))
+    # made-up records whose keys are no integers
+    bad = raw.limit(5).withColumns({"key": F.encode(F.lit("ab"), "UTF-8"), "offset": F.col("offset") + 10**9})
+    raw.unionByName(bad).coalesce(1).write.parquet(str(tmp_path / "all"))
+    names = split(str(tmp_path / "all"), str(tmp_path), 4, order_by=["timestamp"])
+    done = 0
+    for upto in steps:
+        deliver(str(tmp_path), names[done:upto], f"{scratch}/stream")
+        done = upto
+        sj.raw_join_stream(spark, f"{scratch}/stream", "checkout-clicks", "payments", "customer-tier", 1, f"{scratch}/out",
+                           f"{scratch}/bad", f"{scratch}/work", end_of_input=upto == 4)
+    got = read_batches(spark, f"{scratch}/out", streams.RAW_PAIRS)
+    decoded = got.select(decode_int_key("key_bytes").alias("key"), *PAIRS[1:-1], decode_utf8("value_bytes").alias("value"))
+    assert spark_rows(decoded)[1] == spark_rows(_feed(spark, odd))[1]
+    assert read_batches(spark, f"{scratch}/bad", "offset long, reason string, batch_id long").where("offset >= 1000000000").count() == 5
 
 
 @pytest.fixture(scope="module")
@@ -192,7 +231,7 @@ def test_extreme_keys_and_groups_are_kept(spark, scratch):
     rows.selectExpr("*", f"{at} AS ts").coalesce(1).write.parquet(f"{scratch}/log")
     sj.join_enrich_stream(spark, f"{scratch}/log", "a", "b", "t", 1, f"{scratch}/out", f"{scratch}/work",
                           end_of_input=True)
-    assert [r.value for r in spark.read.parquet(f"{scratch}/out").collect()] == ["xyz"]
+    assert [r.value for r in read_batches(spark, f"{scratch}/out", f"{sj.PAIR_SCHEMA}, batch_id long").collect()] == ["xyz"]
     beats = spark.range(1).selectExpr("-1L AS group_id", "'m' AS member_id", "'app' AS app_name", f"{at} AS ts")
     beats.write.parquet(f"{scratch}/beats")
     sm.run_membership(spark, f"{scratch}/beats", "changes", f"{scratch}/changes", f"{scratch}/work2", end_of_input=True)
