@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow import session as ks
 from keyflow.operators import logs as lg
 from keyflow.plans.common import instant, instant_or, table, topic
-from keyflow.sources import folders
+from keyflow.sources import folders, text_index
 
 
 def _log(spark, data_dir):
@@ -168,3 +170,15 @@ def retain_folder(spark: SparkSession, log_folder: str, config_path: str, now=No
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, the largest partition's share and the key that dominates it."""
     return lg.partition_skew(_log(spark, data_dir))
+
+
+#: What support and fraud teams look for most.
+SEARCHED = ["_frozen:7", "tier=staff;region=north", "東京", "sku4242"]
+
+
+def search_log(spark: SparkSession, log: str, texts: list[str] | None = None, index: str | None = None) -> DataFrame:
+    """Records of the log folder ``log`` whose value contains one of ``texts``. Give ``index`` a lasting folder to
+    prepare each file of the log only once."""
+    rows, report = text_index.search(spark, log, index or ks.new_run_dir(spark, "text_index"), SEARCHED if texts is None else texts)
+    logging.getLogger(__name__).info("text search: %s", report)
+    return rows

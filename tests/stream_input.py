@@ -19,7 +19,7 @@ def split(src: str, folder: str, parts: int, order_by: list[str] | None = None)
     names = []
     for i in range(parts):
         name = f"part-{i:05d}.parquet"
-        pq.write_table(table.slice(i * step, step), f"{folder}/_all/{name}")
+        pq.write_table(table.slice(i * step, step), f"{folder}/_all/{name}", coerce_timestamps="us")
         names.append(name)
     return names
 
