@@ -69,7 +69,7 @@ def _repeated_lines(piece: Piece, places: np.ndarray, salt: np.ndarray) -> tuple
     breaks = np.flatnonzero(piece.data == 10)
     starts = np.union1d(piece.bounds[:-1], breaks + 1)
     starts = starts[starts < len(piece.data)]
-    ends = np.append(starts[1:], len(piece.data))
+    ends = np.append(starts[1:], len(piece.data))[:len(starts)]
     ends = ends - ((ends > starts) & (piece.data[np.maximum(ends, 1) - 1] == 10))
     word_starts = piece.spans[0]
     full = np.searchsorted(word_starts, ends) > np.searchsorted(word_starts, starts)

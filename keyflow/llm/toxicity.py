@@ -1,8 +1,8 @@
 """Toxicity classifier: a factorization machine over hashed terms.
 
 The terms of a text are its words and their beginnings, so inflected and decorated forms of
-an insult share a term. Of all hashed terms the model keeps those that point to toxic
-texts best, each counted once per text, so long texts are not judged by their length. Besides
+an insult share a term. Of all hashed terms the model keeps every one that points to toxic texts
+beyond doubt, each counted once per text, so long texts are not judged by their length. Besides
 a weight, every term has a short vector; the products of two vectors score terms that occur
 together, such as an insult and the mention of a group. Null and empty texts hold no term and
 score as the model's constant says.
@@ -21,7 +21,9 @@ from keyflow.llm.texts import Piece, annotate, distinct, mix, pieces
 
 SAMPLE_ROWS = 30_000
 THRESHOLD = 0.7
-TERMS = 256
+#: The least evidence for a term: the log-likelihood ratio of its texts being toxic more often than others.
+EVIDENCE = 16.0
+MIN_TEXTS = 4
 _SLOT_BITS = 20
 _BEGINNINGS = (3, 4, 5, 6, 7, 8)
 
@@ -87,7 +89,7 @@ def _count_terms(batches):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
-                 sample_rows: int = SAMPLE_ROWS, terms: int = TERMS) -> Machine:
+                 sample_rows: int = SAMPLE_ROWS, evidence: float = EVIDENCE) -> Machine:
     """Learn from the sampled rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1; rows with
     null are skipped). ``learn`` says which rows may be learned from."""
     sample = _sample(docs, labels, learn, sample_rows)
@@ -95,9 +97,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     n1, n0 = int(totals.get(True, 0)), int(totals.get(False, 0))
     counts = (sample.select("toxic", "text").mapInArrow(_count_terms, "slot bigint, ones bigint, texts bigint")
               .groupBy("slot").agg(F.sum("ones").alias("a"), (F.sum("texts") - F.sum("ones")).alias("b")))
-    share1, share0 = (F.col("a") + 0.5) / (n1 + 1), (F.col("b") + 0.5) / (n0 + 1)
-    best = (counts.where((F.col("a") + F.col("b") >= 4) & (share1 > share0))
-            .orderBy(F.desc((share1 - share0) * F.log(share1 / share0)), "slot").limit(terms).toPandas())
+    a, b = F.col("a").cast("double"), F.col("b").cast("double")
+    share = F.lit((n1 + 0.5) / (n1 + n0 + 1))
+    ratio = 2 * (F.when(a > 0, a * F.log(a / ((a + b) * share))).otherwise(0.0) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - share)))).otherwise(0.0))
+    best = counts.where((a + b >= MIN_TEXTS) & (a > (a + b) * share) & (ratio >= evidence)).select("slot").toPandas()  # 2**20 at most
     slots = np.sort(best["slot"].to_numpy(np.int64))
     place = np.full(1 << _SLOT_BITS, len(slots), np.int32)
     place[slots] = np.arange(len(slots))
@@ -109,32 +112,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
         return {"terms": np.split(found, np.searchsorted(rows, np.arange(1, piece.rows)))}
 
     rows = annotate(sample, kept, "terms array<int>", ["doc_id", "toxic"]).toPandas().sort_values(["doc_id", "toxic"])
-    held = np.zeros((len(rows), len(slots)), np.float32)
-    for i, found in enumerate(rows["terms"]):
-        held[i, np.asarray(found, np.int64)] = 1
-    return Machine(place, *_descend(held, rows["toxic"].to_numpy(np.float32)))
+    found = [np.asarray(own, np.int64) for own in rows["terms"]]
+    texts = np.repeat(np.arange(len(found)), [len(own) for own in found])
+    return Machine(place, *_descend(texts, np.concatenate([*found, np.zeros(0, np.int64)]), len(slots), rows["toxic"].to_numpy(float)))
 
 
-def _descend(held: np.ndarray, labels: np.ndarray, width: int = 4, steps: int = 300, rate: float = 0.03,
+def _descend(texts: np.ndarray, held: np.ndarray, terms: int, labels: np.ndarray, width: int = 4, steps: int = 300, rate: float = 0.03,
              ridge: float = 1e-4) -> tuple[float, np.ndarray, np.ndarray]:
-    """Constant, weights and vectors by Adam on the ridge-penalised logistic loss."""
-    rows, terms = held.shape
+    """Constant, weights and vectors by Adam on the ridge-penalised logistic loss. Text ``texts[i]`` holds
+    term ``held[i]``."""
+    rows = len(labels)
     one = (labels.sum() + 1) / (rows + 2)
     shares = np.where(labels > 0, np.sqrt((1 - one) / one), 1) / max(rows, 1)  # toxic texts are rare
-    start = np.random.default_rng(1).normal(0, 0.01, (terms, width))
-    values = np.concatenate([[np.log(one / (1 - one))], np.zeros(terms), start.ravel()]).astype(np.float32)
+    start = np.random.default_rng(1).normal(0, 0.01, (width, terms))
+    values = np.concatenate([[np.log(one / (1 - one))], np.zeros(terms), start.ravel()])
     mean, spread = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, steps + 1 if rows and terms else 1):
-        weights, vectors = values[1:terms + 1], values[terms + 1:].reshape(terms, width)
-        sums = held @ vectors
-        total = values[0] + held @ weights + ((sums**2).sum(1) - held @ (vectors**2).sum(1)) / 2
+    for step in range(1, steps + 1 if len(held) else 1):
+        weights, vectors = values[1:terms + 1], values[terms + 1:].reshape(width, terms)
+        sums = np.stack([np.bincount(texts, v[held], rows) for v in vectors])
+        own = weights - (vectors**2).sum(0) / 2  # a term does not meet itself
+        total = values[0] + np.bincount(texts, own[held], rows) + (sums**2).sum(0) / 2
         error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels) * shares
-        back = held.T @ error
-        slope = np.concatenate([[error.sum()], back + ridge * weights,
-                                (held.T @ (error[:, None] * sums) - back[:, None] * vectors + ridge * vectors).ravel()])
+        back = np.bincount(held, error[texts], terms)
+        met = np.stack([np.bincount(held, (error * s)[texts], terms) for s in sums])
+        slope = np.concatenate([[error.sum()], back + ridge * weights, (met - back * vectors + ridge * vectors).ravel()])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-        values = (values - rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return float(values[0]), values[1:terms + 1], values[terms + 1:].reshape(terms, width)
+        values = values - rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+    return float(values[0]), values[1:terms + 1], values[terms + 1:].reshape(width, terms).T
 
 
 def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:

@@ -266,3 +266,25 @@ def test_toxicity_learns_words_and_their_forms(spark):
     labels = table.select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     scores = toxicity.score_toxicity(table, toxicity.fit_toxicity(table, labels, F.col("doc_id") < 300)).where("doc_id >= 300").collect()
     assert all((r.score >= toxicity.THRESHOLD) == (r.doc_id % 4 == 0) for r in scores)
+
+
+def test_many_insults_are_learned(spark):
+    # made-up insults, each in a few of many made-up texts
+    insults = [f"{prose(2000 + i, 1).lower()}{i}grob" for i in range(150)]
+    rows = [(i, f"{prose(i, 25)} {insults[i // 5 % 150] if i % 5 == 0 else 'calm'} {prose(i + 9000, 25)}") for i in range(7500)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    labels = table.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    scores = toxicity.score_toxicity(table, toxicity.fit_toxicity(table, labels, F.col("doc_id") < 6000)).where("doc_id >= 6000").collect()
+    found = {r.doc_id for r in scores if r.score >= toxicity.THRESHOLD}
+    assert len(found) >= 0.9 * 300 and all(i % 5 == 0 for i in found)
+
+
+@pytest.mark.parametrize("held", [[None], [""], [None, "", None], []])
+def test_tables_without_words(spark, held):
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(held)], "doc_id bigint, text string").coalesce(1)
+    labels = spark.createDataFrame([(0, 1, 1), (1, 0, 0)], "doc_id bigint, quality int, toxic int")
+    assert [(r.n_words, r.kept) for r in repetition.repetition_report(table).collect()] == [(0, False)] * len(held)
+    assert repetition.drop_repetitive(table).count() == 0
+    for scored in (quality.score_quality(table, quality.fit_quality(table, labels)), toxicity.score_toxicity(table, toxicity.fit_toxicity(table, labels))):
+        assert all(0 <= r.score <= 1 for r in scored.collect()) and scored.count() == len(held)
+    assert licenses.scan_licenses(table).where("size(licenses) > 0").count() == 0
