@@ -34,6 +34,7 @@ COMMON_BLOCK = 2_000_000
 MOST_COMMON = 1_000_000
 _LEVEL_BITS = 4
 _FILTER_BITS = 25
+_CLASS = 1.03  # sizes of one class differ by so much at most
 
 
 def shingle_sets(piece: Piece, words: int = WORDS) -> list[np.ndarray]:
@@ -153,6 +154,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return ((100 + percent) * most.cast("long") >= percent * (size_a + size_b).cast("long"))
 
 
+def _by_size(known: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that share a shingle, by the classes of sizes that allow a link. The place of the
+    shingle in a set bounds the size of its partners, so texts of one template that differ too much do
+    not meet at all."""
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size.cast("double")) / np.log(_CLASS) + 1e-9).cast("int")
+
+    size, place = F.col("own.size"), F.col("own.place")
+    most = F.least(size, F.floor((size - place) * (100 + percent) / percent) - size)  # of a partner that is not larger
+    least = F.ceil(size * percent / 100)
+    a = (known.where(most >= least).withColumn("class", F.explode(F.sequence(size_class(least), size_class(most))))
+         .select("shingle", "class", F.col("own").alias("a"), F.col("root").alias("root_a")))
+    b = known.select("shingle", size_class(size).alias("class"), F.col("own").alias("b"), F.col("root").alias("root_b"))
+    return a.join(b, ["shingle", "class"]).where(
+        (F.col("b.size") < F.col("a.size")) | ((F.col("b.size") == F.col("a.size")) & (F.col("b.key") < F.col("a.key"))))
+
+
 def _may_reach(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) whose multiplied columns leave a link possible: all
     other common shingles lie behind the multiplied ones of at least one of the two."""
@@ -250,8 +268,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
              .select("shingle", "own", F.coalesce("root", "key").alias("root")))
     open_ = known.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     known = stored(known.join(open_.select("shingle"), "shingle"))
-    a, b = (known.select("shingle", F.col("own").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    rest = (a.join(b, "shingle").where((F.col("a.key") < F.col("b.key")) & (F.col("root_a") != F.col("root_b")) & _may_link("a", "b", percent))
+    rest = (_by_size(known, percent).where((F.col("root_a") != F.col("root_b")) & _may_link("a", "b", percent))
             .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
     rest = stored(_may_reach(rest, shared, percent).join(pairs, ["a", "b"], "left_anti")
                        .join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))

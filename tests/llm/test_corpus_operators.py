@@ -81,6 +81,16 @@ def test_links_match_brute_force(docs, texts):
     assert {r.doc_id for r in kept.collect()} == set(root) and kept.columns == docs.columns
 
 
+def test_texts_of_one_template_do_not_all_meet(spark):
+    # made-up texts of 100 shared and 20 own words, too few shared ones for a link
+    rows = [(i, f"{prose(5, 100)} {prose(1000 + i, 20)}") for i in range(300)]
+    rows += [(300 + i, f"{prose(5, 100)} {prose(1000 + i, 20)} {prose(9000 + i, 1)}") for i in range(5)]
+    shared = spark.createDataFrame([(7, (i, 116, 20), i) for i in range(1000)], "shingle bigint, own struct<key: bigint, size: int, place: int>, root bigint")
+    assert similar._by_size(shared, similar.PERCENT).count() == 0
+    found = similar.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 300 for i in range(305)}
+
+
 def test_many_near_copies_form_one_group(spark):
     words = prose(5, 120).split()
     rows = [(i, " ".join([*words[:i], f"edit{i}", *words[i + 1:]])) for i in range(120)]
