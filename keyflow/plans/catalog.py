@@ -68,6 +68,7 @@ BATCH_JOBS.update({
     "segment_changes": tables.segment_changes,
     "join_window_coverage": joins.join_window_coverage,
     "paid_clicks_report": joins.paid_clicks_report,
+    "payment_click_matches": joins.payment_click_matches,
     "lock_wait_blame": locks.lock_wait_blame,
     "lock_deadlocks": locks.lock_deadlocks,
     "group_rebalance_gaps": groups.group_rebalance_gaps,

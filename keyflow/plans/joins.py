@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import joins as j
 from keyflow.operators import payments as pay
+from keyflow.operators.matching import match_once
 from keyflow.plans.common import publish_feed, topic
 from keyflow.session import materialize, new_run_dir
 from keyflow.sources import folders
@@ -75,3 +76,9 @@ def paid_clicks_report(spark: SparkSession, data_dir: str, a_topic: str = CLICKS
     payments = topic(spark, data_dir, b_topic)
     folders.publish(pay.unreadable(payments), quarantine or new_run_dir(spark, "unreadable_payments"))
     return pay.paid_clicks(topic(spark, data_dir, a_topic), payments, topic(spark, data_dir, table_topic), window_ms, combine)
+
+
+def payment_click_matches(spark: SparkSession, data_dir: str, a_topic: str = CLICKS, b_topic: str = PAYMENTS,
+                          window_ms: int = 1) -> DataFrame:
+    """Each payment with the one click that led to it, and payments left without a click."""
+    return match_once(topic(spark, data_dir, a_topic), topic(spark, data_dir, b_topic), window_ms)
