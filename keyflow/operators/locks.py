@@ -98,22 +98,23 @@ def ownership(claims: DataFrame, requests: DataFrame, bucket_ms: int = 600_000)
 
 def session_of_request(requests: DataFrame, sessions_df: DataFrame) -> DataFrame:
     """Adds ``session_end``: the end of the session of the request's member that
-    contains its request time (start <= requested < end), or null."""
+    contains its request time (start <= requested < end), or null. A member may have sessions in
+    several groups at once; the one that ends last counts."""
     s = sessions_df.select(F.col("member_id"), F.col("session_start").alias("ts"),
                            F.col("session_end"))
     r = requests.select("*", F.col("requested").alias("ts"))
     cols = requests.columns
     rs = r.where(F.col("member_id").isNotNull()).select(
         "member_id", "ts", F.lit(1).alias("side"), F.struct(*cols).alias("row"),
-        F.lit(None).cast("struct<end:timestamp>").alias("sess"))
+        F.lit(None).cast("timestamp").alias("end"))
     ss = s.select("member_id", "ts", F.lit(0).alias("side"),
                   F.lit(None).cast(rs.schema["row"].dataType).alias("row"),
-                  F.struct(F.col("session_end").alias("end")).alias("sess"))
+                  F.col("session_end").alias("end"))
     scanned = ordered_scan(rs.unionByName(ss), by=["member_id"], order=["ts", "side"],
-                           prefix_last={"cur": "sess"}, inclusive_last=True)
+                           prefix_max={"last_end": "end"})
     matched = (scanned.where(F.col("side") == 1)
                .select(*[F.col(f"row.{c}").alias(c) for c in cols],
-                       F.when(F.col("cur.end") > F.col("row.requested"), F.col("cur.end"))
+                       F.when(F.col("last_end") > F.col("row.requested"), F.col("last_end"))
                        .alias("session_end")))
     no_member = requests.where(F.col("member_id").isNull()).select(
         *cols, F.lit(None).cast("timestamp").alias("session_end"))

@@ -8,6 +8,9 @@ one topic (``topic, partition, offset, key, value, ts``) and tolerates redeliver
 Reductions use ``max_by`` over the position, which Spark aggregates partially on the map
 side, so a hot key costs one row per task before the shuffle. Operators that need a
 key's previous record use ``ordered_scan``, which splits hot keys by offset range.
+
+The operators that report changes work in steps as well: given the ``table`` that earlier records
+left (``latest_records`` with ``keep_deletes``), they report what the new records change in it.
 """
 
 from __future__ import annotations
@@ -48,13 +51,25 @@ def table_as_of(records: DataFrame, at: Column) -> DataFrame:
     return latest_records(records.where(F.col("ts") <= at))
 
 
+def _after(records: DataFrame, table: DataFrame | None) -> DataFrame:
+    """The records that are newer than their key's row in ``table``, and these rows (``stored``)."""
+    new = keyed(records).select("key", *RECORD, F.lit(False).alias("stored"))
+    if table is None:
+        return new
+    known = table.join(new.select("key").distinct(), "key", "left_semi")
+    newer = (new.join(known.select("key", _position().alias("last")), "key", "left")
+             .where(F.col("last").isNull() | (_position() > F.col("last"))).drop("last"))
+    return newer.unionByName(known.select("key", *RECORD, F.lit(True).alias("stored")))
+
+
 def _key_scan(records: DataFrame, **kw) -> DataFrame:
-    """Per-key scan in position order with redelivered copies dropped."""
-    return ordered_scan(keyed(records), by=["key"], order=["offset", "partition"],
-                        dedupe=["partition", "offset"], **kw)
+    """Per-key scan in position order with redelivered copies and stored rows dropped."""
+    return ordered_scan(records, by=["key"], order=["offset", "partition"],
+                        dedupe=["partition", "offset"], **kw).where(~F.col("stored"))
 
 
-def filter_changes(records: DataFrame, condition: str | Column, mapper=None) -> DataFrame:
+def filter_changes(records: DataFrame, condition: str | Column, mapper=None,
+                   table: DataFrame | None = None) -> DataFrame:
     """Filter a changelog; updates leaving the filter become deletes.
 
     ``condition`` is a text that passing values contain, or any condition on ``key`` and
@@ -66,7 +81,7 @@ def filter_changes(records: DataFrame, condition: str | Column, mapper=None) ->
     """
     ok = contains_literal("value", condition) if isinstance(condition, str) else \
         F.col("value").isNotNull() & F.coalesce(condition, F.lit(False))
-    scanned = _key_scan(records.withColumn("ok", ok), lag=("prev", ["ok"]))
+    scanned = _key_scan(_after(records, table).withColumn("ok", ok), lag=("prev", ["ok"]))
     prev_ok = F.coalesce(F.col("prev.ok"), F.lit(False))
     passed = mapper(F.col("value")) if mapper else F.col("value")
     return (scanned.where(F.col("ok") | prev_ok)
@@ -74,9 +89,9 @@ def filter_changes(records: DataFrame, condition: str | Column, mapper=None) ->
                     F.when(F.col("ok"), passed).alias("value")))
 
 
-def table_change_feed(records: DataFrame, condition: str | Column) -> DataFrame:
+def table_change_feed(records: DataFrame, condition: str | Column, table: DataFrame | None = None) -> DataFrame:
     """Filter by ``condition`` and cut the passing values after their first underscore."""
-    return filter_changes(records, condition, mapper=after_first_underscore)
+    return filter_changes(records, condition, after_first_underscore, table)
 
 
 def map_values(records: DataFrame, mapper=after_first_underscore) -> DataFrame:
@@ -86,9 +101,9 @@ def map_values(records: DataFrame, mapper=after_first_underscore) -> DataFrame:
                     F.when(F.col("value").isNotNull(), mapper(F.col("value"))).alias("value")))
 
 
-def changes_with_old(records: DataFrame) -> DataFrame:
+def changes_with_old(records: DataFrame, table: DataFrame | None = None) -> DataFrame:
     """Each record with the key's previous value (null if none or a delete)."""
-    return (_key_scan(records, lag=("prev", ["value"]))
+    return (_key_scan(_after(records, table), lag=("prev", ["value"]))
             .select("key", "partition", "offset", "ts",
                     F.col("prev.value").alias("old_value"), "value"))
 
@@ -107,12 +122,12 @@ def conflate(records: DataFrame, interval_ms: int, clock: str = "ts") -> DataFra
 def compact(records: DataFrame, delete_retention_ms: Column | int | None,
             horizon: Column) -> DataFrame:
     """Log compaction: the last record per key; a delete survives only while
-    ``ts >= horizon - delete_retention_ms``. Offsets are kept as they were."""
+    ``ts >= horizon - delete_retention_ms``, or for good without a retention. Offsets are kept
+    as they were."""
     last = latest_records(records, keep_deletes=True)
     ret = delete_retention_ms if isinstance(delete_retention_ms, Column) \
         else F.lit(delete_retention_ms)
-    cutoff_ms = millis(horizon) - F.coalesce(ret, F.lit(0))
-    keep = F.col("value").isNotNull() | (millis("ts") >= cutoff_ms)
+    keep = F.col("value").isNotNull() | ret.isNull() | (millis("ts") >= millis(horizon) - ret)
     return last.where(keep).select("partition", "offset", "key", "value", "ts")
 
 
@@ -214,7 +229,7 @@ def cached_emissions(records: DataFrame, interval_ms: int, marker: str,
                     "ts", F.when(F.col("ok"), mapper(F.col("value"))).alias("value")))
 
 
-def segment_changes(records: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+def segment_changes(records: DataFrame, conditions: dict[str, Column], table: DataFrame | None = None) -> DataFrame:
     """Every time a key enters or leaves a segment of the table.
 
     ``conditions`` names the segments; each is any condition on ``key`` and ``value``. A key is
@@ -223,7 +238,7 @@ def segment_changes(records: DataFrame, conditions: dict[str, Column]) -> DataFr
     """
     names = list(conditions)
     inside = F.array(*(F.col("value").isNotNull() & F.coalesce(conditions[n], F.lit(False)) for n in names))
-    scanned = _key_scan(records.withColumn("inside", inside), lag=("prev", ["inside"]))
+    scanned = _key_scan(_after(records, table).withColumn("inside", inside), lag=("prev", ["inside"]))
     changes = F.array(*(F.struct(F.lit(n).alias("segment"), F.col("inside")[i].alias("now"),
                                  F.coalesce(F.col("prev.inside")[i], F.lit(False)).alias("before"))
                         for i, n in enumerate(names)))

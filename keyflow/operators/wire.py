@@ -41,7 +41,10 @@ def quarantined(raw: DataFrame) -> DataFrame:
 def change_feed(raw: DataFrame, marker: str) -> DataFrame:
     """Decode, run the table change feed with ``marker``, re-encode the changes."""
     typed = decode(raw).select("partition", "offset", "key", "value", "ts")
-    changes = table_change_feed(typed, marker)
-    return changes.select("partition", "offset", "key", "value",
-                          encode_int_key("key").alias("key_bytes"),
+    return encode_changes(table_change_feed(typed, marker))
+
+
+def encode_changes(changes: DataFrame) -> DataFrame:
+    """Changes of a table with key and value in the log's binary form."""
+    return changes.select("partition", "offset", encode_int_key("key").alias("key_bytes"),
                           encode_utf8("value").alias("value_bytes"))

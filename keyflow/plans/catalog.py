@@ -89,6 +89,7 @@ STREAM_JOBS = {
     "interval_join_late": streams.interval_join_late,
     "join_enrich_stream": streams.join_enrich_stream,
     "table_change_feed_stream": streams.table_change_feed_stream,
+    "segment_changes_stream": streams.segment_changes_stream,
     "wire_change_feed_stream": streams.wire_change_feed_stream,
     "decode_wire_records_stream": streams.decode_wire_records_stream,
     "member_sessions_stream": streams.member_sessions_stream,

@@ -4,4 +4,4 @@ WITH last AS (
 h AS (SELECT max(ts) AS h FROM log_records WHERE topic = 'acct-state'),
 cfg AS (SELECT max(delete_retention_ms) AS dr FROM topic_config WHERE topic = 'acct-state')
 SELECT partition, "offset", key, value, ts FROM last, h, cfg
-WHERE rn = 1 AND (value IS NOT NULL OR epoch_ms(ts) >= epoch_ms(h.h) - coalesce(cfg.dr, 0))
+WHERE rn = 1 AND (value IS NOT NULL OR cfg.dr IS NULL OR epoch_ms(ts) >= epoch_ms(h.h) - cfg.dr)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow import session as ks
-from keyflow.sources import folders
+from keyflow.functions.text import DEFAULT_MARKER
+from keyflow.operators import tables as t
+from keyflow.plans.tables import SEGMENTS
 from keyflow.sources.schemas import LOG_RECORDS
 from keyflow.sources.tables import of_topic, read_named, read_table, table_path
 from keyflow.streaming import log_jobs, table_state
@@ -26,33 +28,40 @@ def _src(data_dir: str, name: str = LOG) -> str:
 
 def materialize_table_stream(spark: SparkSession, data_dir: str,
                              topic_name: str = "acct-state") -> DataFrame:
-    """Stream the changelog into keyed table state; return the published table."""
+    """Keep the table of a changelog current and log its changes; return the table."""
     run = ks.new_run_dir(spark, "materialize_table_stream")
-    table_state.materialize(spark, _src(data_dir), topic_name, f"{run}/changes",
-                            f"{run}/table", f"{run}/checkpoint")
-    snapshot = folders.read_current(spark, f"{run}/table")
-    return snapshot.where(F.col("value").isNotNull()).select(*table_state.SNAPSHOT_COLUMNS)
+    table_state.follow_table(spark, _src(data_dir), topic_name, t.changes_with_old, f"{run}/changes", run)
+    return table_state.StoredTable(f"{run}/table").read(spark)
 
 
 def table_change_feed_stream(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
-                             marker: str = "state _") -> DataFrame:
-    """The filtered, cut change feed as a continuous job."""
+                             marker: str = DEFAULT_MARKER) -> DataFrame:
+    """The filtered, cut change feed of a table that is kept across restarts."""
     run = ks.new_run_dir(spark, "table_change_feed")
-    table_state.change_feed(spark, _src(data_dir), topic_name, marker, f"{run}/out",
-                            f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/out",
-                        "key int, partition int, offset long, ts timestamp, value string, "
-                        "batch_id long").drop("batch_id")
+    table_state.follow_table(spark, _src(data_dir), topic_name,
+                             lambda new, table: t.table_change_feed(new, marker, table), f"{run}/out", run)
+    return read_batches(spark, f"{run}/out", f"{table_state.FEED_SCHEMA}, batch_id long").drop("batch_id")
+
+
+def segment_changes_stream(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
+                           conditions: dict[str, str] = SEGMENTS) -> DataFrame:
+    """Every key that enters or leaves a segment of a table that is kept across restarts."""
+    run = ks.new_run_dir(spark, "segment_changes")
+    tests = {name: F.expr(c) for name, c in conditions.items()}
+    table_state.follow_table(spark, _src(data_dir), topic_name,
+                             lambda new, table: t.segment_changes(new, tests, table), f"{run}/out", run)
+    return read_batches(spark, f"{run}/out", "segment string, key int, partition int, offset long, ts timestamp, "
+                        "change string, value string, batch_id long").drop("batch_id")
 
 
 def wire_change_feed_stream(spark: SparkSession, data_dir: str,
                             marker: str = "evt=active") -> DataFrame:
-    """The change feed over raw binary records as a continuous job."""
+    """The change feed over raw binary records, with a table that is kept across restarts."""
     run = ks.new_run_dir(spark, "wire_change_feed")
-    table_state.wire_feed(spark, _src(data_dir, "wire_records"), marker, f"{run}/out",
-                          f"{run}/quarantine", f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/out",
-                        "partition int, offset long, key_bytes binary, value_bytes binary, "
+    table_state.follow_wire_table(spark, _src(data_dir, "wire_records"),
+                                  lambda new, table: t.table_change_feed(new, marker, table), f"{run}/out",
+                                  f"{run}/quarantine", run)
+    return read_batches(spark, f"{run}/out", "partition int, offset long, key_bytes binary, value_bytes binary, "
                         "batch_id long").drop("batch_id")
 
 

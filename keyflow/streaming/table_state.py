@@ -1,142 +1,109 @@
-"""Latest-value tables kept current by a stream, with keyed state in the checkpoint.
+"""Latest-value tables kept current by a stream, with their changes written as a log.
 
-Per key the state holds the position (offset, partition) and value of the last applied
-record; a deleted key keeps its position with a null value, so an older record replayed
-later cannot revive it. Records at or below the stored position change nothing, which
-also drops redelivered copies without a separate de-duplication state. Each applied
-record is emitted as a change carrying the key's old and new value.
+Each batch is put through a batch operator together with the table rows of its keys, so a hot key is
+split like in a batch job. A deleted key keeps its position, so an older record that is
+replayed later cannot revive it, and redelivered copies change nothing.
 
-State lives in the query's checkpoint (RocksDB state store), so a restart resumes with
-the table as it was after the last committed batch.
+The table is stored in shards by key. A batch reads and rewrites only the shards of its keys;
+a small file, written last, says which batch holds the current version of each shard. A batch
+that runs again after a failure therefore starts from the same table and gives the same output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyflow.functions.text import after_first_underscore, contains_literal
-from keyflow.functions.wire import encode_int_key, encode_utf8
 from keyflow.operators import tables as t
 from keyflow.operators import wire as w
-from keyflow.sources import folders
+from keyflow.session import materialize
 from keyflow.sources.schemas import LOG_RECORDS, WIRE_RECORDS
 from keyflow.sources.tables import of_topic, read_stream
-from keyflow.streaming.runner import run_available
-from keyflow.streaming.sinks import write_batch_once
-
-CHANGE_SCHEMA = ("key int, partition int, offset long, ts timestamp, "
-                 "old_value string, value string")
-STATE_SCHEMA = "offset long, partition int, value string"
-SNAPSHOT_COLUMNS = ["key", "value", "ts", "partition", "offset"]
-
-
-def _apply_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["offset", "partition"], kind="stable")
-    rows = rows.drop_duplicates(["offset", "partition"])
-    current = None
-    if state.exists:
-        pos_o, pos_p, current = state.get
-        newer = (rows["offset"] > pos_o) | ((rows["offset"] == pos_o)
-                                            & (rows["partition"] > pos_p))
-        rows = rows[newer]  # older records and copies change nothing
-    if rows.empty:
-        return
-    values = rows["value"].astype(object).where(rows["value"].notna(), None)
-    old = values.shift(1).astype(object)
-    old.iloc[0] = current
-    last = rows.iloc[-1]
-    state.update((int(last["offset"]), int(last["partition"]), values.iloc[-1]))
-    yield pd.DataFrame({"key": key[0], "partition": rows["partition"].values,
-                        "offset": rows["offset"].values, "ts": rows["ts"].values,
-                        "old_value": old.values, "value": values.values})
-
-
-def table_changes(records: DataFrame) -> DataFrame:
-    """Streaming records (key, partition, offset, ts, value) -> applied changes."""
-    keyed = records.where(F.col("key").isNotNull()).select("key", "partition", "offset", "ts",
-                                                            "value")
-    return keyed.groupBy("key").applyInPandasWithState(
-        _apply_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def publish_snapshot(changes: DataFrame, snapshot_folder: str) -> None:
-    """Merge a batch of applied changes into the stored snapshot (tombstones kept)."""
-    spark = changes.sparkSession
-    batch = changes.select(*SNAPSHOT_COLUMNS)
-    current = folders.read_current(spark, snapshot_folder)
-    merged = batch if current is None else t.merge_snapshot(current, batch)
-    folders.publish(t.latest_records(merged, keep_deletes=True).select(*SNAPSHOT_COLUMNS),
-                    snapshot_folder)
-
-
-def materialize(spark: SparkSession, source: str, topic: str, changes_folder: str,
-                snapshot_folder: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, trigger: str | None = None):
-    """Keep the topic's latest-value table current: write every applied change (old and
-    new value) to the change log and publish the table after each batch."""
-    s = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), topic)
+from keyflow.streaming.runner import dedupe_positions, run_available
+from keyflow.streaming.sinks import batch_path, batch_written, last_batch, read_batch, write_batch_once
+
+CHANGE_SCHEMA = "key int, partition int, offset long, ts timestamp, old_value string, value string"
+FEED_SCHEMA = "key int, partition int, offset long, ts timestamp, value string"
+ROW_SCHEMA = "key int, value string, ts timestamp, partition int, offset long"
+ROW = ["key", "value", "ts", "partition", "offset"]
+SHARDS = 64
+
+#: Makes the output of a batch from its records and the table before them.
+Change = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """The last record of each key below ``folder``, deleted keys included. Choose ``shards`` so that one
+    holds some hundred megabytes; the number is fixed once the table exists."""
+
+    folder: str
+    shards: int = SHARDS
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The live rows as of the last complete batch."""
+        last = last_batch(spark, f"{self.folder}/current")
+        return t.live_rows(self._rows(spark, {} if last is None else self._current(spark, last)))
+
+    def advance(self, records: DataFrame, batch_id: int, change: Change, out_folder: str) -> None:
+        """Write ``change(records, table)`` to ``out_folder`` and take the records into the table."""
+        spark = records.sparkSession
+        if batch_written(spark, f"{self.folder}/current", batch_id):
+            return
+        shard = F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int").alias("shard")
+        new = materialize(t.keyed(records).select(*ROW, shard))
+        current = self._current(spark, batch_id - 1) if batch_id > 0 else {}
+        touched = [r.shard for r in new.select("shard").distinct().collect()]
+        table = self._rows(spark, {s: current[s] for s in touched if s in current})
+        write_batch_once(change(new, table), out_folder, batch_id)
+        merged = t.merge_snapshot(table, new).select(*ROW, shard).repartition("shard")
+        write_batch_once(merged, f"{self.folder}/rows", batch_id, partition_by=["shard"])
+        current |= dict.fromkeys(touched, batch_id)
+        versions = spark.createDataFrame(list(current.items()), "shard int, version long")
+        write_batch_once(versions.coalesce(1), f"{self.folder}/current", batch_id)
+
+    def _current(self, spark: SparkSession, batch_id: int) -> dict[int, int]:
+        return dict(map(tuple, read_batch(spark, f"{self.folder}/current", batch_id, "shard int, version long").collect()))
+
+    def _rows(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
+        if not versions:
+            return spark.createDataFrame([], ROW_SCHEMA)
+        paths = [f"{batch_path(f'{self.folder}/rows', version)}/shard={shard}" for shard, version in versions.items()]
+        return spark.read.schema(ROW_SCHEMA).parquet(*paths)
+
+
+def follow_table(spark: SparkSession, source: str | DataFrame, topic: str, change: Change, out_folder: str,
+                 work: str, max_files_per_trigger: int | None = None, trigger: str | None = None,
+                 shards: int = SHARDS):
+    """Keep the table of a changelog topic current and write what ``change`` makes of each batch to
+    ``out_folder``, once (``sinks.read_batches``).
+
+    ``change`` may be any operator that reports changes since a table, such as
+    ``changes_with_old``, ``table_change_feed`` or ``segment_changes``. The table is
+    ``StoredTable(f"{work}/table")``. A run with the same ``work`` folder continues where the last one stopped.
+    """
+    table = StoredTable(f"{work}/table", shards)
+    records = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), topic)
+    writer = records.writeStream.foreachBatch(lambda rows, batch_id: table.advance(rows, batch_id, change, out_folder))
+    return run_available(writer, f"{work}/checkpoint", trigger=trigger)
+
+
+def follow_wire_table(spark: SparkSession, source: str | DataFrame, change: Change, out_folder: str,
+                      quarantine_folder: str, work: str, max_files_per_trigger: int | None = None,
+                      trigger: str | None = None, shards: int = SHARDS):
+    """``follow_table`` on the raw binary records of one topic. Records with malformed keys go to
+    ``quarantine_folder``; the changes are written in binary form."""
+    table = StoredTable(f"{work}/table", shards)
+
+    def advance(raw: DataFrame, batch_id: int) -> None:
+        write_batch_once(w.quarantined(raw), quarantine_folder, batch_id)
+        table.advance(w.decode(raw), batch_id, lambda new, old: w.encode_changes(change(new, old)), out_folder)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch_once(batch, changes_folder, batch_id)
-            publish_snapshot(batch, snapshot_folder)
-        finally:
-            batch.unpersist()
-
-    return run_available(table_changes(s).writeStream.foreachBatch(each_batch), checkpoint,
-                         trigger=trigger)
-
-
-def filtered_feed(changes: DataFrame, marker: str, mapper=after_first_underscore) -> DataFrame:
-    """Changes of the table filtered by ``marker``: a matching update passes (mapped), an
-    update that stops matching becomes a delete, anything else emits nothing."""
-    ok = contains_literal("value", marker)
-    was_ok = contains_literal("old_value", marker)
-    return (changes.where(ok | was_ok)
-            .select("key", "partition", "offset", "ts",
-                    F.when(ok, mapper(F.col("value"))).alias("value")))
-
-
-def change_feed(spark: SparkSession, source: str, topic: str, marker: str, out_folder: str,
-                checkpoint: str, max_files_per_trigger: int | None = None,
-                trigger: str | None = None):
-    """The table change feed as a continuous job: table state across restarts, changes
-    (deletes included) written to the output log once per batch."""
-    s = of_topic(read_stream(spark, source, LOG_RECORDS, max_files_per_trigger), topic)
-    feed = filtered_feed(table_changes(s), marker)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, out_folder, batch_id)
-
-    return run_available(feed.writeStream.foreachBatch(each_batch), checkpoint, trigger=trigger)
-
-
-def wire_feed(spark: SparkSession, source: str, marker: str, out_folder: str,
-              quarantine_folder: str, checkpoint: str,
-              max_files_per_trigger: int | None = None) -> None:
-    """Decode raw records, quarantine malformed keys, keep the table, filter and cut,
-    and write the re-encoded changes to the output log."""
     raw = read_stream(spark, source, WIRE_RECORDS, max_files_per_trigger)
-    typed = w.decode(raw).select("key", "partition", "offset", "ts", "value")
-    feed = filtered_feed(table_changes(typed), marker).select(
-        "partition", "offset", encode_int_key("key").alias("key_bytes"),
-        encode_utf8("value").alias("value_bytes"))
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, out_folder, batch_id)
-
-    run_available(feed.writeStream.foreachBatch(each_batch), checkpoint)
-    bad = w.quarantined(read_stream(spark, source, WIRE_RECORDS, max_files_per_trigger))
-    run_available(bad.writeStream.format("parquet").option("path", quarantine_folder),
-                  f"{checkpoint}-quarantine")
+    return run_available(raw.writeStream.foreachBatch(advance), f"{work}/checkpoint", trigger=trigger)
 
 
 def decode_stream(spark: SparkSession, source: str, out_folder: str, quarantine_folder: str,
@@ -144,7 +111,6 @@ def decode_stream(spark: SparkSession, source: str, out_folder: str, quarantine_
                   trigger: str | None = None):
     """Decode raw records as a stream: distinct positions, malformed keys quarantined with
     their raw bytes and a reason, the rest typed and written exactly once."""
-    from keyflow.streaming.runner import dedupe_positions
     raw = dedupe_positions(read_stream(spark, source, WIRE_RECORDS, max_files_per_trigger),
                            ["topic", "partition", "offset"], event_time="timestamp")
 

@@ -71,3 +71,11 @@ def test_queue_depth_counts_only_instants_in_the_minute(spark):
              for r in lk.queue_depth(spark.createDataFrame(rows, REQ),
                                                 F.unix_millis(F.lit(t(61000)))).collect()}
     assert depth == {t(0): 3, t(60000): 1}
+
+
+def test_a_session_in_another_group_covers_a_request(spark):
+    requests = spark.createDataFrame([("r", 0, "A", "o", "m", t(5000), None)], REQ)
+    sessions = spark.createDataFrame([("m", t(0), t(60000)), ("m", t(1000), t(3000)), ("m", t(4000), t(9000))],
+                                     "member_id string, session_start timestamp, session_end timestamp")
+    assert [r.session_end for r in lk.session_of_request(requests, sessions).collect()] == [t(60000)]
+    assert lk.orphans(requests, sessions, F.lit(t(50000))).count() == 0

@@ -45,10 +45,10 @@ def _rows(df, cols):
 
 def test_materialized_table_survives_restarts(spark, data_root, log_parts, scratch):
     folder, names = log_parts
-    _run_in_steps(folder, names, lambda src: table_state.materialize(
-        spark, src, "acct-state", f"{scratch}/changes", f"{scratch}/table",
-        f"{scratch}/ck", max_files_per_trigger=1))
-    got = folders.read_current(spark, f"{scratch}/table").where("value IS NOT NULL")
+    _run_in_steps(folder, names, lambda src: table_state.follow_table(
+        spark, src, "acct-state", t.changes_with_old, f"{scratch}/changes", f"{scratch}/work",
+        max_files_per_trigger=1, shards=4))
+    got = table_state.StoredTable(f"{scratch}/work/table", 4).read(spark)
     want = t.latest_records(of_topic(_batch_log(spark, data_root), "acct-state"))
     cols = ["key", "value", "ts", "partition", "offset"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -67,17 +67,44 @@ def arrival_parts(data_root, tmp_path_factory):
     return folder, names
 
 
-def test_change_feed_stream_equals_batch(spark, data_root, arrival_parts, scratch):
+def _segments():
+    return {"active": F.col("value").contains("_active"), "low": (F.col("key") < 1000) & (F.col("value") != "")}
+
+
+@pytest.mark.parametrize("change", [
+    lambda new, table=None: t.table_change_feed(new, "state _", table),
+    lambda new, table=None: t.segment_changes(new, _segments(), table),
+], ids=["feed", "segments"])
+def test_changes_over_restarts_equal_one_run(spark, data_root, arrival_parts, scratch, change):
     folder, names = arrival_parts
-    _run_in_steps(folder, names, lambda src: table_state.change_feed(
-        spark, src, "acct-state", "state _", f"{scratch}/feed", f"{scratch}/ck",
-        max_files_per_trigger=2), steps=(1, 3, 5))
-    got = read_batches(spark, f"{scratch}/feed",
-                       "key int, partition int, offset long, ts timestamp, value string, "
-                       "batch_id long")
-    want = t.table_change_feed(of_topic(_batch_log(spark, data_root), "acct-state"), "state _")
-    cols = ["key", "partition", "offset", "ts", "value"]
-    assert _rows(got, cols) == _rows(want, cols)
+    _run_in_steps(folder, names, lambda src: table_state.follow_table(
+        spark, src, "acct-state", change, f"{scratch}/feed", f"{scratch}/work", max_files_per_trigger=2,
+        shards=4), steps=(1, 3, 5))
+    want = change(of_topic(_batch_log(spark, data_root), "acct-state"))
+    assert want.count() > 0
+    got = spark.read.parquet(f"{scratch}/feed")
+    assert got.select("batch_id").distinct().count() == 3
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_a_table_ignores_older_records_and_rewrites_only_touched_shards(spark, scratch):
+    table = table_state.StoredTable(f"{scratch}/table", 8)
+
+    def take(batch_id, *rows):
+        records = spark.createDataFrame([(*r, None) for r in rows], "key int, partition int, offset long, value string, ts timestamp")
+        table.advance(records, batch_id, t.changes_with_old, f"{scratch}/out")
+        changes = spark.read.schema(table_state.CHANGE_SCHEMA).parquet(f"{scratch}/out/batch_id={batch_id}")
+        return sorted((r.key, r.offset, r.old_value, r.value) for r in changes.collect())
+
+    first = [(k, 0, 10 + k, "a") for k in range(20)]
+    assert len(take(0, *first, (None, 0, 50, "no key"))) == 20
+    assert take(1, (3, 0, 40, None), (3, 0, 13, "a"), (3, 0, 2, "old")) == [(3, 40, "a", None)]
+    assert take(2, (3, 0, 39, "late"), (3, 0, 40, None)) == []
+    assert take(3) == []
+    assert take(4, (3, 0, 41, "b")) == [(3, 41, None, "b")]
+    assert take(4, (3, 0, 41, "b")) == [(3, 41, None, "b")]  # a batch that runs again
+    assert {r.key: r.value for r in table.read(spark).collect()} == {k: "b" if k == 3 else "a" for k in range(20)}
+    assert len([n for n in os.listdir(f"{scratch}/table/rows/batch_id=4") if n.startswith("shard=")]) == 1
 
 
 def test_consumer_loop_prints_each_record_once(spark, data_root, log_parts, scratch):

@@ -62,3 +62,15 @@ def test_filter_takes_any_condition(spark):
                                  "key int, partition int, offset long, value string").selectExpr("*", "now() AS ts")
     got = t.filter_changes(rows, (F.col("value") == "b") & (F.col("key") < 2)).orderBy("offset").collect()
     assert [(r.offset, r.value) for r in got] == [(1, "b"), (3, None), (4, "b")]
+
+
+def test_compaction_without_a_delete_retention_keeps_deletes(spark):
+    rows = spark.createDataFrame([("t", 0, 0, 1, "a"), ("t", 0, 1, 1, None), ("t", 0, 2, 2, "b")],
+                                 "topic string, partition int, offset long, key int, value string") \
+        .selectExpr("*", "timestamp_seconds(offset) AS ts")
+    end = F.lit(10).cast("timestamp")
+    for retention, kept in ((None, 2), (20_000, 2), (1_000, 1)):
+        config = spark.createDataFrame([("t", "compact", retention)], "topic string, cleanup_policy string, delete_retention_ms long")
+        assert t.compact(rows, F.lit(retention).cast("long"), end).count() == kept
+        ratio = t.dirty_ratio(rows.withColumn("ts", F.when(F.col("key") == 2, end).otherwise(F.col("ts"))), config).first()
+        assert ratio.records - ratio.superseded - ratio.expired_deletes == kept

@@ -99,6 +99,7 @@ def test_wire_change_feed_matches_python(spark, data_root, folder):
 def test_wire_change_feed_stream_in_arrival_order(spark, data_root, scratch, tmp_path):
     """Replayed in offset order (as a log source delivers), the stream emits the same
     changes as the batch job."""
+    from keyflow.operators.tables import table_change_feed
     from keyflow.streaming import table_state
     from keyflow.streaming.sinks import read_batches
     from tests.stream_input import deliver, split
@@ -110,8 +111,9 @@ def test_wire_change_feed_stream_in_arrival_order(spark, data_root, scratch, tmp
     for upto in (1, 3):
         deliver(str(tmp_path), names[done:upto], src)
         done = upto
-        table_state.wire_feed(spark, src, "evt=active", f"{scratch}/out", f"{scratch}/bad",
-                              f"{scratch}/ck", max_files_per_trigger=1)
+        table_state.follow_wire_table(spark, src, lambda new, old: table_change_feed(new, "evt=active", old),
+                                      f"{scratch}/out", f"{scratch}/bad", f"{scratch}/work",
+                                      max_files_per_trigger=1, shards=4)
     got = read_batches(spark, f"{scratch}/out", "partition int, offset long, key_bytes binary, "
                        "value_bytes binary, batch_id long").drop("batch_id")
     want = w.change_feed(table(spark, d, "wire_records"), "evt=active") \
