@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.time import from_millis, millis
 from keyflow.operators.scan import ordered_scan
+from keyflow.session import materialize
 
 OWNED = ["group_id", "topic", "partition"]
 
@@ -55,7 +56,8 @@ def handovers(commits: DataFrame, sessions_df: DataFrame, records: DataFrame) ->
     (``records``) the new one reads again.
 
     A partition's commits are ordered by time, position and member. The old member is alive if
-    the session in which it made its last commit still runs when the new one commits.
+    the session in which it made its last commit still runs when the new one commits. The handovers
+    are few next to the commits, so they are stored between the scans.
     """
     commit = ["committed_at", "next_offset", "member_id"]
     moved = (ordered_scan(commits.select(*OWNED, *commit), by=OWNED, order=commit, lag=("old", commit), dedupe=commit)
@@ -63,7 +65,7 @@ def handovers(commits: DataFrame, sessions_df: DataFrame, records: DataFrame) ->
              .select(*OWNED, F.col("committed_at").alias("taken_at"), "next_offset", F.col("member_id").alias("to_member"),
                      F.col("old.member_id").alias("from_member"), F.col("old.committed_at").alias("released_at"),
                      F.col("old.next_offset").alias("old_offset")))
-    return (_reread(_old_member_died(moved, sessions_df), records)
+    return (_reread(materialize(_old_member_died(materialize(moved), sessions_df)), records)
             .select(*OWNED, "taken_at", "next_offset", "to_member", "from_member", "released_at",
                     (millis("taken_at") - millis("released_at")).alias("pause_ms"), "died", "reread"))
 

@@ -12,8 +12,8 @@ Whole rows are shuffled once, by (key, chunk), so a hot key spreads over as many
 has chunks. Summaries are aggregated on the map side, and only for keys that were cut.
 Copies of a row (identical rows that repeat) can be dropped inside the same shuffle.
 
-By default chunks come from the data (``auto_chunks``): a pre-pass counts each sequence, and
-only the largest ones are cut, at quantiles of their own order, into pieces of at most about
+By default chunks come from the data (``auto_chunks``): a count of each sequence runs when the scan
+is declared. If none is long, one pass over the rows does; otherwise the largest ones are cut, at quantiles of their own order, into pieces of at most about
 ``target_rows`` rows. A caller may instead pass any chunk column that never decreases along
 the order (for example ``offset_chunks``).
 """
@@ -43,7 +43,8 @@ def auto_chunks(df: DataFrame, by: Sequence[str], order_value: Column,
     leave most rows in one chunk; each piece between two quantiles is cut further by width
     where it still exceeds ``target_rows``. All other sequences stay whole (chunk 0).
 
-    The cuts form a table of at most ``max_hot`` rows, which is broadcast. A sequence left
+    The counts of these sequences are fetched, and their cuts broadcast: both are at most
+    ``max_hot`` rows. A sequence left
     whole holds at most ``target_rows`` rows, or is smaller than every one of ``max_hot``
     larger sequences and so holds at most total / ``max_hot`` rows.
     """
@@ -55,6 +56,10 @@ def auto_chunks(df: DataFrame, by: Sequence[str], order_value: Column,
     known = v.select(*by, "_scan_v").dropna(subset=by)
     hot = (known.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > F.lit(target_rows)).orderBy(F.col("_n").desc()).limit(max_hot))
+    counted = hot.collect()
+    if not counted:
+        return df.withColumns({_CH: F.lit(0).cast("long"), _CUT: F.lit(False)})
+    hot = df.sparkSession.createDataFrame(counted, hot.schema)
     shares = [k / _PIECES for k in range(_PIECES + 1)]
     cuts = (known.join(F.broadcast(hot), by).groupBy(*by)
             .agg(F.percentile_approx("_scan_v", shares, 1000).alias("_edges"),
