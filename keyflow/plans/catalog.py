@@ -66,6 +66,8 @@ BATCH_JOBS.update({
     "processing_time_enrichment": joins.processing_time_enrichment,
     "partition_skew": logs.partition_skew,
     "segment_changes": tables.segment_changes,
+    "state_flow_report": tables.state_flow_report,
+    "partition_plan": logs.partition_plan,
     "join_window_coverage": joins.join_window_coverage,
     "paid_clicks_report": joins.paid_clicks_report,
     "payment_click_matches": joins.payment_click_matches,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow import session as ks
 from keyflow.operators import logs as lg
+from keyflow.operators import placement
 from keyflow.plans.common import instant, instant_or, table, topic
 from keyflow.sources import folders, text_index
 
@@ -182,3 +183,8 @@ def search_log(spark: SparkSession, log: str, texts: list[str] | None = None, in
     rows, report = text_index.search(spark, log, index or ks.new_run_dir(spark, "text_index"), SEARCHED if texts is None else texts)
     logging.getLogger(__name__).info("text search: %s", report)
     return rows
+
+
+def partition_plan(spark: SparkSession, data_dir: str, partitions: int = 12) -> DataFrame:
+    """The partition each key of a topic should go to for an even load."""
+    return placement.partition_plan(_log(spark, data_dir), partitions)

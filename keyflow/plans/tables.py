@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow import session as ks
-from keyflow.functions.text import DEFAULT_MARKER
+from keyflow.functions.text import DEFAULT_MARKER, contains_literal
 from keyflow.operators import tables as t
+from keyflow.operators.state_flow import state_flow
 from keyflow.plans.common import instant_or, publish_feed, table, topic
 from keyflow.sources import folders
 
@@ -171,3 +174,13 @@ def compact_folder(spark: SparkSession, log_folder: str, config_path: str,
 def dirty_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each compacted topic that compaction would remove."""
     return t.dirty_ratio(table(spark, data_dir, "log_records"), table(spark, data_dir, "topic_config"))
+
+
+def state_flow_report(spark: SparkSession, data_dir: str, topic_name: str = "acct-state",
+                      marker: str = DEFAULT_MARKER) -> DataFrame:
+    """Moves of accounts between states per day, with the median time they had stayed. The state is the
+    word after ``marker``."""
+    value = F.col("value")
+    word = F.regexp_extract(value, re.escape(marker) + "([a-z]*)", 1)
+    state = F.when(value.isNull(), "(deleted)").when(contains_literal(value, marker), word)
+    return state_flow(topic(spark, data_dir, topic_name), state)
