@@ -68,6 +68,7 @@ BATCH_JOBS.update({
     "segment_changes": tables.segment_changes,
     "state_flow_report": tables.state_flow_report,
     "partition_plan": logs.partition_plan,
+    "suspect_members": membership.suspect_members,
     "join_window_coverage": joins.join_window_coverage,
     "paid_clicks_report": joins.paid_clicks_report,
     "payment_click_matches": joins.payment_click_matches,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.time import millis, parse_instant
 from keyflow.operators import membership as m
-from keyflow.plans.common import instant_or, table
+from keyflow.operators.suspicion import suspicions
+from keyflow.plans.common import instant, instant_or, table
 from keyflow.session import materialize
 
 D = m.DEFAULT_TIMEOUT_MS
@@ -69,3 +70,10 @@ def restart_list(spark: SparkSession, data_dir: str, timeout_ms: int = D, patien
     now_ms = F.lit(parse_instant(now)) if now is not None else hb.agg(F.max(millis("ts"))).scalar()
     after_ms = F.lit(parse_instant(after)) if after is not None else None
     return m.restart_list(hb, materialize(m.sessions(hb, timeout_ms)), now_ms, timeout_ms, patience_ms, after_ms)
+
+
+def suspect_members(spark: SparkSession, data_dir: str, timeout_ms: int = D, after=None) -> DataFrame:
+    """Servers suspected dead from their own usual gaps, and which suspicions were false alarms; with
+    ``after``, only those due since then."""
+    hb = _hb(spark, data_dir)
+    return suspicions(hb, hb.agg(F.max("ts")).scalar(), timeout_ms, after=None if after is None else instant(after))
