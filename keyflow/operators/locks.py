@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.functions.text import same_ignoring_case
 from keyflow.functions.time import INFINITE_MS, MINUTE_MS, floor_ms, from_millis, millis, utc_day
 from keyflow.operators.scan import ordered_scan
 
@@ -92,7 +93,7 @@ def ownership(claims: DataFrame, requests: DataFrame, bucket_ms: int = 600_000)
         & (F.col("r.s") <= F.col("c.t")) & (F.col("c.t") < F.col("r.e")), "left")
     held = (j.groupBy("c.claim_id", "c.claimant")
             .agg(F.min_by(F.col("r.request_id"), F.col("r.seq")).alias("holder_id")))
-    same = F.lower(F.col("holder_id")) == F.lower(F.col("claimant"))
+    same = same_ignoring_case("holder_id", "claimant")
     return held.select("claim_id", F.coalesce(same, F.lit(False)).alias("holds"), "holder_id")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.time import millis, utc_day
 from keyflow.operators.scan import ordered_scan
 from keyflow.operators.tables import keyed
+from keyflow.session import materialize
 
 
 def state_flow(records: DataFrame, state: Column) -> DataFrame:
@@ -24,9 +25,10 @@ def state_flow(records: DataFrame, state: Column) -> DataFrame:
                .where(F.col("old").isNull() | (F.col("old.state") != F.col("state"))).drop("old"))
     stays = ordered_scan(changes, by=["key"], order=order, lead=("next", ["ts", "state"])).where("next IS NOT NULL")
     move = ["day", "from_state", "to_state"]
-    lengths = (stays.select(utc_day("next.ts").alias("day"), F.col("state").alias("from_state"),
-                            F.col("next.state").alias("to_state"), (millis("next.ts") - millis("ts")).alias("ms"))
-               .groupBy(*move, "ms").agg(F.count("*").alias("n")))
+    lengths = materialize(
+        stays.select(utc_day("next.ts").alias("day"), F.col("state").alias("from_state"),
+                     F.col("next.state").alias("to_state"), (millis("next.ts") - millis("ts")).alias("ms"))
+        .groupBy(*move, "ms").agg(F.count("*").alias("n")))
     moves = lengths.groupBy(*move).agg(F.sum("n").alias("moves"))
     middle = F.ceil(F.col("moves") / 2)
     return (ordered_scan(lengths, by=move, order=["ms"], prefix_sum={"below": "n"}).join(moves, move)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from keyflow.functions.text import same_ignoring_case
 from keyflow.operators import locks as lk
 from keyflow.operators import membership as m
 from tests.edge_data import t
@@ -79,3 +80,10 @@ def test_a_session_in_another_group_covers_a_request(spark):
                                      "member_id string, session_start timestamp, session_end timestamp")
     assert [r.session_end for r in lk.session_of_request(requests, sessions).collect()] == [t(60000)]
     assert lk.orphans(requests, sessions, F.lit(t(50000))).count() == 0
+
+
+def test_case_folding_is_letter_by_letter(spark):
+    pairs = [("aB-1", "Ab-1", True), ("ΟΔΟΣ", "οδος", True), ("οδοσ", "οδος", True), ("µ", "Μ", True), ("ſ", "S", True),
+             ("ß", "ẞ", True), ("ß", "ss", False), ("İ", "i̇", False), ("K", "k", True), ("Ꭰ", "ꭰ", True), ("a", "a ", False)]
+    rows = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    assert [(r.a, r.b) for r in rows.where(same_ignoring_case("a", "b") != F.col("same")).collect()] == []
