@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from keyflow.operators import logs
 from keyflow.operators.scan import ordered_scan
 
 
@@ -109,3 +110,25 @@ def test_whole_rows_are_shuffled_once(spark, data_root):
     scanned = ordered_scan(records, by=["key"], order=["offset"], lag=("prev", ["value"]))
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_COL") == 1
+
+
+def _long_log(spark):
+    """More records than one task per core should sort."""
+    rows = 125_000 * (spark.sparkContext.defaultParallelism + 2)
+    return spark.range(rows).selectExpr("'t' AS topic", "CAST(id % 4 AS INT) AS partition", "id AS offset", "1 AS key",
+                                        "'v' AS value", "timestamp_millis(id) AS ts")
+
+
+def _shuffles_by_size(df):
+    return "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_stay_small_on_long_sequences(spark):
+    df = spark.range(20_000).selectExpr("id % 2 AS k", "id AS o")
+    got = ordered_scan(df, by=["k"], order=["o"], prefix_count="n", target_rows=500)
+    tasks = got.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 20_000 and max(r["count"] for r in tasks) <= 5_000
+
+
+def test_late_records_shuffle_by_size(spark):
+    assert _shuffles_by_size(logs.late_records(_long_log(spark)))
