@@ -132,3 +132,7 @@ def test_tasks_stay_small_on_long_sequences(spark):
 
 def test_late_records_shuffle_by_size(spark):
     assert _shuffles_by_size(logs.late_records(_long_log(spark)))
+
+
+def test_lateness_quantiles_shuffle_by_size(spark):
+    assert _shuffles_by_size(logs.lateness_quantiles(_long_log(spark)))
