@@ -136,3 +136,7 @@ def test_late_records_shuffle_by_size(spark):
 
 def test_lateness_quantiles_shuffle_by_size(spark):
     assert _shuffles_by_size(logs.lateness_quantiles(_long_log(spark)))
+
+
+def test_offset_gaps_shuffle_by_size(spark):
+    assert _shuffles_by_size(logs.offset_gaps(_long_log(spark)))
