@@ -195,6 +195,21 @@ def test_rate_limited_laws(spark, odd, tmp_path, scratch, cap, n):
     assert after.count() == n + 1 and after.where("value = 'new'").first().batch_id > max(per_batch)
 
 
+def test_rate_limited_turns_need_no_engine_batch_each(spark, odd, tmp_path, scratch):
+    """Many small deliveries cost one batch of the stream, and each saves its positions."""
+    src = _small_topic(spark, odd, tmp_path, 30)
+    log_jobs.rate_limited(spark, src, "payments", 2, f"{scratch}/out", f"{scratch}/progress", f"{scratch}/ck")
+    assert [n for n in os.listdir(f"{scratch}/ck/commits") if n.isdigit()] == ["0"]
+    got = log_jobs.read_delivered(spark, f"{scratch}/out").collect()
+    saved = read_batches(spark, f"{scratch}/progress", "partition int, next_offset long, batch_id long").collect()
+    assert {r.batch_id for r in got} == set(range(15))
+    for batch in range(15):
+        reached = {}
+        for r in (r for r in got if r.batch_id <= batch):
+            reached[r.partition] = max(reached.get(r.partition, 0), r.offset + 1)
+        assert {r.partition: r.next_offset for r in saved if r.batch_id == batch} == reached
+
+
 def test_decode_stream_equals_batch(spark, odd, scratch):
     src = os.path.join(odd, "wire_records.parquet")
     table_state.decode_stream(spark, src, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ck")
