Token alignment (aligned_tokens): align each word once

Symptom: aligning the tokens of 0.51 GB of documents took 1228 CPU seconds a GB, 1195 of them in Python.
Evidence: in a profile, tokenizing, walking and writing out the same common words again for every text took most of the time, and sorting all links of a block an eighth.
Fix: texts are cut at single spaces between words, where both vocabularies always cut; the walk runs over words not seen lately, and links are coded by Arrow's dictionary instead of a sort.
Effect: at 0.6 GB of input CPU 1815 -> 874 s, shuffle 0.25 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.80 GB, longest task 215 -> 65 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 15273 -> 7336 s, shuffle 2.44 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 7.93 GB, longest task 413 -> 252 s, peak JVM execution memory of a task 122 -> 122 MB; with hot keys, at 0.6 GB of input CPU 737 -> 415 s, shuffle 0.16 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 90 -> 29 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -5,6 +5,9 @@ ends are compared in steps that double while they agree, which jumps stretches w
 tokenizers cut alike. Where they differ, both sides advance to their next common end; the tokens
 between form a group, and the walk goes on at the new shift.
 
+No token of either vocabulary reaches from a word into the space after it. So a text is aligned word
+by word, and a word that comes again is not aligned again.
+
 Documents are handled in blocks. A block lists its linked pairs of ids once, so counts over the
 whole corpus come back as one short table a block, however large the corpus or common a pair.
 """
@@ -12,10 +15,11 @@ whole corpus come back as one short table a block, however large the corpus or c
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +32,10 @@ from keyflow.llm.texts import distinct, pieces
 
 #: How byte-level vocabularies of this family cut a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A single space between two words, where every text can be cut.
+_WORD_END = re.compile(r" (?=\S)(?<=\S )")
 _BLOCK_LINKS = 3_000_000
-_MOST_WORDS = 500_000
+_MOST_CHARACTERS = 4_000_000
 _NEAR = 8
 
 
@@ -38,8 +44,7 @@ class Vocabulary:
 
     def __init__(self, names: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
         self.names, self.encode = names, encode
-        self.sizes = [len(n) for n in names]
-        self.lengths = np.array(self.sizes, np.int64)
+        self.lengths = np.array([len(n) for n in names], np.int64)
         digits = [str(i).encode() for i in range(len(names))]
         self.digits = np.zeros((len(names), max(map(len, digits)) + 1), np.uint8)
         for row, own in zip(self.digits, digits, strict=True):
@@ -73,19 +78,7 @@ def piece_vocabulary(path: str) -> Vocabulary:
         raise ValueError(f"{path} has pieces that reach over the end of a word")
     names = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces_)]
 
-    known: dict[str, list[int]] = {}
-
-    def encode(text: str) -> list[int]:
-        if not text or "  " in text or text[0] == " " or text[-1] == " ":
-            return model.encode(text, num_threads=1) if text else []
-        words = text.split(" ")  # no piece reaches over the end of a word
-        if len(known) > _MOST_WORDS:
-            known.clear()
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, model.encode(new, num_threads=1), strict=True))
-        return list(chain.from_iterable(map(known.__getitem__, words)))
-
-    return Vocabulary(names, lambda texts: list(map(encode, texts)))
+    return Vocabulary(names, lambda texts: model.encode(texts, num_threads=1))
 
 
 def irregular_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
@@ -130,27 +123,18 @@ class Aligned:
     """The tokens of some texts, those of all texts one after the other: ids, ends in bytes, whether
     a token ends its group, and bounds of the texts for both vocabularies."""
 
-    def __init__(self, texts: list[str | None], first: Vocabulary, second: Vocabulary):
-        texts = [t or "" for t in texts]
+    def __init__(self, texts: list[str], first: Vocabulary, second: Vocabulary):
         both = [first.encode(texts), second.encode(texts)]
-        groups, shifts = [], np.zeros(2, np.int64)
-        for k, text in enumerate(texts):
-            data, a, b = b" " + text.encode(), both[0][k], both[1][k]
-            ends = [list(accumulate(map(v.sizes.__getitem__, ids))) for v, ids in ((first, a), (second, b))]
-            if not text or ends[0][-1:] != [len(data)] or b"".join(map(second.names.__getitem__, b)) != data:
+        given = [b"".join(map(second.names.__getitem__, ids)) for ids in both[1]]
+        for k, (text, data) in enumerate(zip(texts, given, strict=True)):
+            if data != b" " + text.encode():
                 both[0][k] = both[1][k] = []  # the pieces do not give the text back
-                continue
-            if found := irregular_groups(*ends):
-                groups.append(np.array(found, np.int64) + np.repeat(shifts, 2))
-            shifts += len(a), len(b)
-        irregular = np.concatenate(groups) if groups else np.zeros((0, 4), np.int64)
-        self.ids, self.ends, self.last, self.bounds = [], [], [], []
-        for side, (vocabulary, ids) in enumerate(zip((first, second), both, strict=True)):
-            self.bounds.append(np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64)))
-            self.ids.append(np.fromiter(chain.from_iterable(ids), np.int64, self.bounds[-1][-1]))
-            self.ends.append(np.cumsum(vocabulary.lengths[self.ids[-1]]))
-            starts, ends = irregular[:, 2 * side], irregular[:, 2 * side + 1]
-            self.last.append(~_inside(starts, ends - 1, len(self.ids[-1])))
+        self.bounds = [np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64)) for ids in both]
+        self.ids = [np.fromiter(chain.from_iterable(ids), np.int64, bounds[-1]) for ids, bounds in zip(both, self.bounds, strict=True)]
+        self.ends = [np.cumsum(v.lengths[ids]) for v, ids in zip((first, second), self.ids, strict=True)]
+        # both end together at the end of each text, so no group reaches into the next
+        irregular = np.array(irregular_groups(*(e.tolist() for e in self.ends)), np.int64).reshape(-1, 4)
+        self.last = [~_inside(irregular[:, 2 * side], irregular[:, 2 * side + 1] - 1, len(ids)) for side, ids in enumerate(self.ids)]
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Bounds of the texts, and for every link both ids in one number."""
@@ -158,8 +142,8 @@ class Aligned:
         a, b = (ids[np.searchsorted(own, ends)] for ids, own in zip(self.ids, self.ends, strict=True))
         return np.searchsorted(ends, np.append(0, self.ends[0])[self.bounds[0]], "right"), (a << 32) + b
 
-    def digests(self, first: Vocabulary, second: Vocabulary) -> list[str]:
-        """Per text, the SHA-256 of its groups written as ``a1,a2|b1;a3|b2,b3``."""
+    def written(self, first: Vocabulary, second: Vocabulary) -> list[bytes]:
+        """Per text, its groups as ``a1,a2|b1;a3|b2,b3``."""
         group = [np.append(0, np.cumsum(last)[:-1])[:len(last)] for last in self.last]
         other = [np.searchsorted(group[1], group[0]), np.searchsorted(group[0], group[1], "right")]
         width = max(first.digits.shape[1], second.digits.shape[1])
@@ -171,7 +155,42 @@ class Aligned:
         written = rows != 0
         data = rows[written].tobytes()
         ends = np.append(0, np.cumsum(written.sum(1)))[self.bounds[0] + self.bounds[1]].tolist()
-        return [sha256(data[start:end - 1]).hexdigest() if end > start else "" for start, end in zip(ends[:-1], ends[1:], strict=True)]
+        return [data[start:max(start, end - 1)] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+
+
+class Words:
+    """Aligned words. Each has its numbers of tokens, its groups as ``Aligned.written`` gives them, and
+    the bytes of its links; all are empty if the tokens do not give the word back."""
+
+    def __init__(self, first: Vocabulary, second: Vocabulary):
+        self.first, self.second = first, second
+        self.known: dict[str, tuple[int, int, bytes, bytes]] = {}
+        self.characters = 0
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
+        """For each text the same as for a word, with the links as an array."""
+        texts = [_WORD_END.split(t) if t else [] for t in texts]
+        if self.characters > _MOST_CHARACTERS:
+            self.known.clear()
+            self.characters = 0
+        if new := list(set(chain.from_iterable(texts)).difference(self.known)):
+            found = Aligned(new, self.first, self.second)
+            bounds, pairs = found.links()
+            links = [pairs[start:end].tobytes() for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+            sizes = [np.diff(b).tolist() for b in found.bounds]
+            self.known.update(zip(new, zip(*sizes, found.written(self.first, self.second), links, strict=True), strict=True))
+            self.characters += sum(map(len, new))
+        for words in texts:
+            n_a, n_b, written, links = zip(*map(self.known.__getitem__, words), strict=True) if words else ((0,),) * 4
+            if not all(n_a):
+                yield 0, 0, b"", np.zeros(0, np.int64)
+            else:
+                yield sum(n_a), sum(n_b), b";".join(written), np.frombuffer(b"".join(links), np.int64)
+
+
+@lru_cache(maxsize=1)
+def _words(first_path: str, second_path: str) -> Words:
+    return Words(byte_vocabulary(first_path), piece_vocabulary(second_path))
 
 
 _ROWS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
@@ -184,17 +203,16 @@ _ROW_TYPES = ("block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups big
 def _align(first_path: str, second_path: str):
     """Rows for the documents of each block, and one row with the linked pairs of the block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = byte_vocabulary(first_path), piece_vocabulary(second_path)
+        words = _words(first_path, second_path)
         number, rows, links = TaskContext.get().partitionId() << 32, [], []
         for batch in batches:
             for start, piece in pieces(batch.column(1)):
                 same = batch.slice(start, piece.rows)
-                found = Aligned(same.column(1).to_pylist(), first, second)
-                bounds, pairs = found.links()
-                sizes = [np.diff(b) for b in found.bounds]
-                n_links = np.diff(bounds)
-                rows.append([same.column(0), *map(pa.array, (*sizes, sizes[0] + sizes[1] - n_links, n_links)), pa.array(found.digests(first, second))])
-                links += np.split(pairs, bounds[1:-1])
+                n_a, n_b, written, own = zip(*words.align(same.column(1).to_pylist()), strict=True)
+                n_links = np.array([len(pairs) for pairs in own])
+                digests = [sha256(groups).hexdigest() if groups else "" for groups in written]
+                rows.append([same.column(0), *map(pa.array, (n_a, n_b, np.add(n_a, n_b) - n_links, n_links, digests))])
+                links += own
                 if sum(map(len, links)) > _BLOCK_LINKS:
                     yield _block(number, rows, links)
                     number, rows, links = number + 1, [], []
@@ -204,12 +222,13 @@ def _align(first_path: str, second_path: str):
 
 
 def _block(number: int, rows: list[list[pa.Array]], links: list[np.ndarray]) -> pa.RecordBatch:
-    names, place = np.unique(np.concatenate(links), return_inverse=True)
-    places = [np.sort(p).astype(np.int32) for p in np.split(place, np.cumsum([len(own) for own in links])[:-1])]
+    coded = pa.array(np.concatenate(links)).dictionary_encode()
+    names = coded.dictionary
+    places = [np.sort(p) for p in np.split(coded.indices.to_numpy(), np.cumsum([len(own) for own in links])[:-1])]
     docs = np.bincount(np.concatenate([distinct(p) for p in places]), minlength=len(names))
     packed = [pa.compress(np.diff(p, prepend=np.int32(0)).tobytes(), "zstd", asbytes=True) for p in places]
     columns = [pa.concat_arrays(c) for c in zip(*rows, strict=True)]
-    pairs = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), pa.StructArray.from_arrays([pa.array(names), pa.array(docs)], names=["pair", "docs"]))
+    pairs = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), pa.StructArray.from_arrays([names, pa.array(docs)], names=["pair", "docs"]))
     size = len(places)
     columns = [pa.array(np.full(size, number)), *columns, pa.array(packed, pa.binary()), pa.nulls(size, _ROWS.field("pairs").type)]
     last = [pa.array([number]), *(pa.nulls(1, c.type) for c in columns[1:-1]), pairs]

@@ -29,6 +29,7 @@ def test_alignment_matches_brute_force(spark, data_root, monkeypatch, block):
 
     # nothing, loose spaces, a character that stands for a space, control strings, and other scripts
     odd = [None, "", " ", "  x ", "a \n b\n \n\tc", "x▁y", "<s> <|endoftext|> hi", "日本語 ünï \x00 ", "a  b   c", "don't it's 12345 :-)", "a" * 3000]
+    odd += ["\n", "x ", "x  ", "a\n \tb", "a \x1cb", "a\u0085 b", "a \xa0b \u3000c", "good x▁y good", "a \u0301b", "good good", "good\ngood"]
     rows = odd + [r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").collect()]
     counts, links, expected = Counter(), {}, {}
     for i, text in enumerate(rows):
@@ -58,3 +59,17 @@ def test_alignment_matches_brute_force(spark, data_root, monkeypatch, block):
         i: (len(own), sum(counts[k] == best[k[0]] for k in own), sum(counts[k] for k in own)) for i, own in links.items()}
     assert {(r.a, r.b): (r["count"], r.best) for r in pairs.collect()} == {k: (n, n == best[k[0]]) for k, n in counts.items()}
     assert alignment.align_tokens(table.limit(0), *paths)[0].count() == 0
+
+
+def test_words_that_come_again_are_aligned_once():
+    asked = []
+
+    def encode(texts):
+        asked.extend(texts)
+        return [list(f" {t}".encode()) for t in texts]
+
+    letters = alignment.Vocabulary([bytes([b]) for b in range(256)], encode)
+    found = list(alignment.Words(letters, letters).align(["to be or not to be", None, "be to", "", "to  be"]))
+    assert sorted(asked) == sorted(2 * ["to", "be", "or", "not", "to  be"])
+    assert [(n_a, n_b, len(links)) for n_a, n_b, _, links in found] == [(n, n, n) for n in (19, 0, 6, 0, 7)]
+    assert found[2][2] == b";".join(b"%d|%d" % (c, c) for c in b" be to")
