paid_clicks_report: match payments with clicks once

Symptom: the report read the record log seven times and matched payments with clicks twice.
Evidence: the lookup of customers counts its rows before it reads them, so the join of clicks and payments before it ran for both; 19,796,336 rows read and 303 MB shuffled for a log of 2,828,048 rows.
Fix: the matched payments, one row each, are stored before the lookup.
Effect: at 1 GB of input CPU 971 -> 598 s, shuffle 6.13 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 254 -> 254 MB; at 6 GB of input CPU 3559 -> 1758 s, shuffle 36.83 -> 13.44 GB, spill 0.00 -> 0.00 GB, read 32.81 -> 19.87 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 985 -> 607 s, shuffle 5.98 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.29 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 254 -> 254 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import NULL_TEXT
 from keyflow.functions.time import from_millis, utc_day
 from keyflow.operators.joins import asof_lookup, interval_pairs, stream_records
+from keyflow.session import materialize
 
 AMOUNT = r"\|pay:([0-9]{1,12}\.[0-9]{2}) ([A-Z]{3})"
 
@@ -49,7 +50,8 @@ def paid_clicks(clicks: DataFrame, payments: DataFrame, customers: DataFrame, wi
             .agg(F.min_by(F.struct("a_ms", "a_value"), nearness).alias("click"))
             .select("key", "b_ms", "b_value", F.col("click.a_value").alias("a_value"),
                     from_millis(F.greatest("b_ms", "click.a_ms")).alias("ts")))
-    known = asof_lookup(paid, customers.dropDuplicates(["partition", "offset"]))
+    # the lookup reads its rows twice
+    known = asof_lookup(materialize(paid), customers.dropDuplicates(["partition", "offset"]))
     parts = combine(F.col("a_value"), F.col("b_value"), F.col("table_value"))
     return (known.select(utc_day(from_millis("b_ms")).alias("day"), *(c.alias(n) for n, c in parts.items()),
                          F.regexp_extract("b_value", AMOUNT, 2).alias("currency"),

@@ -2,6 +2,7 @@
 All rows are made up for the tests."""
 
 from keyflow.operators import joins as j
+from keyflow.operators.payments import paid_clicks
 from tests.edge_data import LOG_SCHEMA, t
 
 
@@ -71,3 +72,12 @@ def test_enrich_equal_times_take_highest_offset(spark):
 
 def test_enrich_miss(spark):
     assert _enriched(spark, []) == ["ABnull"]
+
+
+def test_payments_are_matched_once_for_the_report(spark):
+    clicks = _recs(spark, "a", [10, 20], values=["click:home/1", "click:cart/2"])
+    payments = _recs(spark, "b", [11, 20, 90], values=["|pay:1.50 EUR", "|pay:2.00 EUR", "|pay:9.00 EUR"])
+    report = paid_clicks(clicks, payments, _table(spark, [(5, "tier=gold;")]), 1)
+    assert sorted((r.page, r.tier, r.currency, r.payments, str(r.amount)) for r in report.collect()) == [
+        ("cart", "gold", "EUR", 1, "2.00"), ("home", "gold", "EUR", 1, "1.50")]
+    assert "a_offset" not in report._jdf.queryExecution().optimizedPlan().toString()  # the clicks are not read again
