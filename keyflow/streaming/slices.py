@@ -88,7 +88,8 @@ class JoinEnrich:
             needed = known.join(pairs.select("key").distinct(), "key", "left_semi")
             rows = joins.enrich_pairs(pairs, needed, self.null_text, self.enricher)
             write_batch_once(finish(rows), out_folder, batch_id)
-            self._add_versions(spark, work, state, fresh, batch_id)
+            if clock < FOREVER:  # else no pairs follow that need the table
+                self._add_versions(spark, work, state, fresh, batch_id)
             state["clock"] = clock
             state["open"] = [b for b in state["open"] if b[2] > clock - self.window_ms]
         write_batch_once(spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1), f"{work}/state", batch_id)

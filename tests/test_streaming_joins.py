@@ -19,8 +19,10 @@ from keyflow.streaming import log_jobs
 from keyflow.streaming import membership as sm
 from keyflow.streaming import table_state
 from keyflow.operators import wire as w
-from keyflow.streaming.sinks import read_batches
+from keyflow.streaming.sinks import batch_written, read_batches, write_batch_once
+from keyflow.streaming.slices import JoinEnrich
 from tests.compare import spark_rows
+from tests.edge_data import LOG_SCHEMA, t
 from tests.stream_input import deliver, split
 
 PAIRS = ["key", "a_partition", "a_offset", "b_partition", "b_offset", "ts", "value"]
@@ -104,6 +106,19 @@ def test_join_enrich_stream_equals_batch(spark, odd, log_parts, scratch, grace_m
     assert spark_rows(got.select(*PAIRS))[1] == spark_rows(_feed(spark, odd))[1]
 
 
+@pytest.mark.parametrize("failed", [False, True])
+def test_last_pairs_leave_no_table(spark, scratch, failed):
+    log = spark.createDataFrame([("a", 0, 0, 1, "x", t(10)), ("b", 0, 0, 1, "y", t(11)), ("c", 0, 0, 1, "z", t(5))], LOG_SCHEMA)  # made up for the test
+    job, out, work = JoinEnrich("a", "b", "c", 1, 1000), f"{scratch}/out", f"{scratch}/work"
+    job.advance(log.limit(0), 0, out, work)
+    if failed:  # a run that stopped here had stored the records
+        write_batch_once(log.select("topic", "partition", "offset", "key", "value", "ts"), f"{work}/records", 1)
+    job.advance(log, 1, out, work)
+    job.close(spark, out, work)
+    assert [r.value for r in spark.read.parquet(f"{out}/batch_id=2").collect()] == ["xyz"]
+    assert not batch_written(spark, f"{work}/table", 2)
+
+
 def test_running_join_keeps_up_with_a_backlog(spark, odd, log_parts, scratch):
     folder, names = log_parts
     deliver(folder, names, f"{scratch}/stream")
